@@ -1,5 +1,6 @@
 """Column-level rules: every function returns a Spark ``Column`` of built-in expressions."""
 
+from productmaster.functions.dates import MICROS_PER_DAY, start_of_next_month_micros, utc_date, utc_month
 from productmaster.functions.labels import month_abbrev, period_label, product_url, sample_key, version_tag
 from productmaster.functions.media import large_image_url
 from productmaster.functions.prices import round_price
@@ -24,6 +25,10 @@ from productmaster.functions.titles import (
 from productmaster.functions.units import normalize_unit
 
 __all__ = [
+    "MICROS_PER_DAY",
+    "start_of_next_month_micros",
+    "utc_date",
+    "utc_month",
     "clean_title",
     "content_unit",
     "content_unit_as_written",

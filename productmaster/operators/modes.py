@@ -32,4 +32,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         term = left[k].eqNullSafe(r[f"_r_{k}"])
         cond = term if cond is None else cond & term
     out = left.join(r, cond, how)
+    if how in ("full", "outer", "full_outer", "fullouter", "right", "right_outer"):
+        out = out.withColumns({k: F.coalesce(left[k], r[f"_r_{k}"]) for k in keys})
     return out.drop(*[f"_r_{k}" for k in keys])

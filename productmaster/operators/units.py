@@ -1,11 +1,18 @@
-"""Customer unit dialects."""
+"""Customer unit dialects.
+
+The dialect table is customer configuration (a few profiles times a few units), so
+it is read once, behind a row-count check, into a literal map expression. Looking up
+a unit then costs one map access inside the projection: no join, no shuffle.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from productmaster.operators.sizing import broadcast_if_small
+
+class ConfigurationTooLarge(ValueError):
+    """A configuration table is larger than a configuration can be."""
 
 
 def dialect_table(dialects: DataFrame) -> DataFrame:
@@ -13,17 +20,44 @@ def dialect_table(dialects: DataFrame) -> DataFrame:
     return dialects.groupBy("dialect", "unit").agg(F.min("customer_unit").alias("customer_unit"))
 
 
-def attach_customer_unit(products: DataFrame, dialects: DataFrame, dialect: str, max_rows: int = 100_000) -> DataFrame:
-    """``customer_unit`` for one dialect: the dialect's name for the exact order unit,
-    else the order unit itself; a null order unit gives null."""
-    d = dialect_table(dialects).where(F.col("dialect") == dialect).select(
-        F.col("unit").alias("_unit"), F.col("customer_unit").alias("_cu")
+def dialect_entries(dialects: DataFrame, max_rows: int = 10_000) -> dict[str, dict[str, str]]:
+    """``{dialect: {unit: customer_unit}}`` read from the (size-checked) dialect table."""
+    rows = dialect_table(dialects).limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ConfigurationTooLarge(f"unit dialect table exceeds {max_rows} rows")
+    out: dict[str, dict[str, str]] = {}
+    for r in rows:
+        out.setdefault(r["dialect"], {})[r["unit"]] = r["customer_unit"]
+    return out
+
+
+def _unit_map(units: dict[str, str]) -> Column:
+    if not units:
+        return F.create_map().cast("map<string,string>")
+    return F.create_map(*[F.lit(x) for kv in sorted(units.items()) for x in kv])
+
+
+def customer_unit(order_unit: Column, units: dict[str, str]) -> Column:
+    """The dialect's name for the exact order unit, else the order unit; null stays null."""
+    return F.coalesce(F.try_element_at(_unit_map(units), order_unit), order_unit)
+
+
+def all_customer_units(order_unit: Column, entries: dict[str, dict[str, str]]) -> Column:
+    """Array of (dialect, customer_unit) structs, one per dialect, for ``inline``."""
+    return F.array(
+        *[
+            F.struct(F.lit(d).alias("dialect"), customer_unit(order_unit, units).alias("customer_unit"))
+            for d, units in sorted(entries.items())
+        ]
     )
-    d = broadcast_if_small(d, max_rows)
-    out = products.join(d, products["order_unit"] == d["_unit"], "left")
-    return out.withColumn("customer_unit", F.coalesce("_cu", "order_unit")).drop("_unit", "_cu")
 
 
-def customer_unit_as_written(order_unit):
+def attach_customer_unit(products: DataFrame, dialects: DataFrame, dialect: str) -> DataFrame:
+    """``customer_unit`` of one dialect for every product."""
+    units = dialect_entries(dialects).get(dialect, {})
+    return products.withColumn("customer_unit", customer_unit(F.col("order_unit"), units))
+
+
+def customer_unit_as_written(order_unit: Column) -> Column:
     """The original mapping: C62 is called PCE, other units keep their code."""
     return F.when(order_unit == "C62", F.lit("PCE")).otherwise(order_unit)
