@@ -11,14 +11,27 @@ from productmaster.operators.sizing import broadcast_if_small
 from productmaster.schemas import ECLASS_TARGETS, FEED
 
 
-def catalog_group_ids(clean: DataFrame, start: int = 201) -> DataFrame:
+def category_votes(clean: DataFrame) -> DataFrame:
+    """The feed's category profile: one row per feed, level2, level3 and UNSPSC code
+    with ``votes`` (distinct rows, every tier) and ``first_row_ord``.
+
+    It is the single source of group ids and category modes. Dropping repeats works
+    on the narrow projection, and the count is combined map-side, so the hot product
+    adds one counter per map task rather than shipping its rows.
+    """
+    return distinct_projection(clean, ["level2", "level3", "unspsccode"]).groupBy(
+        *FEED, "level2", "level3", "unspsccode"
+    ).agg(F.count("*").alias("votes"), F.min("row_ord").alias("first_row_ord"))
+
+
+def catalog_group_ids(votes: DataFrame, start: int = 201) -> DataFrame:
     """Number each feed's level2 values from ``start`` by first appearance in the feed.
 
     Uses every row whatever its tier or price, so a category whose rows are filtered
     out later still takes an id. Null is one value. The window runs over the small
     per-feed category table, never over catalog rows.
     """
-    first = clean.groupBy(*FEED, "level2").agg(F.min("row_ord").alias("first_row_ord"))
+    first = votes.groupBy(*FEED, "level2").agg(F.min("first_row_ord").alias("first_row_ord"))
     w = Window.partitionBy(*FEED).orderBy("first_row_ord")
     return first.withColumn("group_id", (F.row_number().over(w) + (start - 1)).cast("int"))
 
@@ -28,13 +41,6 @@ def attach_group_ids(products: DataFrame, groups: DataFrame) -> DataFrame:
     return null_safe_join(products, groups.select(*FEED, "level2", "group_id"), [*FEED, "level2"])
 
 
-def category_votes(clean: DataFrame) -> DataFrame:
-    """Row counts per feed, level2, level3 and UNSPSC code over distinct rows (every tier)."""
-    return distinct_projection(clean, ["level2", "level3", "unspsccode"]).groupBy(
-        *FEED, "level2", "level3", "unspsccode"
-    ).agg(F.count("*").alias("votes"))
-
-
 def category_modes(votes: DataFrame) -> dict[str, DataFrame]:
     """Mode tables for gap filling, all computed from the small vote table.
 
@@ -45,7 +51,7 @@ def category_modes(votes: DataFrame) -> dict[str, DataFrame]:
     """
     l3_by_l2 = pick_mode(votes, [*FEED, "level2"], "level3", "votes", "l3_group_mode")
     l3_feed = pick_mode(votes, list(FEED), "level3", "votes", "l3_feed_mode")
-    filled = null_safe_join(votes, l3_by_l2, [*FEED, "level2"]).join(l3_feed, list(FEED), "left")
+    filled = null_safe_join(null_safe_join(votes, l3_by_l2, [*FEED, "level2"]), l3_feed, list(FEED))
     filled = filled.withColumn("filled_level3", F.coalesce("level3", "l3_group_mode", "l3_feed_mode"))
     u_by_l3 = pick_mode(filled, [*FEED, "filled_level3"], "unspsccode", "votes", "u_group_mode")
     u_feed = pick_mode(votes, list(FEED), "unspsccode", "votes", "u_feed_mode")
@@ -55,11 +61,11 @@ def category_modes(votes: DataFrame) -> dict[str, DataFrame]:
 def fill_categories(products: DataFrame, modes: dict[str, DataFrame]) -> DataFrame:
     """Corrected gap fill of level3 and unspsccode; adds ``level3_filled``, ``unspsc``
     and the two ``*_imputed`` flags. Non-null values never change."""
-    out = null_safe_join(products, modes["l3_by_l2"], [*FEED, "level2"]).join(modes["l3_feed"], list(FEED), "left")
+    out = null_safe_join(null_safe_join(products, modes["l3_by_l2"], [*FEED, "level2"]), modes["l3_feed"], list(FEED))
     out = out.withColumn("level3_filled", F.coalesce("level3", "l3_group_mode", "l3_feed_mode"))
     out = out.withColumn("level3_imputed", F.col("level3").isNull() & F.col("level3_filled").isNotNull())
     u = modes["u_by_l3"].withColumnRenamed("filled_level3", "level3_filled")
-    out = null_safe_join(out, u, [*FEED, "level3_filled"]).join(modes["u_feed"], list(FEED), "left")
+    out = null_safe_join(null_safe_join(out, u, [*FEED, "level3_filled"]), modes["u_feed"], list(FEED))
     out = out.withColumn("unspsc", F.coalesce("unspsccode", "u_group_mode", "u_feed_mode"))
     out = out.withColumn("unspsc_imputed", F.col("unspsccode").isNull() & F.col("unspsc").isNotNull())
     return out.drop("l3_group_mode", "l3_feed_mode", "u_group_mode", "u_feed_mode")
@@ -68,7 +74,7 @@ def fill_categories(products: DataFrame, modes: dict[str, DataFrame]) -> DataFra
 def fill_categories_as_written(products: DataFrame, modes: dict[str, DataFrame]) -> DataFrame:
     """Gap fill as the original workflow does it: feed-wide modes only, and a null
     level2 erases level3, whose null then erases the UNSPSC code."""
-    out = products.join(modes["l3_feed"], list(FEED), "left").join(modes["u_feed"], list(FEED), "left")
+    out = null_safe_join(null_safe_join(products, modes["l3_feed"], list(FEED)), modes["u_feed"], list(FEED))
     l3 = F.when(F.col("level2").isNull(), F.lit(None)).otherwise(F.coalesce("level3", "l3_feed_mode"))
     out = out.withColumn("level3_filled", l3)
     u = F.when(F.col("level3_filled").isNull(), F.lit(None)).otherwise(F.coalesce("unspsccode", "u_feed_mode"))

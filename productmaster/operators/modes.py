@@ -19,9 +19,13 @@ def pick_mode(votes: DataFrame, by: Sequence[str], value: str, weight: str | Non
     ``weight`` defaults to one vote per row. Groups without a non-null value give no row.
     """
     w = F.col(weight) if weight else F.lit(1)
-    counted = votes.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.sum(w).alias("_votes"))
-    best = counted.groupBy(*by).agg(F.min(F.struct((-F.col("_votes")).alias("n"), F.col(value).alias("v"))).alias("_m"))
-    return best.select(*by, F.col("_m.v").alias(alias or f"{value}_mode"))
+    # Nulls are skipped inside the aggregate (min ignores null) rather than filtered
+    # before it: a filter would be pushed down to the scan and make otherwise equal
+    # branches differ, defeating the reuse of their shared shuffle.
+    counted = votes.groupBy(*by, value).agg(F.sum(w).alias("_votes"))
+    candidate = F.when(F.col(value).isNotNull(), F.struct((-F.col("_votes")).alias("n"), F.col(value).alias("v")))
+    best = counted.groupBy(*by).agg(F.min(candidate).alias("_m"))
+    return best.where(F.col("_m").isNotNull()).select(*by, F.col("_m.v").alias(alias or f"{value}_mode"))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -32,6 +32,7 @@ from productmaster.operators.trade import clean_trade
 from productmaster.operators.units import attach_customer_unit, customer_unit_as_written
 from productmaster.profiles import AS_WRITTEN, CORRECTED, Profile
 from productmaster.schemas import ECLASS_TARGETS, FEED
+from productmaster.sources.storage import checkpointed
 from productmaster.sources.tables import Tables
 
 MASTER_COLUMNS = (
@@ -71,12 +72,17 @@ class CatalogInputs:
     """The cleaned catalog and the per-feed tables every product step shares."""
 
     clean: DataFrame
+    votes: DataFrame
     groups: DataFrame
 
     @classmethod
     def from_raw(cls, raw: DataFrame, profile: Profile = CORRECTED) -> "CatalogInputs":
         clean = clean_catalog(raw)
-        return cls(clean=clean, groups=catalog_group_ids(clean, profile.first_group_id))
+        # The vote table is small (one row per feed and category combination) and feeds
+        # the group ids and all mode tables; it is materialised once so that the
+        # catalog's category columns are scanned a single time.
+        votes = checkpointed(category_votes(clean))
+        return cls(clean=clean, votes=votes, groups=catalog_group_ids(votes, profile.first_group_id))
 
 
 def base_products(inputs: CatalogInputs, profile: Profile = CORRECTED) -> DataFrame:
@@ -130,7 +136,7 @@ def with_keyword_corrected(df: DataFrame, profile: Profile) -> DataFrame:
 
 def with_keyword_as_written(df: DataFrame, inputs: CatalogInputs, modes: dict, profile: Profile) -> DataFrame:
     """Keyword from the product's first row of any tier, missing values printed as 'nan'."""
-    first = first_rows(inputs.clean, ["level2", "level3"]).join(modes["l3_feed"], list(FEED), "left")
+    first = null_safe_join(first_rows(inputs.clean, ["level2", "level3"]), modes["l3_feed"], list(FEED))
     l3 = F.when(F.col("level2").isNull(), F.lit(None)).otherwise(F.coalesce("level3", "l3_feed_mode"))
     text = PF.join_printing_nulls([F.col("level2"), l3], profile.keyword_sep, "nan")
     first = first.select(*FEED, "partnum", PF.truncate_text(text, profile.keyword_len).alias("keyword"))
@@ -147,7 +153,7 @@ def master_frame(
     """The wide master: contract columns plus the base row's own columns
     (``row_ord``, ``level2``, ``ptitle``, ``productimage`` ...) for reports."""
     products = base_products(inputs, profile)
-    modes = category_modes(category_votes(inputs.clean))
+    modes = category_modes(inputs.votes)
     if profile.as_written:
         products = fill_categories_as_written(products, modes)
         products = with_keyword_as_written(products, inputs, modes, profile)

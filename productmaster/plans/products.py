@@ -59,7 +59,7 @@ def catalog_group_ids(spark, root: str) -> DataFrame:
 def category_gap_fill(spark, root: str) -> DataFrame:
     """Missing subcategory and UNSPSC code filled from the category's mode, then the feed's."""
     inputs, products = _products(spark, root)
-    filled = fill_categories(products, category_modes(category_votes(inputs.clean)))
+    filled = fill_categories(products, category_modes(inputs.votes))
     return filled.select(
         *KEY, F.col("level3_filled").alias("level3"), "unspsc", "level3_imputed", "unspsc_imputed"
     )
@@ -69,7 +69,7 @@ def category_gap_fill_as_written(spark, root: str) -> DataFrame:
     """Subcategory and UNSPSC code filled as the original workflow does (feed-wide modes,
     a null category erasing values)."""
     inputs, products = _products(spark, root, AS_WRITTEN)
-    filled = fill_categories_as_written(products, category_modes(category_votes(inputs.clean)))
+    filled = fill_categories_as_written(products, category_modes(inputs.votes))
     return filled.select(*KEY, F.col("level3_filled").alias("level3"), "unspsc")
 
 
@@ -181,14 +181,14 @@ def clean_descriptions(spark, root: str) -> DataFrame:
 def product_keywords(spark, root: str) -> DataFrame:
     """Keyword text (at most 50 characters) from category and filled subcategory."""
     inputs, products = _products(spark, root)
-    filled = fill_categories(products, category_modes(category_votes(inputs.clean)))
+    filled = fill_categories(products, category_modes(inputs.votes))
     return with_keyword_corrected(filled, CORRECTED).select(*KEY, "keyword")
 
 
 def product_keywords_as_written(spark, root: str) -> DataFrame:
     """Keyword text as the original workflow builds it, from the first unfiltered row."""
     inputs, products = _products(spark, root, AS_WRITTEN)
-    modes = category_modes(category_votes(inputs.clean))
+    modes = category_modes(inputs.votes)
     return with_keyword_as_written(products, inputs, modes, AS_WRITTEN).select(*KEY, "keyword")
 
 

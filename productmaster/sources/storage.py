@@ -7,6 +7,7 @@ cluster's ``spark.checkpoint.dir``. Nothing is written to a machine-local path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,15 @@ class NoSharedFolder(RuntimeError):
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder from the session configuration."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder from the session configuration.
+
+    Only a single-machine session (``local`` master) without the setting gets a fresh
+    folder of its own, since there every task runs on this machine.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="productmaster-checkpoints-")
+        spark.sparkContext.setCheckpointDir(d)
     if not d:
         raise NoSharedFolder("configure spark.checkpoint.dir (a folder every executor can reach)")
     return d.rstrip("/")
