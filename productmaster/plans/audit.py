@@ -17,6 +17,7 @@ from productmaster.plans.products import KEY
 from productmaster.plans.reports import observed_months
 from productmaster.profiles import CORRECTED, Profile
 from productmaster.schemas import FEED
+from productmaster.sources.storage import checkpointed, fresh_folder
 from productmaster.sources.tables import Tables
 
 BUCKET_HEX_DIGITS = 4
@@ -92,8 +93,11 @@ def price_reconciliation(spark, root: str, tolerance: float = 0.01) -> DataFrame
 
 def audit_verdicts(master: DataFrame, shop: DataFrame, one_in: int = 1000, seed: int = 0, tolerance: float = 0.01) -> tuple[DataFrame, DataFrame]:
     """(verdict per feed, sampled items with status and shop link)."""
-    sample = draw_audit_sample(master.select(*KEY, "price", "row_ord"), one_in, seed)
-    checked = reconcile(sample, shop, tolerance)
+    # One narrow row per product, materialised once: the sample, the per-feed counts
+    # and the list of audited versions all read it instead of rebuilding the master.
+    keyed = checkpointed(master.select(*KEY, "price", "row_ord"))
+    sample = draw_audit_sample(keyed, one_in, seed)
+    checked = checkpointed(reconcile(sample, shop, tolerance))
     bad = F.col("status") != "match"
     stats = checked.groupBy(*FEED).agg(
         F.count("*").alias("sampled"),
@@ -102,8 +106,27 @@ def audit_verdicts(master: DataFrame, shop: DataFrame, one_in: int = 1000, seed:
         F.count_if(F.col("status") == "missing").alias("missing"),
         F.min_by("item_id", F.when(bad, F.col("row_ord"))).alias("first_failing_item"),
     )
-    feeds = master.select(*FEED).distinct()
+    feeds = keyed.select(*FEED).distinct()
     out = feeds.join(stats, list(FEED), "left").fillna(0, ["sampled", "matched", "mismatched", "missing"])
     out = out.withColumn("passed", (F.col("mismatched") == 0) & (F.col("missing") == 0))
     verdict = out.select(*FEED, "sampled", "matched", "mismatched", "missing", "passed", "first_failing_item")
     return verdict, checked.select(*KEY, "price", "observed_price", "status", "product_url")
+
+
+def run_price_audit(master: DataFrame, shop: DataFrame, out: str, one_in: int = 1000, seed: int = 0,
+                    tolerance: float = 0.01) -> DataFrame:
+    """Audit every version: append one verdict row per version to ``out``/verdicts and
+    keep the sampled items with their status and shop link in ``out``/sampled."""
+    verdict, checked = audit_verdicts(master, shop, one_in, seed, tolerance)
+    checked.write.mode("append").parquet(f"{out}/sampled")
+    verdict.write.mode("append").parquet(f"{out}/verdicts")
+    return master.sparkSession.read.parquet(f"{out}/verdicts").select(
+        *FEED, "sampled", "matched", "mismatched", "missing", "passed", "first_failing_item"
+    )
+
+
+def price_audit_run(spark, root: str, one_in: int = 1000, seed: int = 0, tolerance: float = 0.01) -> DataFrame:
+    """Seeded price audit of every published version with a pass or fail verdict."""
+    tables = Tables(spark, root)
+    master = master_from_tables(tables)
+    return run_price_audit(master, tables.shop_prices(), fresh_folder(spark, "price_audit"), one_in, seed, tolerance)

@@ -54,3 +54,15 @@ def test_reconciliation_takes_latest_observation(spark, delivery):
     assert got[("A", APR)] == (2.5, "mismatch")
     assert got[("B", JAN)] == (None, "missing")
     assert got[("A", JAN)] == (None, "missing")
+
+
+def test_audit_verdict_reports_first_failure(spark, delivery, tmp_path):
+    from productmaster.plans.audit import run_price_audit
+    from productmaster.plans.master import master_from_tables
+    from productmaster.sources.tables import Tables
+
+    tables = Tables(spark, delivery)
+    got = {(r["feed_month"]): r for r in run_price_audit(master_from_tables(tables), tables.shop_prices(), str(tmp_path / "a"), one_in=1).collect()}
+    assert got[APR]["sampled"] == 1 and got[APR]["mismatched"] == 1 and not got[APR]["passed"]
+    assert got[APR]["first_failing_item"] == "A"
+    assert got[JAN]["sampled"] == 2 and got[JAN]["missing"] == 2 and got[JAN]["first_failing_item"] == "A"
