@@ -52,6 +52,16 @@ def all_customer_units(order_unit: Column, entries: dict[str, dict[str, str]]) -
     )
 
 
+def dialects_naming(order_unit: Column, entries: dict[str, dict[str, str]]) -> Column:
+    """Array of (dialect, named) structs: whether each dialect has a name for the unit."""
+    return F.array(
+        *[
+            F.struct(F.lit(d).alias("dialect"), F.try_element_at(_unit_map(units), order_unit).isNotNull().alias("named"))
+            for d, units in sorted(entries.items())
+        ]
+    )
+
+
 def attach_customer_unit(products: DataFrame, dialects: DataFrame, dialect: str) -> DataFrame:
     """``customer_unit`` of one dialect for every product."""
     units = dialect_entries(dialects).get(dialect, {})

@@ -22,7 +22,7 @@ from productmaster.operators.enrich import (
     translate_eclass,
 )
 from productmaster.operators.trade import clean_trade
-from productmaster.operators.units import all_customer_units, dialect_entries
+from productmaster.operators.units import all_customer_units, dialect_entries, dialects_naming
 from productmaster.plans.master import (
     CatalogInputs,
     base_products,
@@ -291,3 +291,20 @@ def conform_export(master: DataFrame, keep_feed: bool = True) -> DataFrame:
 def product_export_flat(spark, root: str) -> DataFrame:
     """Each master row laid out in the customer's 62-column export."""
     return conform_export(master_from_tables(Tables(spark, root)))
+
+
+def dialect_coverage(spark, root: str) -> DataFrame:
+    """Per customer dialect, the order units in use that the dialect has no name for.
+
+    Such products reach the customer under the internal code; the report counts the
+    products and feeds affected so the dialect table can be completed.
+    """
+    tables = Tables(spark, root)
+    _, products = _products(spark, root)
+    entries = dialect_entries(tables.unit_dialects())
+    named = dialects_naming(F.col("order_unit"), entries)
+    per_unit = products.where(F.col("order_unit").isNotNull()).select(*FEED, "order_unit", F.inline(named))
+    missing = per_unit.where(~F.col("named"))
+    return missing.groupBy("dialect", "order_unit").agg(
+        F.count("*").alias("products"), F.count_distinct(*FEED).cast("int").alias("feeds")
+    )

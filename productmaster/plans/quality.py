@@ -233,7 +233,7 @@ def validate_crosswalk_of(cw: DataFrame) -> DataFrame:
     eight ASCII digits."""
 
     def code_ok(c: str):
-        return F.col(c).rlike(r"^[0-9]{8}$")
+        return F.col(c).rlike(r"^[0-9]{8}\z")
 
     header = F.coalesce(F.col("eclass5_1") == "ECLASS5_1", F.lit(False))
     bad = ~code_ok("eclass5_1")
