@@ -27,6 +27,8 @@ def duck_rows(sf_dir: str, sql: str, columns: list[str]) -> list[tuple]:
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
