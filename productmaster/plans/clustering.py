@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from productmaster.operators.base import clean_catalog
@@ -26,8 +26,10 @@ def duplicate_product_clusters(spark, root: str) -> DataFrame:
     nodes = clean.select(F.col("partnum").alias("node")).distinct()
     edges = by_title.unionByName(by_page).where(F.col("key").isNotNull()).distinct()
     labels = connected_components(edges, "key", "node")
-    sized = labels.withColumn("cluster_size", F.count("*").over(Window.partitionBy("label")))
-    out = nodes.join(sized, "node", "inner").where(F.col("cluster_size") >= 2)
+    # Cluster sizes by a partial aggregate joined back, not a window: one giant
+    # component must not land in a single task.
+    sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size")).where(F.col("cluster_size") >= 2)
+    out = nodes.join(labels, "node", "inner").join(sizes, "label", "inner")
     return out.select(F.col("node").alias("partnum"), F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
 
 

@@ -15,7 +15,6 @@ from productmaster.operators.base import clean_catalog, distinct_projection
 from productmaster.operators.enrich import (
     attach_trade_codes,
     category_modes,
-    category_votes,
     fill_categories,
     fill_categories_as_written,
     impute_trade_codes,

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from productmaster import functions as PF
 from productmaster.functions.dates import MICROS_PER_DAY
 from productmaster.operators.base import base_candidates, clean_catalog, distinct_projection, keep_first
-from productmaster.operators.modes import pick_mode
 from productmaster.operators.trade import clean_trade
-from productmaster.plans.master import CatalogInputs, base_products, with_media
+from productmaster.plans.master import with_media
 from productmaster.plans.products import KEY, _products
 from productmaster.profiles import CORRECTED, Profile
 from productmaster.schemas import ECLASS_TARGETS, FEED, PROFILED_COLUMNS
