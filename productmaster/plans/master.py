@@ -33,7 +33,7 @@ from productmaster.operators.units import attach_customer_unit, customer_unit_as
 from productmaster.profiles import AS_WRITTEN, CORRECTED, Profile
 from productmaster.schemas import ECLASS_TARGETS, FEED
 from productmaster.sources.storage import checkpointed
-from productmaster.sources.tables import Tables
+from productmaster.sources.tables import Tables, clean_null_tokens
 
 MASTER_COLUMNS = (
     "market",
@@ -69,20 +69,36 @@ MASTER_COLUMNS = (
 
 @dataclass
 class CatalogInputs:
-    """The cleaned catalog and the per-feed tables every product step shares."""
+    """The cleaned catalog and the per-feed tables every product step shares.
 
+    ``keyed`` is the raw catalog with only the product key cleaned: base rows are chosen
+    from it and their remaining text columns cleaned afterwards, which gives the same
+    rows (cleaning is per value) while cleaning far fewer values before the shuffle.
+    """
+
+    keyed: DataFrame
     clean: DataFrame
     votes: DataFrame
     groups: DataFrame
 
+    first_group_id: int = 201
+
     @classmethod
     def from_raw(cls, raw: DataFrame, profile: Profile = CORRECTED) -> "CatalogInputs":
         clean = clean_catalog(raw)
-        # The vote table is small (one row per feed and category combination) and feeds
-        # the group ids and all mode tables; it is materialised once so that the
-        # catalog's category columns are scanned a single time.
-        votes = checkpointed(category_votes(clean))
-        return cls(clean=clean, votes=votes, groups=catalog_group_ids(votes, profile.first_group_id))
+        keyed = clean_null_tokens(raw, ["partnum"])
+        votes = category_votes(clean)
+        return cls(keyed, clean, votes, catalog_group_ids(votes, profile.first_group_id), profile.first_group_id)
+
+    def shared(self) -> "CatalogInputs":
+        """The same inputs with the vote table materialised once.
+
+        The vote table is small (one row per feed and category combination). Plans that
+        read it many times (group ids and every mode table) use this so the catalog's
+        category columns are scanned a single time; single-use plans stay lazy.
+        """
+        votes = checkpointed(self.votes)
+        return CatalogInputs(self.keyed, self.clean, votes, catalog_group_ids(votes, self.first_group_id), self.first_group_id)
 
 
 def base_products(inputs: CatalogInputs, profile: Profile = CORRECTED) -> DataFrame:
@@ -90,7 +106,7 @@ def base_products(inputs: CatalogInputs, profile: Profile = CORRECTED) -> DataFr
 
     All base-row columns are kept so later steps can read the title, links and codes.
     """
-    base = base_rows(inputs.clean, profile.base_tier)
+    base = clean_null_tokens(base_rows(inputs.keyed, profile.base_tier))
     base = attach_group_ids(base, inputs.groups)
     return base.withColumns(
         {
@@ -152,6 +168,7 @@ def master_frame(
 ) -> DataFrame:
     """The wide master: contract columns plus the base row's own columns
     (``row_ord``, ``level2``, ``ptitle``, ``productimage`` ...) for reports."""
+    inputs = inputs.shared()
     products = base_products(inputs, profile)
     modes = category_modes(inputs.votes)
     if profile.as_written:

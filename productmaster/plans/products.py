@@ -38,8 +38,10 @@ from productmaster.sources.tables import Tables
 KEY = (*FEED, "item_id")
 
 
-def _products(spark, root: str, profile: Profile = CORRECTED) -> tuple[CatalogInputs, DataFrame]:
+def _products(spark, root: str, profile: Profile = CORRECTED, shared: bool = False) -> tuple[CatalogInputs, DataFrame]:
     inputs = CatalogInputs.from_raw(Tables(spark, root).raw_catalog(), profile)
+    if shared:
+        inputs = inputs.shared()
     return inputs, base_products(inputs, profile)
 
 
@@ -57,7 +59,7 @@ def catalog_group_ids(spark, root: str) -> DataFrame:
 
 def category_gap_fill(spark, root: str) -> DataFrame:
     """Missing subcategory and UNSPSC code filled from the category's mode, then the feed's."""
-    inputs, products = _products(spark, root)
+    inputs, products = _products(spark, root, shared=True)
     filled = fill_categories(products, category_modes(inputs.votes))
     return filled.select(
         *KEY, F.col("level3_filled").alias("level3"), "unspsc", "level3_imputed", "unspsc_imputed"
@@ -67,7 +69,7 @@ def category_gap_fill(spark, root: str) -> DataFrame:
 def category_gap_fill_as_written(spark, root: str) -> DataFrame:
     """Subcategory and UNSPSC code filled as the original workflow does (feed-wide modes,
     a null category erasing values)."""
-    inputs, products = _products(spark, root, AS_WRITTEN)
+    inputs, products = _products(spark, root, AS_WRITTEN, shared=True)
     filled = fill_categories_as_written(products, category_modes(inputs.votes))
     return filled.select(*KEY, F.col("level3_filled").alias("level3"), "unspsc")
 
@@ -179,14 +181,14 @@ def clean_descriptions(spark, root: str) -> DataFrame:
 
 def product_keywords(spark, root: str) -> DataFrame:
     """Keyword text (at most 50 characters) from category and filled subcategory."""
-    inputs, products = _products(spark, root)
+    inputs, products = _products(spark, root, shared=True)
     filled = fill_categories(products, category_modes(inputs.votes))
     return with_keyword_corrected(filled, CORRECTED).select(*KEY, "keyword")
 
 
 def product_keywords_as_written(spark, root: str) -> DataFrame:
     """Keyword text as the original workflow builds it, from the first unfiltered row."""
-    inputs, products = _products(spark, root, AS_WRITTEN)
+    inputs, products = _products(spark, root, AS_WRITTEN, shared=True)
     modes = category_modes(inputs.votes)
     return with_keyword_as_written(products, inputs, modes, AS_WRITTEN).select(*KEY, "keyword")
 
