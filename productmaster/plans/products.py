@@ -276,17 +276,17 @@ EXPORT_LAYOUT = (
 )
 
 
-def conform_export(master: DataFrame, keep_feed: bool = True) -> DataFrame:
+def conform_export(master: DataFrame, lead: tuple[str, ...] | list[str] = FEED) -> DataFrame:
     """The customer's export layout: 62 labelled columns, constants filled in.
 
-    ``keep_feed`` prefixes market and feed_month so several versions can share a frame.
+    ``lead`` columns (by default market and feed_month) come first so several versions
+    can share a frame.
     """
     cols = []
     for label, source in EXPORT_LAYOUT:
         value = F.lit(source.strip("'")) if source.startswith("'") else F.col(source)
         cols.append(value.alias(label))
-    lead = [F.col("market"), F.col("feed_month")] if keep_feed else []
-    return master.select(*lead, *cols)
+    return master.select(*[F.col(c) for c in lead], *cols)
 
 
 def product_export_flat(spark, root: str) -> DataFrame:

@@ -97,7 +97,7 @@ class PublishRun:
     """One publish run of every feed found in the inputs, written below ``out``.
 
     ``on_step`` is called with the name of each completed step ('archive',
-    'null_profile', 'master', 'run_log'), e.g. for progress reporting.
+    'null_profile', 'master', 'export', 'run_log'), e.g. for progress reporting.
     """
 
     def __init__(self, tables: Tables, out: str, run_date: dt.date | None = None, profile: Profile = CORRECTED,
@@ -129,6 +129,13 @@ class PublishRun:
         master = _with_version(wide.select(*MASTER_COLUMNS), currency).drop("feed_month")
         overwrite_partitions(master, self.master_path, VERSION_KEYS)
         self.on_step("master")
+        written = self.published().join(
+            currency.select("market", F.year("feed_month").alias("year"), F.month("feed_month").alias("month"), "currency"),
+            VERSION_KEYS,
+            "left_semi",
+        )
+        write_customer_export(written, f"{self.out}/export")
+        self.on_step("export")
         versions = self.versions(currency)
         log = versions.select(
             F.lit(self.run_date).alias("run_date"),
@@ -198,3 +205,15 @@ def republish_after_stop(spark: SparkSession, root: str, stop_after: str = "mast
     return run.published().select(
         "market", F.col("year").cast("int"), F.col("month").cast("int"), "currency", "item_id", "price"
     )
+
+
+def write_customer_export(versioned: DataFrame, path: str) -> None:
+    """Write the customer's 62-column sheet per version as CSV with a header row.
+
+    ``versioned`` holds master rows with market, year, month and currency. Nulls are
+    written as empty cells. The labels keep their spaces and brackets, which is why the
+    sheet is text (CSV) rather than Parquet. A rerun replaces only its versions.
+    """
+    from productmaster.plans.products import conform_export
+
+    overwrite_partitions(conform_export(versioned, lead=VERSION_KEYS), path, VERSION_KEYS, fmt="csv")
