@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from productmaster import functions as PF
-from productmaster.plans.master import master_from_tables
+from productmaster.plans.master import master_rows
 from productmaster.plans.products import KEY
 from productmaster.plans.reports import observed_months
 from productmaster.profiles import CORRECTED, Profile
@@ -52,8 +52,7 @@ def draw_audit_sample(master: DataFrame, one_in: int = 1000, seed: int = 0, prof
 
 def audit_sample(spark, root: str, one_in: int = 1000, seed: int = 0) -> DataFrame:
     """Reproducible one-in-``one_in`` price sample per feed with each item's shop link."""
-    master = master_from_tables(Tables(spark, root))
-    return draw_audit_sample(master, one_in, seed).select(*KEY, "price", "product_url")
+    return draw_audit_sample(master_rows(spark, root), one_in, seed).select(*KEY, "price", "product_url")
 
 
 def latest_observations(shop: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ def reconcile(master: DataFrame, shop: DataFrame, tolerance: float = 0.01) -> Da
 def price_reconciliation(spark, root: str, tolerance: float = 0.01) -> DataFrame:
     """Each published single-unit price against the shop's price in the same market and month."""
     tables = Tables(spark, root)
-    master = master_from_tables(tables).select(*KEY, "price")
+    master = master_rows(spark, root).select(*KEY, "price")
     return reconcile(master, tables.shop_prices(), tolerance).select(*KEY, "price", "observed_price", "status")
 
 
@@ -128,5 +127,5 @@ def run_price_audit(master: DataFrame, shop: DataFrame, out: str, one_in: int =
 def price_audit_run(spark, root: str, one_in: int = 1000, seed: int = 0, tolerance: float = 0.01) -> DataFrame:
     """Seeded price audit of every published version with a pass or fail verdict."""
     tables = Tables(spark, root)
-    master = master_from_tables(tables)
+    master = master_rows(spark, root)
     return run_price_audit(master, tables.shop_prices(), fresh_folder(spark, "price_audit"), one_in, seed, tolerance)

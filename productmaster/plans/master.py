@@ -218,3 +218,24 @@ def build_master(spark, root: str, profile: Profile = CORRECTED) -> DataFrame:
 def build_master_as_written(spark, root: str) -> DataFrame:
     """Product master with the original workflow's values, for parity checks."""
     return select_master(master_from_tables(Tables(spark, root), AS_WRITTEN))
+
+
+def master_rows(spark, root: str, categories: bool = False, trade_codes: bool = False) -> DataFrame:
+    """The master's rows without the enrichment a report does not read.
+
+    The rows, keys, prices, order units and group ids of the master are those of the
+    base rows, so reports on them skip the lookups. ``categories`` adds the filled
+    ``level3`` and ``unspsc``; ``trade_codes`` adds the imputed ``eccn`` and
+    ``commodity`` with their flags, and ``eclass5_1``.
+    """
+    inputs = CatalogInputs.from_raw(Tables(spark, root).raw_catalog())
+    if categories:
+        inputs = inputs.shared()
+    rows = base_products(inputs)
+    if categories:
+        rows = fill_categories(rows, category_modes(inputs.votes))
+        rows = rows.withColumns({"level3_stored": F.col("level3"), "level3": F.col("level3_filled")})
+    if trade_codes:
+        rows = impute_trade_codes(attach_trade_codes(rows, clean_trade(Tables(spark, root).raw_trade())), "group_id")
+        rows = rows.withColumn("eclass5_1", F.col("eclass"))
+    return rows

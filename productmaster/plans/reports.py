@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from productmaster import functions as PF
 from productmaster.operators.modes import null_safe_join
-from productmaster.plans.master import CatalogInputs, master_from_tables
+from productmaster.plans.master import CatalogInputs, master_from_tables, master_rows
 from productmaster.plans.products import KEY, _translated
 from productmaster.plans.quality import resolve_currency
 from productmaster.schemas import ECLASS_TARGETS, FEED
@@ -22,6 +22,10 @@ def _master(spark, root: str) -> DataFrame:
     return master_from_tables(Tables(spark, root))
 
 
+def _rows(spark, root: str, **parts) -> DataFrame:
+    return master_rows(spark, root, **parts)
+
+
 def previous_feed_months(feeds: DataFrame) -> DataFrame:
     """For each (market, feed_month), the latest earlier feed month of that market."""
     w = Window.partitionBy("market").orderBy("feed_month")
@@ -39,7 +43,7 @@ def observed_months(shop: DataFrame) -> DataFrame:
 
 def shop_price_coverage(spark, root: str) -> DataFrame:
     """Per feed, the share of published products observed on the shop that month."""
-    master = _master(spark, root).select(*KEY)
+    master = _rows(spark, root).select(*KEY)
     seen = observed_months(Tables(spark, root).shop_prices()).select(
         F.col("item_id").alias("_item"), F.col("market").alias("_market"), F.col("obs_month").alias("_month")
     ).distinct().withColumn("_seen", F.lit(True))
@@ -68,7 +72,7 @@ def _by_product(order: str = "feed_month") -> Window:
 
 def price_history_scd(spark, root: str) -> DataFrame:
     """Each product's single-unit price history per market as validity intervals."""
-    m = _master(spark, root).select("market", "item_id", "feed_month", "price")
+    m = _rows(spark, root).select("market", "item_id", "feed_month", "price")
     w = _by_product()
     prev = F.lag("price").over(w)
     first = F.row_number().over(w) == 1
@@ -87,7 +91,7 @@ def price_history_scd(spark, root: str) -> DataFrame:
 
 def product_lifecycle(spark, root: str) -> DataFrame:
     """Each product's life per market: first and last month, presence, gaps and prices."""
-    m = _master(spark, root)
+    m = _rows(spark, root)
     agg = m.groupBy("market", "item_id").agg(
         F.min("feed_month").alias("first_month"),
         F.max("feed_month").alias("last_month"),
@@ -110,7 +114,7 @@ def product_lifecycle(spark, root: str) -> DataFrame:
 
 def price_change_report(spark, root: str) -> DataFrame:
     """Every single-unit price change of a product between its consecutive months."""
-    m = _master(spark, root).select("market", "item_id", "feed_month", "price")
+    m = _rows(spark, root).select("market", "item_id", "feed_month", "price")
     w = _by_product()
     m = m.withColumn("prev_month", F.lag("feed_month").over(w)).withColumn("prev_price", F.lag("price").over(w))
     changed = m.where(F.col("prev_month").isNotNull() & ~F.col("price").eqNullSafe(F.col("prev_price")))
@@ -202,7 +206,7 @@ def unmapped_eclass_codes(spark, root: str) -> DataFrame:
 
 def export_control_review_queue(spark, root: str) -> DataFrame:
     """Products whose export-control or commodity code was guessed or is missing."""
-    m = _master(spark, root)
+    m = _rows(spark, root, trade_codes=True)
     reason = (
         F.when(F.col("eccn").isNull(), F.lit("eccn_missing"))
         .when(F.col("eccn_imputed"), F.lit("eccn_imputed"))
@@ -216,7 +220,7 @@ def export_control_review_queue(spark, root: str) -> DataFrame:
 
 def category_summary(spark, root: str) -> DataFrame:
     """Per feed, category and subcategory: product counts and price range."""
-    m = _master(spark, root)
+    m = _rows(spark, root, categories=True)
     priced = F.col("price") > 0
     p = F.when(priced, F.col("price"))
     return m.groupBy(*FEED, "level2", "level3").agg(
@@ -230,7 +234,7 @@ def category_summary(spark, root: str) -> DataFrame:
 
 def market_coverage(spark, root: str) -> DataFrame:
     """For each month and product, the markets listing it."""
-    m = _master(spark, root)
+    m = _rows(spark, root)
     return m.groupBy("feed_month", "item_id").agg(F.sort_array(F.collect_set("market")).alias("markets")).withColumn(
         "market_count", F.size("markets").cast("int")
     )
@@ -287,7 +291,7 @@ def approx_price_quantiles(spark, root: str, accuracy: int = 10_000) -> DataFram
     ``percentile_approx`` keeps a mergeable quantile summary per group, so a skewed
     category is summarised map-side; its rank error is at most n / ``accuracy``.
     """
-    m = _master(spark, root).where(F.col("price") > 0)
+    m = _rows(spark, root).where(F.col("price") > 0)
     agg = m.groupBy(*FEED, "level2").agg(
         F.count("*").alias("products"), F.percentile_approx("price", [0.5, 0.9], accuracy).alias("_q")
     )
@@ -301,7 +305,7 @@ def approx_top_level3(spark, root: str, k: int = 20) -> DataFrame:
     sketch here) and therefore inside any error bound; the top-k is planned as a
     bounded sort (``TakeOrderedAndProject``).
     """
-    m = _master(spark, root).where(F.col("level3").isNotNull())
+    m = _rows(spark, root, categories=True).where(F.col("level3").isNotNull())
     top = m.groupBy("level3").agg(F.count("*").cast("double").alias("approx_products")).orderBy(
         F.desc("approx_products"), "level3"
     ).limit(k)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from productmaster.operators.trade import clean_trade
-from productmaster.plans.master import master_from_tables
+from productmaster.plans.master import master_rows
 from productmaster.sources.storage import fresh_folder
 from productmaster.sources.tables import Tables
 
@@ -95,7 +95,7 @@ def current_master_view(state: DataFrame) -> DataFrame:
 def current_master_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge every month's master into a persistent current-master table and return it."""
     table = VersionedTable(spark, fresh_folder(spark, "current_master"))
-    return upsert_current_master(table, master_from_tables(Tables(spark, root)))
+    return upsert_current_master(table, master_rows(spark, root, trade_codes=True))
 
 
 def trade_state_rows(trade: DataFrame) -> DataFrame:
