@@ -127,6 +127,10 @@ class PublishRun:
         self.on_step("null_profile")
         wide = master_frame(inputs, self.tables.raw_trade(), self.tables.crosswalk(), self.tables.unit_dialects(), self.profile)
         master = _with_version(wide.select(*MASTER_COLUMNS), currency).drop("feed_month")
+        # Contiguous ranges of (version, item) per task: each task writes into one or a
+        # few versions, so the file count follows the data size instead of being
+        # tasks x versions, and a large version is still split over many tasks.
+        master = master.repartitionByRange(*VERSION_KEYS, "item_id")
         overwrite_partitions(master, self.master_path, VERSION_KEYS)
         self.on_step("master")
         written = self.published().join(
