@@ -49,8 +49,8 @@ def ingest_trade(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataF
     """Write the cleaned trade master and quarantine repeated header lines with their
     row_ord. Returns the cleaned table."""
     spark = raw.sparkSession
-    header_lines(raw).write.mode("overwrite").parquet(quarantine_path)
-    clean_trade(raw).write.mode("overwrite").parquet(clean_path)
+    header_lines(raw).write.parquet(quarantine_path)
+    clean_trade(raw).write.parquet(clean_path)
     return enforce_schema(spark.read.parquet(clean_path), TRADE_SCHEMA)
 
 

@@ -46,7 +46,7 @@ class VersionedTable:
 
     def write_next(self, df: DataFrame) -> int:
         v = (self.latest_version() or 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.path}/version={v}")
+        df.write.parquet(f"{self.path}/version={v}")
         return v
 
 
