@@ -166,7 +166,7 @@ def master_frame(
     dialects: DataFrame | None,
     profile: Profile = CORRECTED,
 ) -> DataFrame:
-    """The wide master: contract columns plus the base row's own columns
+    """The wide master: the published columns plus the base row's own columns
     (``row_ord``, ``level2``, ``ptitle``, ``productimage`` ...) for reports."""
     inputs = inputs.shared()
     products = base_products(inputs, profile)

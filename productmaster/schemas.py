@@ -1,4 +1,4 @@
-"""Declared input contracts and shared column names.
+"""Declared input schemas and shared column names.
 
 Every reader enforces these schemas: a missing column fails the job, and every
 column is cast to its declared type so that downstream operators never see an
