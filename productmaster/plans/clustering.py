@@ -43,7 +43,7 @@ def _title_noun(title):
 
 def category_classifier(spark, root: str) -> DataFrame:
     """Predict each product's category (level2) where it is missing, with a holdout check."""
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=["ptitle", "level3", "unspsccode"])
     p = products.withColumn("is_holdout", F.col("level2").isNotNull() & holdout_flag(F.col("item_id")))
     train = p.where(F.col("level2").isNotNull() & ~F.col("is_holdout"))
     score = p.where(F.col("level2").isNull() | F.col("is_holdout"))
@@ -59,7 +59,7 @@ def category_classifier(spark, root: str) -> DataFrame:
 
 def unspsc_classifier(spark, root: str) -> DataFrame:
     """Suggest UNSPSC codes for products without one, with a holdout check."""
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=["ptitle", "level3", "level4", "unspsccode"])
     p = products.withColumn("is_holdout", F.col("unspsccode").isNotNull() & holdout_flag(F.col("item_id")))
     train = p.where(F.col("unspsccode").isNotNull() & ~F.col("is_holdout"))
     score = p.where(F.col("unspsccode").isNull() | F.col("is_holdout"))

@@ -101,12 +101,19 @@ class CatalogInputs:
         return CatalogInputs(self.keyed, self.clean, votes, catalog_group_ids(votes, self.first_group_id), self.first_group_id)
 
 
-def base_products(inputs: CatalogInputs, profile: Profile = CORRECTED) -> DataFrame:
+# Base-row columns every product step needs: price, unit and category.
+BASE_COLUMNS = ("volumeprice", "units", "level2")
+
+
+def base_products(inputs: CatalogInputs, profile: Profile = CORRECTED, cols: tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """Base rows with ``item_id``, rounded ``price``, ``order_unit`` and ``group_id``.
 
-    All base-row columns are kept so later steps can read the title, links and codes.
+    ``cols`` names the further base-row columns a step reads (all when None). Columns
+    inside the first-row aggregate are not pruned by the optimizer, so naming them
+    keeps the scan to the columns actually used.
     """
-    base = clean_null_tokens(base_rows(inputs.keyed, profile.base_tier))
+    keep = None if cols is None else list(dict.fromkeys([*BASE_COLUMNS, *cols]))
+    base = clean_null_tokens(base_rows(inputs.keyed, profile.base_tier, keep))
     base = attach_group_ids(base, inputs.groups)
     return base.withColumns(
         {
@@ -231,7 +238,7 @@ def master_rows(spark, root: str, categories: bool = False, trade_codes: bool =
     inputs = CatalogInputs.from_raw(Tables(spark, root).raw_catalog())
     if categories:
         inputs = inputs.shared()
-    rows = base_products(inputs)
+    rows = base_products(inputs, cols=[*(["level3", "unspsccode"] if categories else []), *(["eclass"] if trade_codes else [])])
     if categories:
         rows = fill_categories(rows, category_modes(inputs.votes))
         rows = rows.withColumns({"level3_stored": F.col("level3"), "level3": F.col("level3_filled")})

@@ -38,16 +38,16 @@ from productmaster.sources.tables import Tables
 KEY = (*FEED, "item_id")
 
 
-def _products(spark, root: str, profile: Profile = CORRECTED, shared: bool = False) -> tuple[CatalogInputs, DataFrame]:
+def _products(spark, root: str, profile: Profile = CORRECTED, shared: bool = False, cols=None) -> tuple[CatalogInputs, DataFrame]:
     inputs = CatalogInputs.from_raw(Tables(spark, root).raw_catalog(), profile)
     if shared:
         inputs = inputs.shared()
-    return inputs, base_products(inputs, profile)
+    return inputs, base_products(inputs, profile, cols)
 
 
 def base_tier_products(spark, root: str) -> DataFrame:
     """Each product's single-unit price, order unit and catalog group per feed."""
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=[])
     return products.select(*KEY, "price", "order_unit", "group_id")
 
 
@@ -59,7 +59,7 @@ def catalog_group_ids(spark, root: str) -> DataFrame:
 
 def category_gap_fill(spark, root: str) -> DataFrame:
     """Missing subcategory and UNSPSC code filled from the category's mode, then the feed's."""
-    inputs, products = _products(spark, root, shared=True)
+    inputs, products = _products(spark, root, shared=True, cols=['level3', 'unspsccode'])
     filled = fill_categories(products, category_modes(inputs.votes))
     return filled.select(
         *KEY, F.col("level3_filled").alias("level3"), "unspsc", "level3_imputed", "unspsc_imputed"
@@ -69,7 +69,7 @@ def category_gap_fill(spark, root: str) -> DataFrame:
 def category_gap_fill_as_written(spark, root: str) -> DataFrame:
     """Subcategory and UNSPSC code filled as the original workflow does (feed-wide modes,
     a null category erasing values)."""
-    inputs, products = _products(spark, root, AS_WRITTEN, shared=True)
+    inputs, products = _products(spark, root, AS_WRITTEN, shared=True, cols=['level3', 'unspsccode'])
     filled = fill_categories_as_written(products, category_modes(inputs.votes))
     return filled.select(*KEY, F.col("level3_filled").alias("level3"), "unspsc")
 
@@ -77,14 +77,14 @@ def category_gap_fill_as_written(spark, root: str) -> DataFrame:
 def trade_code_lookup(spark, root: str) -> DataFrame:
     """Export-control and commodity codes from the first trade-master row of each item."""
     tables = Tables(spark, root)
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=[])
     looked = attach_trade_codes(products, clean_trade(tables.raw_trade()))
     return looked.select(*KEY, "eccn", "commodity", "matched")
 
 
 def _imputed_codes(spark, root: str) -> DataFrame:
     tables = Tables(spark, root)
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=[])
     looked = attach_trade_codes(products, clean_trade(tables.raw_trade()))
     return impute_trade_codes(looked, "group_id")
 
@@ -109,7 +109,7 @@ def missing_eccn_count(spark, root: str) -> DataFrame:
 
 def _translated(spark, root: str) -> DataFrame:
     tables = Tables(spark, root)
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=['eclass'])
     return translate_eclass(products, tables.crosswalk(), "eclass").withColumn("eclass5_1", F.col("eclass"))
 
 
@@ -120,7 +120,7 @@ def eclass_translation(spark, root: str) -> DataFrame:
 
 def media_links(spark, root: str) -> DataFrame:
     """Thumbnail file, large-image link and file, and product-page link per product."""
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=['productimage', 'pagelink'])
     return with_media(products, CORRECTED).select(*KEY, "image_small", "image_large", "image_large_url", "page_url")
 
 
@@ -134,7 +134,7 @@ def order_units(spark, root: str) -> DataFrame:
 def customer_unit_names(spark, root: str) -> DataFrame:
     """Each product's order unit in every customer's unit dialect."""
     tables = Tables(spark, root)
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=[])
     entries = dialect_entries(tables.unit_dialects())
     return products.select(*KEY, "order_unit", F.inline(all_customer_units(F.col("order_unit"), entries))).select(
         *KEY, "dialect", "order_unit", "customer_unit"
@@ -143,20 +143,20 @@ def customer_unit_names(spark, root: str) -> DataFrame:
 
 def pack_size_inference(spark, root: str) -> DataFrame:
     """Items per pack and content unit inferred from each product title."""
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=['ptitle'])
     return with_titles(products, CORRECTED).select(*KEY, "pack_qty", "content_unit")
 
 
 def pack_size_as_written(spark, root: str) -> DataFrame:
     """Pack quantity and content unit from the original fourteen title patterns."""
-    _, products = _products(spark, root, AS_WRITTEN)
+    _, products = _products(spark, root, AS_WRITTEN, cols=['ptitle'])
     return with_titles(products, AS_WRITTEN).select(*KEY, "pack_qty", "content_unit")
 
 
 def pack_rule_disagreements(spark, root: str) -> DataFrame:
     """Products whose pack quantity or content unit differs between the original and
     the corrected title rules, to review the migration."""
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=['ptitle'])
     title, unit = F.col("ptitle"), F.col("order_unit")
     both = products.select(
         *KEY,
@@ -175,20 +175,20 @@ def pack_rule_disagreements(spark, root: str) -> DataFrame:
 
 def clean_descriptions(spark, root: str) -> DataFrame:
     """Long and 80-character short descriptions from the cleaned title."""
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=['ptitle'])
     return with_titles(products, CORRECTED).select(*KEY, "short_desc", "long_desc")
 
 
 def product_keywords(spark, root: str) -> DataFrame:
     """Keyword text (at most 50 characters) from category and filled subcategory."""
-    inputs, products = _products(spark, root, shared=True)
+    inputs, products = _products(spark, root, shared=True, cols=['level3', 'unspsccode'])
     filled = fill_categories(products, category_modes(inputs.votes))
     return with_keyword_corrected(filled, CORRECTED).select(*KEY, "keyword")
 
 
 def product_keywords_as_written(spark, root: str) -> DataFrame:
     """Keyword text as the original workflow builds it, from the first unfiltered row."""
-    inputs, products = _products(spark, root, AS_WRITTEN, shared=True)
+    inputs, products = _products(spark, root, AS_WRITTEN, shared=True, cols=[])
     modes = category_modes(inputs.votes)
     return with_keyword_as_written(products, inputs, modes, AS_WRITTEN).select(*KEY, "keyword")
 
@@ -301,7 +301,7 @@ def dialect_coverage(spark, root: str) -> DataFrame:
     products and feeds affected so the dialect table can be completed.
     """
     tables = Tables(spark, root)
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=[])
     entries = dialect_entries(tables.unit_dialects())
     named = dialects_naming(F.col("order_unit"), entries)
     per_unit = products.where(F.col("order_unit").isNotNull()).select(*FEED, "order_unit", F.inline(named))

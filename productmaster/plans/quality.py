@@ -133,7 +133,7 @@ def late_feed_rows(spark, root: str) -> DataFrame:
 
 def title_markup_report(spark, root: str) -> DataFrame:
     """Per feed, base-row titles with markup, entities, irregular white space or over 80 characters."""
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=['ptitle'])
     t = F.col("ptitle")
     markup = t.contains("<sup") | t.contains("</sup>")
     entity = t.rlike(r"&[A-Za-z]+;")
@@ -201,7 +201,7 @@ def base_tier_conflicts(spark, root: str) -> DataFrame:
 
 def unspsc_conflicts(spark, root: str) -> DataFrame:
     """Subcategories whose products carry more than one UNSPSC code in a feed."""
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=['level3', 'unspsccode'])
     coded = products.where(F.col("level3").isNotNull() & F.col("unspsccode").isNotNull())
     counts = coded.groupBy(*FEED, "level3", "unspsccode").agg(F.count("*").alias("n"))
     summary = counts.groupBy(*FEED, "level3").agg(
@@ -216,7 +216,7 @@ def unspsc_conflicts(spark, root: str) -> DataFrame:
 
 def image_link_exceptions(spark, root: str, profile: Profile = CORRECTED) -> DataFrame:
     """Products whose image link is missing, foreign or left unchanged by the rewrite."""
-    _, products = _products(spark, root)
+    _, products = _products(spark, root, cols=['productimage', 'pagelink'])
     media = with_media(products, profile)
     img = F.col("productimage")
     reason = (
