@@ -103,6 +103,8 @@ class CatalogInputs:
 
 # Base-row columns every product step needs: price, unit and category.
 BASE_COLUMNS = ("volumeprice", "units", "level2")
+# Further base-row columns the master reads: title, subcategory, codes and links.
+MASTER_BASE_COLUMNS = ("ptitle", "level3", "unspsccode", "eclass", "productimage", "pagelink")
 
 
 def base_products(inputs: CatalogInputs, profile: Profile = CORRECTED, cols: tuple[str, ...] | list[str] | None = None) -> DataFrame:
@@ -176,7 +178,7 @@ def master_frame(
     """The wide master: the published columns plus the base row's own columns
     (``row_ord``, ``level2``, ``ptitle``, ``productimage`` ...) for reports."""
     inputs = inputs.shared()
-    products = base_products(inputs, profile)
+    products = base_products(inputs, profile, MASTER_BASE_COLUMNS)
     modes = category_modes(inputs.votes)
     if profile.as_written:
         products = fill_categories_as_written(products, modes)
