@@ -27,6 +27,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def distinct_rows_by_feed(df: DataFrame) -> DataFrame:
+    """Exact repeated rows kept once, laid out as contiguous ranges of (feed, row_ord).
+
+    Re-sent copies share their feed and ``row_ord``, so one range shuffle both brings
+    copies together for the dedup and gives each task rows of one or a few feeds; a
+    write partitioned by feed then makes files in proportion to the data instead of
+    tasks times feeds.
+    """
+    return df.repartitionByRange(*FEED, "row_ord").dropDuplicates()
+
+
 def distinct_projection(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
     """Project ``cols`` next to the feed and ``row_ord``, with exact repeats counted once.
 

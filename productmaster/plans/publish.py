@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from productmaster import functions as PF
-from productmaster.operators.base import clean_catalog, distinct_rows
+from productmaster.operators.base import clean_catalog, distinct_rows_by_feed
 from productmaster.operators.trade import clean_trade, header_lines
 from productmaster.plans.master import MASTER_COLUMNS, CatalogInputs, master_frame
 from productmaster.plans.quality import null_profile_of, resolve_currency
@@ -36,7 +36,7 @@ def _with_version(df: DataFrame, currency: DataFrame) -> DataFrame:
 def ingest_catalog(raw: DataFrame, bronze_path: str) -> DataFrame:
     """Write the bronze catalog: declared schema, null tokens as nulls, re-sent copies
     dropped, partitioned by market and feed_month. Returns the stored table."""
-    overwrite_partitions(distinct_rows(clean_catalog(raw)), bronze_path, list(FEED))
+    overwrite_partitions(distinct_rows_by_feed(clean_catalog(raw)), bronze_path, list(FEED))
     return enforce_schema(raw.sparkSession.read.parquet(bronze_path), CATALOG_SCHEMA)
 
 
