@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from productmaster.operators.base import distinct_projection
+from productmaster.operators.base import distinct_projection, keep_first
 from productmaster.operators.modes import null_safe_join, pick_mode
 from productmaster.operators.sizing import broadcast_if_small
 from productmaster.schemas import ECLASS_TARGETS, FEED
@@ -83,8 +83,6 @@ def fill_categories_as_written(products: DataFrame, modes: dict[str, DataFrame])
 
 def first_trade_rows(trade: DataFrame) -> DataFrame:
     """One trade row per item number (null included): the one with the smallest row_ord."""
-    from productmaster.operators.base import keep_first
-
     return keep_first(trade, ["item_number"], "row_ord", ["commodity", "eccn", "updated_at"])
 
 
