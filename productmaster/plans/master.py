@@ -229,18 +229,22 @@ def build_master_as_written(spark, root: str) -> DataFrame:
     return select_master(master_from_tables(Tables(spark, root), AS_WRITTEN))
 
 
-def master_rows(spark, root: str, categories: bool = False, trade_codes: bool = False) -> DataFrame:
+def master_rows(spark, root: str, categories: bool = False, trade_codes: bool = False, titles: bool = False) -> DataFrame:
     """The master's rows without the enrichment a report does not read.
 
     The rows, keys, prices, order units and group ids of the master are those of the
     base rows, so reports on them skip the lookups. ``categories`` adds the filled
     ``level3`` and ``unspsc``; ``trade_codes`` adds the imputed ``eccn`` and
-    ``commodity`` with their flags, and ``eclass5_1``.
+    ``commodity`` with their flags, and ``eclass5_1``; ``titles`` adds the pack size,
+    content unit and descriptions.
     """
     inputs = CatalogInputs.from_raw(Tables(spark, root).raw_catalog())
     if categories:
         inputs = inputs.shared()
-    rows = base_products(inputs, cols=[*(["level3", "unspsccode"] if categories else []), *(["eclass"] if trade_codes else [])])
+    cols = [*(["level3", "unspsccode"] if categories else []), *(["eclass"] if trade_codes else []), *(["ptitle"] if titles else [])]
+    rows = base_products(inputs, cols=cols)
+    if titles:
+        rows = with_titles(rows, CORRECTED)
     if categories:
         rows = fill_categories(rows, category_modes(inputs.votes))
         rows = rows.withColumns({"level3_stored": F.col("level3"), "level3": F.col("level3_filled")})

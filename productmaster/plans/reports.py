@@ -129,7 +129,7 @@ DIFF_COLUMNS = ("price", "order_unit", "content_unit", "pack_qty", "short_desc",
 
 def version_diff(spark, root: str) -> DataFrame:
     """Products added, removed or changed against the market's previous month."""
-    m = _master(spark, root).select(*KEY, *DIFF_COLUMNS)
+    m = _rows(spark, root, trade_codes=True, titles=True).select(*KEY, *DIFF_COLUMNS)
     months = previous_feed_months(feeds_of(spark, root)).where(F.col("prev_month").isNotNull())
     cur = m.join(months, list(FEED), "inner")
     prev = m.select(
