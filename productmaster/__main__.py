@@ -1,6 +1,6 @@
 """Command line for the scheduled jobs, for ``spark-submit`` or ``python -m productmaster``.
 
-    python -m productmaster publish --input <folder> --output <folder> [--run-date 2026-04-02]
+    python -m productmaster publish --input <folder> --output <folder> [--run-date 2026-04-02] [--bronze <table>]
     python -m productmaster ingest  --input <folder> --output <folder>
     python -m productmaster audit   --input <folder> --output <folder> [--one-in 1000 --seed 0]
     python -m productmaster master  --input <folder> --output <folder> [--as-written]
@@ -30,10 +30,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--one-in", type=int, default=1000)
     parser.add_argument("--seed", type=int, default=0)
     parser.add_argument("--as-written", action="store_true", help="reproduce the original workflow's values")
+    parser.add_argument("--bronze", default=None, help="read the catalog from this ingested bronze table")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"productmaster-{args.job}").getOrCreate()
-    tables = Tables(spark, args.input, args.format)
+    tables = Tables(spark, args.input, args.format, bronze_catalog=args.bronze)
     out = args.output.rstrip("/")
     if args.job == "publish":
         PublishRun(tables, out, args.run_date, AS_WRITTEN if args.as_written else CORRECTED).run().show(truncate=False)

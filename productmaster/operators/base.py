@@ -38,7 +38,7 @@ def distinct_rows_by_feed(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(*FEED, "row_ord").dropDuplicates()
 
 
-def distinct_projection(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
+def distinct_projection(df: DataFrame, cols: Sequence[str | Column], deduplicated: bool = False) -> DataFrame:
     """Project ``cols`` next to the feed and ``row_ord``, with exact repeats counted once.
 
     Re-sent copies are equal in every column and share their ``row_ord``, so dropping

@@ -11,7 +11,7 @@ from productmaster.operators.sizing import broadcast_if_small
 from productmaster.schemas import ECLASS_TARGETS, FEED
 
 
-def category_votes(clean: DataFrame) -> DataFrame:
+def category_votes(clean: DataFrame, deduplicated: bool = False) -> DataFrame:
     """The feed's category profile: one row per feed, level2, level3 and UNSPSC code
     with ``votes`` (distinct rows, every tier) and ``first_row_ord``.
 
@@ -19,7 +19,7 @@ def category_votes(clean: DataFrame) -> DataFrame:
     on the narrow projection, and the count is combined map-side, so the hot product
     adds one counter per map task rather than shipping its rows.
     """
-    return distinct_projection(clean, ["level2", "level3", "unspsccode"]).groupBy(
+    return distinct_projection(clean, ["level2", "level3", "unspsccode"], deduplicated).groupBy(
         *FEED, "level2", "level3", "unspsccode"
     ).agg(F.count("*").alias("votes"), F.min("row_ord").alias("first_row_ord"))
 

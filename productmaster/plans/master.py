@@ -84,10 +84,11 @@ class CatalogInputs:
     first_group_id: int = 201
 
     @classmethod
-    def from_raw(cls, raw: DataFrame, profile: Profile = CORRECTED) -> "CatalogInputs":
+    def from_raw(cls, raw: DataFrame, profile: Profile = CORRECTED, deduplicated: bool = False) -> "CatalogInputs":
+        """Inputs from catalog rows; ``deduplicated`` rows (bronze) skip the dedup shuffle."""
         clean = clean_catalog(raw)
         keyed = clean_null_tokens(raw, ["partnum"])
-        votes = category_votes(clean)
+        votes = category_votes(clean, deduplicated)
         return cls(keyed, clean, votes, catalog_group_ids(votes, profile.first_group_id), profile.first_group_id)
 
     def shared(self) -> "CatalogInputs":
@@ -210,7 +211,7 @@ def master_frame(
 
 
 def master_from_tables(tables: Tables, profile: Profile = CORRECTED) -> DataFrame:
-    inputs = CatalogInputs.from_raw(tables.raw_catalog(), profile)
+    inputs = CatalogInputs.from_raw(tables.raw_catalog(), profile, tables.catalog_deduplicated)
     dialects = None if profile.as_written else tables.unit_dialects()
     return master_frame(inputs, tables.raw_trade(), tables.crosswalk(), dialects, profile)
 

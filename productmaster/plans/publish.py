@@ -119,12 +119,13 @@ class PublishRun:
 
     def run(self) -> DataFrame:
         spark = self.tables.spark
-        raw = self.tables.raw_catalog()
-        currency = resolve_currency(raw)
-        archive_feeds(raw, currency, f"{self.out}/archive")
+        source = self.tables.source_catalog()
+        currency = resolve_currency(source)
+        archive_feeds(source, currency, f"{self.out}/archive")
         self.on_step("archive")
-        inputs = CatalogInputs.from_raw(raw, self.profile)
-        overwrite_partitions(null_profile_of(inputs.clean), f"{self.out}/null_profile", list(FEED))
+        dedup = self.tables.catalog_deduplicated
+        inputs = CatalogInputs.from_raw(self.tables.raw_catalog(), self.profile, dedup)
+        overwrite_partitions(null_profile_of(inputs.clean, deduplicated=dedup), f"{self.out}/null_profile", list(FEED))
         self.on_step("null_profile")
         wide = master_frame(inputs, self.tables.raw_trade(), self.tables.crosswalk(), self.tables.unit_dialects(), self.profile)
         master = _with_version(wide.select(*MASTER_COLUMNS), currency).drop("feed_month")

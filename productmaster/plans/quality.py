@@ -50,7 +50,7 @@ def feed_currency_mix(spark, root: str) -> DataFrame:
     return counts.withColumn("share", F.col("rows") / total)
 
 
-def null_profile_of(clean: DataFrame, columns=PROFILED_COLUMNS) -> DataFrame:
+def null_profile_of(clean: DataFrame, columns=PROFILED_COLUMNS, deduplicated: bool = False) -> DataFrame:
     """Missing values per feed and column over distinct rows, before any filter."""
 
     def is_missing(c: str):
@@ -59,7 +59,7 @@ def null_profile_of(clean: DataFrame, columns=PROFILED_COLUMNS) -> DataFrame:
             return col.isNull() | F.isnan(col)
         return col.isNull()
 
-    flags = distinct_projection(clean, [is_missing(c).alias(c) for c in columns])
+    flags = distinct_projection(clean, [is_missing(c).alias(c) for c in columns], deduplicated)
     agg = flags.groupBy(*FEED).agg(F.count("*").alias("rows"), *[F.count_if(F.col(c)).alias(c) for c in columns])
     stacked = ", ".join(f"'{c}', `{c}`" for c in columns)
     return agg.select(

@@ -75,18 +75,31 @@ class Tables:
     """The input tables of one delivery folder, read lazily under declared schemas.
 
     ``root`` holds one ``<name>.parquet`` per table. Each accessor returns a fresh
-    lazy DataFrame; nothing is cached or collected.
+    lazy DataFrame; nothing is cached or collected. ``bronze_catalog`` points the
+    catalog at an ingested bronze table instead; its rows are already free of re-sent
+    copies, so jobs skip the shuffle that drops them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", bronze_catalog: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.bronze_catalog = bronze_catalog
+
+    @property
+    def catalog_deduplicated(self) -> bool:
+        return self.bronze_catalog is not None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.{self.fmt}"
 
+    def source_catalog(self) -> DataFrame:
+        """The delivered catalog file as stored, whatever ``bronze_catalog`` says."""
+        return read_catalog(self.spark, self.path("catalog_feed"), self.fmt)
+
     def raw_catalog(self) -> DataFrame:
+        if self.bronze_catalog is not None:
+            return read_catalog(self.spark, self.bronze_catalog, "parquet")
         return read_catalog(self.spark, self.path("catalog_feed"), self.fmt)
 
     def raw_trade(self) -> DataFrame:

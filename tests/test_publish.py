@@ -61,3 +61,15 @@ def test_rerun_leaves_other_versions(spark, delivery, tmp_path, tmp_path_factory
     published = spark.read.parquet(f"{out}/master")
     assert published.where(F.col("month") == 3).count() == 6
     assert published.where(F.col("month") == 4).count() == 1
+
+
+def test_master_from_bronze_equals_master_from_delivery(spark, data_dir, tmp_path):
+    from productmaster.plans.master import master_from_tables, select_master
+    from productmaster.plans.publish import ingest_catalog
+
+    root = str(data_dir / "odd")
+    bronze = str(tmp_path / "bronze")
+    ingest_catalog(Tables(spark, root).raw_catalog(), bronze)
+    direct = select_master(master_from_tables(Tables(spark, root)))
+    via_bronze = select_master(master_from_tables(Tables(spark, root, bronze_catalog=bronze)))
+    assert direct.exceptAll(via_bronze).count() == 0 and via_bronze.exceptAll(direct).count() == 0
