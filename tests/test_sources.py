@@ -39,3 +39,15 @@ def test_customer_sheet_has_62_labelled_columns_and_blank_nulls(spark, tmp_path)
     data = [dict(zip(header, r)) for r in rows if r != header]
     d = next(r for r in data if r["SUPPLIER_AID"] == "D")
     assert d["PREIS"] == "" and d["MIME_PURPOSE1"] == "normal"
+
+
+def test_command_line_master_and_audit(spark, data_dir, tmp_path):
+    from productmaster.__main__ import main
+
+    root = str(data_dir / "sf0.001")
+    main(["master", "--input", root, "--output", str(tmp_path / "master")])
+    written = spark.read.parquet(str(tmp_path / "master"))
+    assert written.count() > 0 and {"market", "feed_month", "item_id", "price"} <= set(written.columns)
+    main(["audit", "--input", root, "--output", str(tmp_path / "audit"), "--one-in", "50"])
+    verdicts = spark.read.parquet(str(tmp_path / "audit" / "verdicts"))
+    assert verdicts.count() == written.select("market", "feed_month").distinct().count()
