@@ -40,7 +40,8 @@ def main(argv: list[str] | None = None) -> None:
         PublishRun(tables, out, args.run_date, AS_WRITTEN if args.as_written else CORRECTED).run().show(truncate=False)
     elif args.job == "ingest":
         ingest_catalog(tables.raw_catalog(), f"{out}/bronze_catalog")
-        ingest_trade(tables.raw_trade(), f"{out}/trade_master/clean", f"{out}/trade_master/quarantine")
+        run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        ingest_trade(tables.raw_trade(), f"{out}/trade_master/run={run}/clean", f"{out}/trade_master/run={run}/quarantine")
     elif args.job == "audit":
         run_price_audit(master_rows(spark, args.input), tables.shop_prices(), out, args.one_in, args.seed).show(truncate=False)
     else:

@@ -10,6 +10,8 @@ table.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +47,9 @@ class VersionedTable:
         return self.spark.read.parquet(self.path).where(F.col("version") == v).drop("version")
 
     def write_next(self, df: DataFrame) -> int:
-        v = (self.latest_version() or 0) + 1
+        """Write ``df`` as a new version. Version numbers come from the clock (kept above
+        the latest), so a retry after a failed write never meets that write's leftovers."""
+        v = max((self.latest_version() or 0) + 1, time.time_ns() // 1_000_000)
         df.write.parquet(f"{self.path}/version={v}")
         return v
 
