@@ -42,6 +42,22 @@ def normalise(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, str(round(v, 3)) if isinstance(v, float) else str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def diff(spark_rows, duck_rows_) -> tuple[Counter, Counter]:
-    a, b = normalise(spark_rows), normalise(duck_rows_)
-    return a - b, b - a
+    """Rows only on one side. Floats are compared with a small tolerance, since sums
+    depend on the order in which partitions are combined."""
+    a = sorted((tuple(_norm(v) if not isinstance(v, float) else v for v in r) for r in spark_rows), key=_sort_key)
+    b = sorted((tuple(_norm(v) if not isinstance(v, float) else v for v in r) for r in duck_rows_), key=_sort_key)
+    if len(a) == len(b) and all(len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)) for x, y in zip(a, b)):
+        return Counter(), Counter()
+    exact_a, exact_b = normalise(spark_rows), normalise(duck_rows_)
+    return exact_a - exact_b, exact_b - exact_a
