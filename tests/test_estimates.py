@@ -128,3 +128,19 @@ def test_classifier_holdout_accuracy(spark, data_dir, query, label, pred, thresh
     assert stats["h"] > 0 and stats["ok"] / stats["h"] >= threshold and stats["missing"] == 0
     unlabelled = products.where(F.col(label).isNull()).count()
     assert got.where(~F.col("is_holdout")).count() == unlabelled
+
+
+def test_master_completeness_counts(spark, root):
+    from productmaster.plans.reports import COMPLETENESS_COLUMNS, master_completeness
+
+    rows = build_master(spark, root).collect()
+    want = {}
+    for r in rows:
+        feed = (r["market"], r["feed_month"])
+        for c in COMPLETENESS_COLUMNS:
+            v = r[c]
+            filled = v is not None and v != ""
+            n_filled, n = want.get((feed, c), (0, 0))
+            want[(feed, c)] = (n_filled + int(filled), n + 1)
+    got = {((r["market"], r["feed_month"]), r["column_name"]): (r["filled"], r["products"]) for r in master_completeness(spark, root).collect()}
+    assert got == want
