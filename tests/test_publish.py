@@ -73,3 +73,16 @@ def test_master_from_bronze_equals_master_from_delivery(spark, data_dir, tmp_pat
     direct = select_master(master_from_tables(Tables(spark, root)))
     via_bronze = select_master(master_from_tables(Tables(spark, root, bronze_catalog=bronze)))
     assert direct.exceptAll(via_bronze).count() == 0 and via_bronze.exceptAll(direct).count() == 0
+
+
+def test_archive_keeps_every_stored_row_with_its_currency(spark, data_dir):
+    from productmaster.plans.publish import archive_raw_feed
+    from productmaster.plans.quality import feed_currency
+
+    root = str(data_dir / "odd")
+    archived = archive_raw_feed(spark, root)
+    raw = Tables(spark, root).raw_catalog()
+    cols = [c for c in raw.columns]
+    assert archived.select(*cols).exceptAll(raw).count() == 0 and raw.exceptAll(archived.select(*cols)).count() == 0
+    tags = archived.select("market", "feed_month", "currency").distinct()
+    assert tags.exceptAll(feed_currency(spark, root)).count() == 0
