@@ -1,10 +1,10 @@
-"""Connected components of a bipartite (key, node) graph, by label propagation.
+"""Connected components by alternating stars, for graphs of any size.
 
-Every node starts with its own id as label. Each round gives every key the smallest
-label among its nodes, gives every node the smallest label among its keys, and then
-lets every node jump to its label's label (pointer jumping), which shortens chains.
-Rounds repeat until no label changes; labels are checkpointed each round so the
-lineage stays short and a lost executor only costs the current round.
+Links are kept as (node, smaller node). Each round first hangs every node's larger
+neighbours on its smallest neighbour, then every node's smaller neighbours on the
+smallest of them. Links only ever move towards smaller nodes, so the rounds end when
+each component is one star around its smallest node; chains shorten by half or more
+each round. Every round is checkpointed, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -15,25 +15,58 @@ from pyspark.sql import functions as F
 from productmaster.sources.storage import checkpointed
 
 
+def components_of_links(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, label) for every node of a link; label is its component's smallest node.
+
+    ``links`` holds pairs in either order, repeats included. Links with a null end and
+    links of a node to itself join nothing and are left out.
+    """
+    x, y = F.col(a), F.col(b)
+    stars = checkpointed(
+        links.where(x.isNotNull() & y.isNotNull() & (x != y))
+        .select(F.greatest(x, y).alias("node"), F.least(x, y).alias("label"))
+        .distinct()
+    )
+    while not _settled(stars):
+        stars = checkpointed(_hang_smaller(_hang_larger(stars)).distinct())
+    return stars.union(stars.select("label", "label").distinct())
+
+
 def connected_components(edges: DataFrame, key: str = "key", node: str = "node") -> DataFrame:
-    """(node, label) where label is the smallest node id of the node's component.
+    """(node, label) of nodes linked by shared keys; label is the component's smallest node.
 
-    ``edges`` holds (key, node) links; two nodes sharing a key are connected.
+    ``edges`` holds (key, node) rows. Each key is reduced once to links between its
+    nodes and the smallest of them, so a key shared by many nodes adds one link a node.
     """
-    links = checkpointed(edges.select(key, node).where(F.col(key).isNotNull() & F.col(node).isNotNull()).distinct())
-    labels = checkpointed(links.select(node).distinct().withColumn("label", F.col(node)))
-    while True:
-        key_labels = links.join(labels, node).groupBy(key).agg(F.min("label").alias("_kl"))
-        node_best = links.join(key_labels, key).groupBy(node).agg(F.min("_kl").alias("_nl"))
-        step = labels.join(node_best, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label")
-        )
-        parent = step.select(F.col(node).alias("_pn"), F.col("label").alias("_pl"))
-        jumped = step.join(parent, step["label"] == parent["_pn"], "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        )
-        jumped = checkpointed(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), node).where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
+    known = edges.select(F.col(key).alias("_key"), F.col(node).alias("node")).dropna()
+    smallest = known.groupBy("_key").agg(F.min("node").alias("_smallest"))
+    labels = components_of_links(known.join(smallest, "_key"), "node", "_smallest")
+    return (
+        known.select("node")
+        .distinct()
+        .join(labels, "node", "left")
+        .select(F.col("node").alias(node), F.coalesce("label", "node").alias("label"))
+    )
+
+
+def _hang_larger(stars: DataFrame) -> DataFrame:
+    """Link the larger neighbours of every node to the smallest node next to it."""
+    around = stars.select(F.col("label").alias("centre"), F.col("label").alias("near")).union(stars.select("node", "label"))
+    smallest = around.groupBy("centre").agg(F.min("near").alias("_smallest"))
+    return stars.join(smallest, stars["label"] == smallest["centre"]).select("node", F.col("_smallest").alias("label"))
+
+
+def _hang_smaller(stars: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    smallest = stars.groupBy("node").agg(F.min("label").alias("_smallest"))
+    moved = stars.join(smallest, "node").where(F.col("label") != F.col("_smallest"))
+    return moved.select(F.col("label").alias("node"), F.col("_smallest").alias("label")).union(smallest)
+
+
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node has one link at most and no centre hangs on another node."""
+    ends = stars.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        stars.select("label", F.lit(0), F.lit(1))
+    )
+    moving = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return moving.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty()
