@@ -64,24 +64,34 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - differing_bits(a, b) / BITS
 
 
+def permuted_tables(radius: int, blocks: int) -> list[tuple[int, ...]]:
+    """The blocks that key each table: every choice of ``blocks - radius`` of them."""
+    return list(combinations(range(blocks), blocks - radius))
+
+
+def block(value: Column, n: int, blocks: int) -> Column:
+    """The bits of block ``n`` of a fingerprint cut into ``blocks``."""
+    width = -(-BITS // blocks)
+    return F.shiftrightunsigned(value, n * width).bitwiseAND(F.lit(2 ** min(width, BITS - n * width) - 1))
+
+
 def near_fingerprints(queries: DataFrame, stored: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
     """(query, found) pairs of distinct fingerprints at most ``radius`` bits apart, each once.
 
     Both inputs hold ``fingerprint``. A pair that meets in several tables counts in the
     first of them only. More blocks make longer keys, hence smaller buckets and more tables.
     """
-    width = -(-BITS // blocks)
-    tables = list(combinations(range(blocks), blocks - radius))
-
-    def block(value: Column, n: int) -> Column:
-        return F.shiftrightunsigned(value, n * width).bitwiseAND(F.lit(2 ** min(width, BITS - n * width) - 1))
+    tables = permuted_tables(radius, blocks)
 
     def keyed(rows: DataFrame, name: str) -> DataFrame:
         value = F.col("fingerprint")
-        entries = [F.struct(F.lit(t).alias("table"), F.xxhash64(*(block(value, n) for n in kept)).alias("key")) for t, kept in enumerate(tables)]
+        entries = [
+            F.struct(F.lit(t).alias("table"), F.xxhash64(*(block(value, n, blocks) for n in kept)).alias("key"))
+            for t, kept in enumerate(tables)
+        ]
         return rows.select("fingerprint").distinct().select(value.alias(name), F.inline(F.array(*entries)))
 
-    same = [block(F.col("query"), n) == block(F.col("found"), n) for n in range(blocks)]
+    same = [block(F.col("query"), n, blocks) == block(F.col("found"), n, blocks) for n in range(blocks)]
     first_table = F.lit(False)
     for t, kept in enumerate(tables):
         here = F.col("table") == t
