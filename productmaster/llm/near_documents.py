@@ -15,7 +15,6 @@ which keeps a group near one tile's size and loses no pair.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
