@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from productmaster.llm.corpus import read_table
-from productmaster.llm.links import spanning_links
+from productmaster.llm.links import chunk_pairs, spanning_links
 from productmaster.operators.clusters import components_of_links
 from productmaster.sources.storage import checkpointed
 
@@ -29,6 +29,7 @@ SAMPLE_ROWS = 20_000
 RECALL_QUERIES = 400
 CELL_ROWS = 40
 MOST_CODES = 1024
+MOST_VISITS = 4096
 CHUNK_ROWS = 4096
 
 
@@ -75,18 +76,21 @@ def _codebook(vectors: np.ndarray, codes: int, rounds: int = 12) -> np.ndarray:
     return book
 
 
-def _stack(vectors: pd.Series) -> np.ndarray:
-    return np.stack(vectors.to_numpy()).astype(np.float64)
+def _unit(vectors: pd.Series) -> np.ndarray:
+    """The vectors at length 1, in double precision."""
+    stacked = np.stack(vectors.to_numpy()).astype(np.float64)
+    stacked /= np.abs(stacked).max(axis=1, keepdims=True)
+    return stacked / np.sqrt((stacked**2).sum(axis=1, keepdims=True))
 
 
-def distinct_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """(id, copies, vector): usable vectors at length 1, equal ones once under their smallest key."""
-    value = F.transform(vector, lambda x: x.cast("double"))
-    length = F.sqrt(F.aggregate(value, F.lit(0.0), lambda total, x: total + x * x))
+def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
+    """(key, same, vector) of the rows that can link; ``same`` is equal for equal vectors."""
+    value = F.col(vector)
     bad = F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = rows.where(F.col(key).isNotNull() & F.col(vector).isNotNull()).where(~bad & (length > 0) & (length < float("inf")))
-    same = usable.select(F.col(key).cast("long").alias("key"), F.transform(value, lambda x: x / length).alias("vector"))
-    return same.groupBy("vector").agg(F.min("key").alias("id"), F.count("*").alias("copies"))
+    usable = rows.where(F.col(key).isNotNull() & value.isNotNull()).where(~bad & F.exists(value, lambda x: x != 0))
+    return usable.select(
+        F.col(key).cast("long").alias("key"), F.struct(F.xxhash64(value), F.xxhash64(F.lit("same"), value)).alias("same"), value.alias("vector")
+    )
 
 
 def fitted_index(stored: DataFrame, least_cosine: float, target_recall: float) -> MultiIndex | None:
@@ -95,15 +99,14 @@ def fitted_index(stored: DataFrame, least_cosine: float, target_recall: float) -
     sample = stored.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toPandas()
     if not total:
         return None
-    vectors = _stack(sample["vector"])
+    vectors = _unit(sample["vector"])
     index = MultiIndex(vectors, int(np.clip(np.sqrt(total / CELL_ROWS), 1, MOST_CODES)))
     queries, ids = vectors[:RECALL_QUERIES], sample["id"].to_numpy()[:RECALL_QUERIES]
-    order = index.nearest_cells(queries, len(index.books[0]) * len(index.books[1]))
-    order = order[:, : 64 * 64]
+    order = index.nearest_cells(queries, MOST_VISITS)
 
     def visits_needed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = _stack(batch["vector"])
+            found = _unit(batch["vector"])
             query, row = np.nonzero((queries @ found.T >= least_cosine) & (ids[:, None] != batch["id"].to_numpy()))
             own = index.nearest_cells(found, 1)[:, 0]
             hit = order[query] == own[row][:, None]
@@ -129,39 +132,66 @@ def compare_cell(rows: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
     if not len(stored) or not len(visitors):
         return pd.DataFrame({"id": [], "n_links": [], "near": []}, dtype="int64")
     there, here = stored["id"].to_numpy(), visitors["id"].to_numpy()
-    query, found = np.nonzero((_stack(visitors["vector"]) @ _stack(stored["vector"]).T >= least_cosine) & (here[:, None] != there))
+    linked = (_unit(visitors["vector"]) @ _unit(stored["vector"]).T >= least_cosine) & (here[:, None] != there)
+    if rows["low"].iat[0] < rows["high"].iat[0]:
+        linked &= visitors["chunk"].to_numpy()[:, None] != stored["chunk"].to_numpy()
+    query, found = np.nonzero(linked)
     cells = np.stack(stored["cells"].to_numpy())
-    mutual = (cells[found] == visitors["own"].to_numpy()[query][:, None]).any(axis=1)
-    ids = np.concatenate([here[query], there[found[~mutual]]])
-    links = np.concatenate([stored["copies"].to_numpy()[found], visitors["copies"].to_numpy()[query[~mutual]]])
-    node, near = spanning_links(here[query], there[found])
+    own = np.stack(visitors["cells"].to_numpy())[:, 0]
+    once = ~(cells[found] == own[query][:, None]).any(axis=1)
+    ids = np.concatenate([here[query], there[found[once]]])
+    links = np.concatenate([stored["copies"].to_numpy()[found], visitors["copies"].to_numpy()[query[once]]])
     counted = pd.DataFrame({"id": ids, "n_links": links}).groupby("id", as_index=False).sum()
+    node, near = spanning_links(here[query], there[found])
     return pd.concat([counted.assign(near=counted["id"]), pd.DataFrame({"id": node, "n_links": 0, "near": near})])
 
 
+def near_links(stored: DataFrame, index: MultiIndex, least_cosine: float) -> DataFrame:
+    """(id, n_links, near) rows: links counted per vector and cell, and what joins linked vectors."""
+
+    @F.pandas_udf("array<long>")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        return pd.Series(list(index.nearest_cells(_unit(vectors), index.visits)), dtype=object)
+
+    placed = stored.withColumn("cells", nearest("vector"))
+    visits = F.transform("cells", lambda c: F.struct(F.lit(True).alias("visits"), c.alias("cell")))
+    own = F.array(F.struct(F.lit(False).alias("visits"), F.get("cells", F.lit(0)).alias("cell")))
+    met = placed.select("id", "copies", "vector", "cells", F.inline(F.concat(own, visits)))
+    return (
+        chunk_pairs(met, "cell", "id", CHUNK_ROWS)
+        .groupBy("cell", "low", "high")
+        .applyInPandas(lambda rows: compare_cell(rows, least_cosine), "id long, n_links long, near long")
+    )
+
+
 def near_vector_groups(
     rows: DataFrame, key: str = "vec_id", vector: str = "embedding", least_cosine: float = LEAST_COSINE, target_recall: float = TARGET_RECALL
 ) -> DataFrame:
     """(key, n_links, component_id) of every row of ``rows``.
 
     Vectors that are null, zero or hold null or non-finite numbers link with nothing, nor do
-    vectors without a key. Equal vectors are compared once and count as many times as they occur.
+    vectors without a key. Equal vectors are compared once and count as often as they occur.
     """
-    stored = checkpointed(distinct_vectors(rows, key, vector))
+    usable = usable_vectors(rows, key, vector)
+    stored = checkpointed(usable.groupBy("same").agg(F.min("key").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
     index = fitted_index(stored, least_cosine, target_recall)
-    links = _cell_links(stored, index, least_cosine) if index else None
-    counted = stored.select("id", "copies", "vector")
-    if links is None:
-        found = counted.select("id", F.lit(0).cast("long").alias("others"), F.col("id").alias("label"))
-    else:
-        labels = components_of_links(links, "id", "near").withColumnRenamed("node", "id")
+    groups = stored.select("same", "id", (F.col("copies") - 1).alias("copies"))
+    if index:
+        links = checkpointed(near_links(stored, index, least_cosine))
         others = links.groupBy("id").agg(F.sum("n_links").alias("others"))
-        found = counted.select("id").join(others, "id", "left").join(labels, "id", "left")
-        found = found.select("id", F.coalesce("others", F.lit(0)).alias("others"), F.coalesce("label", "id").alias("label"))
-    # Back from distinct vectors to all rows: copies of a vector link with each other.
-    members = _members(rows, key, vector).join(counted.select("vector", "id", "copies").join(found, "id"), "vector")
-    members = members.select("key", (F.col("others") + F.col("copies") - 1).alias("n_links"), F.col("label").alias("component_id"))
-    every = rows.select(F.col(key).alias("key"))
-    return every.join(members.distinct(), "key", "left").select(
-        F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "key").alias("component_id")
+        labels = components_of_links(links, "id", "near").withColumnRenamed("node", "id")
+        groups = groups.join(others, "id", "left").join(labels, "id", "left")
+    else:
+        groups = groups.withColumns({"others": F.lit(0), "label": F.col("id")})
+    linked = usable.select("key", "same").join(groups, "same").select(
+        F.col("key").alias("_key"), (F.col("copies") + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("label", "id").alias("component_id")
     )
+    return rows.select(F.col(key).alias("key")).join(linked.distinct(), F.col("key") == F.col("_key"), "left").select(
+        F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "key").alias("component_id")
+    )
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's links, its group, and whether it is the one of its group to keep."""
+    groups = near_vector_groups(read_table(spark, root, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
