@@ -160,7 +160,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, key
 def without_repeated_lines(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """``docs`` with the lines that many of them share taken out of ``text``."""
     done = drop_repeated_lines(docs, text=text, **options)
-    return done.select(*(F.when(F.col("n_dropped") > 0, F.col("text")).otherwise(F.col("row")[c]).alias(c) if c == text else F.col("row")[c] for c in docs.columns))
+    kept = F.when(F.col("n_dropped") > 0, F.col("text")).otherwise(F.col("row")[text])
+    return done.select(*((kept if c == text else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
