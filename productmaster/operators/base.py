@@ -43,9 +43,11 @@ def distinct_projection(df: DataFrame, cols: Sequence[str | Column], deduplicate
 
     Re-sent copies are equal in every column and share their ``row_ord``, so dropping
     repeats of the narrow projection (which keeps ``row_ord``) is the same as dropping
-    repeated rows first, while shuffling only the projected columns.
+    repeated rows first, while shuffling only the projected columns. Rows that are
+    ``deduplicated`` already, as those of the bronze table, are not shuffled at all.
     """
-    return df.select(*FEED, "row_ord", *cols).dropDuplicates()
+    rows = df.select(*FEED, "row_ord", *cols)
+    return rows if deduplicated else rows.dropDuplicates()
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str = "row_ord", cols: Sequence[str] | None = None) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Customer unit dialects.
+"""Customer unit dialects: what each customer profile calls a normalised order unit.
 
-The dialect table is customer configuration (a few profiles times a few units), so
-it is read once, behind a row-count check, into a literal map expression. Looking up
-a unit then costs one map access inside the projection: no join, no shuffle.
+Names are joined on dialect and unit. A small dialect table is broadcast after a row
+count; a larger one is joined like any other table, with the same result.
 """
 
 from __future__ import annotations
@@ -10,62 +9,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from productmaster.operators.sizing import broadcast_if_small
 
-class ConfigurationTooLarge(ValueError):
-    """A configuration table is larger than a configuration can be."""
+BROADCAST_NAMES = 100_000
 
 
 def dialect_table(dialects: DataFrame) -> DataFrame:
     """One row per dialect and unit (repeats of a pair are copies; the smallest name wins)."""
-    return dialects.groupBy("dialect", "unit").agg(F.min("customer_unit").alias("customer_unit"))
+    return dialects.groupBy("dialect", "unit").agg(F.min("customer_unit").alias("unit_name"))
 
 
-def dialect_entries(dialects: DataFrame, max_rows: int = 10_000) -> dict[str, dict[str, str]]:
-    """``{dialect: {unit: customer_unit}}`` read from the (size-checked) dialect table."""
-    rows = dialect_table(dialects).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ConfigurationTooLarge(f"unit dialect table exceeds {max_rows} rows")
-    out: dict[str, dict[str, str]] = {}
-    for r in rows:
-        out.setdefault(r["dialect"], {})[r["unit"]] = r["customer_unit"]
-    return out
-
-
-def _unit_map(units: dict[str, str]) -> Column:
-    if not units:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[F.lit(x) for kv in sorted(units.items()) for x in kv])
-
-
-def customer_unit(order_unit: Column, units: dict[str, str]) -> Column:
-    """The dialect's name for the exact order unit, else the order unit; null stays null."""
-    return F.coalesce(F.try_element_at(_unit_map(units), order_unit), order_unit)
-
-
-def all_customer_units(order_unit: Column, entries: dict[str, dict[str, str]]) -> Column:
-    """Array of (dialect, customer_unit) structs, one per dialect, for ``inline``."""
-    return F.array(
-        *[
-            F.struct(F.lit(d).alias("dialect"), customer_unit(order_unit, units).alias("customer_unit"))
-            for d, units in sorted(entries.items())
-        ]
-    )
-
-
-def dialects_naming(order_unit: Column, entries: dict[str, dict[str, str]]) -> Column:
-    """Array of (dialect, named) structs: whether each dialect has a name for the unit."""
-    return F.array(
-        *[
-            F.struct(F.lit(d).alias("dialect"), F.try_element_at(_unit_map(units), order_unit).isNotNull().alias("named"))
-            for d, units in sorted(entries.items())
-        ]
-    )
+def with_unit_names(products: DataFrame, dialects: DataFrame) -> DataFrame:
+    """Each product once per dialect, with ``dialect`` and ``unit_name``, null where it has none."""
+    names = dialect_table(dialects)
+    # A single row: the names of all customer profiles.
+    profiles = names.agg(F.lit(1).alias("_all"), F.collect_set("dialect").alias("_dialects"))
+    listed = products.withColumn("_all", F.lit(1)).join(F.broadcast(profiles), "_all")
+    listed = listed.withColumn("dialect", F.explode("_dialects")).drop("_all", "_dialects")
+    named = broadcast_if_small(names.withColumnRenamed("unit", "order_unit"), BROADCAST_NAMES)
+    return listed.join(named, ["dialect", "order_unit"], "left")
 
 
 def attach_customer_unit(products: DataFrame, dialects: DataFrame, dialect: str) -> DataFrame:
-    """``customer_unit`` of one dialect for every product."""
-    units = dialect_entries(dialects).get(dialect, {})
-    return products.withColumn("customer_unit", customer_unit(F.col("order_unit"), units))
+    """``customer_unit`` of one dialect: its name for the exact order unit, else the order unit."""
+    names = dialect_table(dialects.where(F.col("dialect") == dialect)).select(F.col("unit").alias("order_unit"), "unit_name")
+    named = products.join(broadcast_if_small(names, BROADCAST_NAMES), "order_unit", "left")
+    return named.withColumn("customer_unit", F.coalesce("unit_name", "order_unit")).drop("unit_name")
 
 
 def customer_unit_as_written(order_unit: Column) -> Column:

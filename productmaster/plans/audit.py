@@ -8,6 +8,9 @@ finds each feed's cut-off bucket, and only ranks the rows below it, about
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,11 +118,16 @@ def audit_verdicts(master: DataFrame, shop: DataFrame, one_in: int = 1000, seed:
 def run_price_audit(master: DataFrame, shop: DataFrame, out: str, one_in: int = 1000, seed: int = 0,
                     tolerance: float = 0.01) -> DataFrame:
     """Audit every version: append one verdict row per version to ``out``/verdicts and
-    keep the sampled items with their status and shop link in ``out``/sampled."""
+    keep the sampled items with their status and shop link in ``out``/sampled.
+
+    Rows of both tables carry the run's id, time and seed; only this run's verdicts are
+    returned."""
     verdict, checked = audit_verdicts(master, shop, one_in, seed, tolerance)
-    checked.write.mode("append").parquet(f"{out}/sampled")
-    verdict.write.mode("append").parquet(f"{out}/verdicts")
-    return master.sparkSession.read.parquet(f"{out}/verdicts").select(
+    run_id = uuid.uuid4().hex
+    stamp = {"run_id": F.lit(run_id), "run_at": F.lit(dt.datetime.now(dt.timezone.utc)), "seed": F.lit(seed)}
+    checked.withColumns(stamp).write.mode("append").parquet(f"{out}/sampled")
+    verdict.withColumns(stamp).write.mode("append").parquet(f"{out}/verdicts")
+    return master.sparkSession.read.parquet(f"{out}/verdicts").where(F.col("run_id") == run_id).select(
         *FEED, "sampled", "matched", "mismatched", "missing", "passed", "first_failing_item"
     )
 

@@ -21,7 +21,7 @@ from productmaster.operators.enrich import (
     translate_eclass,
 )
 from productmaster.operators.trade import clean_trade
-from productmaster.operators.units import all_customer_units, dialect_entries, dialects_naming
+from productmaster.operators.units import with_unit_names
 from productmaster.plans.master import (
     CatalogInputs,
     base_products,
@@ -135,10 +135,8 @@ def customer_unit_names(spark, root: str) -> DataFrame:
     """Each product's order unit in every customer's unit dialect."""
     tables = Tables(spark, root)
     _, products = _products(spark, root, cols=[])
-    entries = dialect_entries(tables.unit_dialects())
-    return products.select(*KEY, "order_unit", F.inline(all_customer_units(F.col("order_unit"), entries))).select(
-        *KEY, "dialect", "order_unit", "customer_unit"
-    )
+    named = with_unit_names(products.select(*KEY, "order_unit"), tables.unit_dialects())
+    return named.select(*KEY, "dialect", "order_unit", F.coalesce("unit_name", "order_unit").alias("customer_unit"))
 
 
 def pack_size_inference(spark, root: str) -> DataFrame:
@@ -302,10 +300,8 @@ def dialect_coverage(spark, root: str) -> DataFrame:
     """
     tables = Tables(spark, root)
     _, products = _products(spark, root, cols=[])
-    entries = dialect_entries(tables.unit_dialects())
-    named = dialects_naming(F.col("order_unit"), entries)
-    per_unit = products.where(F.col("order_unit").isNotNull()).select(*FEED, "order_unit", F.inline(named))
-    missing = per_unit.where(~F.col("named"))
+    used = products.where(F.col("order_unit").isNotNull()).select(*FEED, "order_unit")
+    missing = with_unit_names(used, tables.unit_dialects()).where(F.col("unit_name").isNull())
     return missing.groupBy("dialect", "order_unit").agg(
         F.count("*").alias("products"), F.count_distinct(*FEED).cast("int").alias("feeds")
     )

@@ -10,18 +10,19 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from productmaster import functions as PF
-from productmaster.operators.base import clean_catalog, distinct_rows_by_feed
+from productmaster.operators.base import base_candidates, clean_catalog, distinct_rows_by_feed
 from productmaster.operators.trade import clean_trade, header_lines
 from productmaster.plans.master import MASTER_COLUMNS, CatalogInputs, master_frame
 from productmaster.plans.products import conform_export
 from productmaster.plans.quality import null_profile_of, resolve_currency
 from productmaster.profiles import CORRECTED, Profile
 from productmaster.schemas import CATALOG_SCHEMA, FEED, TRADE_SCHEMA
-from productmaster.sources.storage import append_rows, fresh_folder, overwrite_partitions
+from productmaster.sources.storage import append_rows, checkpointed, fresh_folder, overwrite_partitions
 from productmaster.sources.tables import Tables, enforce_schema
 
 VERSION_KEYS = ["market", "year", "month", "currency"]
@@ -61,9 +62,36 @@ def ingest_trade_master(spark: SparkSession, root: str) -> DataFrame:
     return ingest_trade(Tables(spark, root).raw_trade(), f"{base}/clean", f"{base}/quarantine")
 
 
+def withdrawn_versions(feeds: DataFrame, current: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Versions stored at ``path`` for ``feeds`` that are not among the ``current`` ones.
+
+    A feed is resent in another currency, or its new master is empty: its old version must
+    not stay. Written along with new rows, these rows, which have nothing but their version,
+    replace the old content; readers leave them out.
+    """
+    spark = feeds.sparkSession
+    try:
+        stored = spark.read.format(fmt).option("header", True).load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], "market string, year int, month int, currency string")
+    stored = stored.select("market", F.col("year").cast("int"), F.col("month").cast("int"), "currency").distinct()
+    return checkpointed(stored.join(feeds, VERSION_KEYS[:3], "left_semi").join(current, VERSION_KEYS, "left_anti"))
+
+
+def _versions_of(currency: DataFrame) -> DataFrame:
+    return currency.select("market", F.year("feed_month").alias("year"), F.month("feed_month").alias("month"), "currency")
+
+
 def archive_feeds(raw: DataFrame, currency: DataFrame, path: str) -> None:
-    """Snapshot the stored feed rows, unchanged, by market, year, month and currency."""
-    overwrite_partitions(_with_version(raw, currency), path, VERSION_KEYS)
+    """Snapshot the stored feed rows, unchanged, by market, year, month and currency.
+
+    A feed that is archived again replaces its earlier snapshot, whatever its currency was.
+    """
+    versions = _versions_of(currency)
+    old = withdrawn_versions(versions, versions, path)
+    overwrite_partitions(_with_version(raw, currency).unionByName(old, allowMissingColumns=True), path, VERSION_KEYS)
 
 
 ARCHIVE_COLUMNS = [
@@ -74,7 +102,7 @@ ARCHIVE_COLUMNS = [
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
+    return spark.read.parquet(path).where(F.col("row_ord").isNotNull()).select(
         *[F.col(c).cast("int") if c in ("year", "month") else F.col(c) for c in ARCHIVE_COLUMNS]
     )
 
@@ -108,6 +136,7 @@ class PublishRun:
         self.run_date = run_date or dt.date.today()
         self.profile = profile
         self.on_step = on_step or (lambda step: None)
+        self._schema = None  # known once this run has built its master
 
     @property
     def master_path(self) -> str:
@@ -118,9 +147,9 @@ class PublishRun:
         return f"{self.out}/run_log"
 
     def run(self) -> DataFrame:
-        spark = self.tables.spark
         source = self.tables.source_catalog()
-        currency = resolve_currency(source)
+        # One small row per feed, read by every step below.
+        currency = checkpointed(resolve_currency(source))
         archive_feeds(source, currency, f"{self.out}/archive")
         self.on_step("archive")
         dedup = self.tables.catalog_deduplicated
@@ -129,18 +158,19 @@ class PublishRun:
         self.on_step("null_profile")
         wide = master_frame(inputs, self.tables.raw_trade(), self.tables.crosswalk(), self.tables.unit_dialects(), self.profile)
         master = _with_version(wide.select(*MASTER_COLUMNS), currency).drop("feed_month")
+        self._schema = master.schema
+        filled = base_candidates(inputs.clean).select(*FEED).distinct().join(currency, list(FEED))
+        old = withdrawn_versions(_versions_of(currency), _versions_of(filled), self.master_path)
+        master = master.unionByName(old, allowMissingColumns=True)
         # Contiguous ranges of (version, item) per task: each task writes into one or a
         # few versions, so the file count follows the data size instead of being
         # tasks x versions, and a large version is still split over many tasks.
         master = master.repartitionByRange(*VERSION_KEYS, "item_id")
         overwrite_partitions(master, self.master_path, VERSION_KEYS)
         self.on_step("master")
-        written = self.published().join(
-            currency.select("market", F.year("feed_month").alias("year"), F.month("feed_month").alias("month"), "currency"),
-            VERSION_KEYS,
-            "left_semi",
-        )
-        write_customer_export(written, f"{self.out}/export")
+        written = self.published().join(_versions_of(currency), VERSION_KEYS, "left_semi")
+        stale = withdrawn_versions(_versions_of(currency), written.select(*VERSION_KEYS).distinct(), f"{self.out}/export", "csv")
+        write_customer_export(written, f"{self.out}/export", stale)
         self.on_step("export")
         versions = self.versions(currency)
         log = versions.select(
@@ -156,9 +186,8 @@ class PublishRun:
 
     def versions(self, currency: DataFrame) -> DataFrame:
         """One row per feed with its version label and the product count written."""
-        spark = self.tables.spark
         feeds = currency.withColumns({"year": F.year("feed_month"), "month": F.month("feed_month")})
-        written = spark.read.parquet(self.master_path).groupBy(*VERSION_KEYS).agg(F.count("*").alias("product_count"))
+        written = self.published().groupBy(*VERSION_KEYS).agg(F.count("*").alias("product_count"))
         written = written.select(*[F.col(c).cast("int") if c in ("year", "month") else F.col(c) for c in VERSION_KEYS], "product_count")
         out = feeds.join(written, VERSION_KEYS, "left").fillna(0, ["product_count"])
         return out.select(
@@ -168,7 +197,11 @@ class PublishRun:
         )
 
     def published(self) -> DataFrame:
-        return self.tables.spark.read.parquet(self.master_path)
+        """The master rows of all current versions."""
+        reader = self.tables.spark.read
+        if self._schema is not None:
+            reader = reader.schema(self._schema)
+        return reader.parquet(self.master_path).where(F.col("min_qty").isNotNull())
 
     def run_log(self) -> DataFrame:
         return self.tables.spark.read.parquet(self.log_path).select(*RUN_LOG_COLUMNS)
@@ -213,11 +246,15 @@ def republish_after_stop(spark: SparkSession, root: str, stop_after: str = "mast
     )
 
 
-def write_customer_export(versioned: DataFrame, path: str) -> None:
+def write_customer_export(versioned: DataFrame, path: str, withdrawn: DataFrame | None = None) -> None:
     """Write the customer's 62-column sheet per version as CSV with a header row.
 
     ``versioned`` holds master rows with market, year, month and currency. Nulls are
     written as empty cells. The labels keep their spaces and brackets, which is why the
-    sheet is text (CSV) rather than Parquet. A rerun replaces only its versions.
+    sheet is text (CSV) rather than Parquet. A rerun replaces only its versions. Sheets of
+    ``withdrawn`` versions are left with their header and one blank row.
     """
-    overwrite_partitions(conform_export(versioned, lead=VERSION_KEYS), path, VERSION_KEYS, fmt="csv")
+    sheets = conform_export(versioned, lead=VERSION_KEYS)
+    if withdrawn is not None:
+        sheets = sheets.unionByName(withdrawn, allowMissingColumns=True)
+    overwrite_partitions(sheets, path, VERSION_KEYS, fmt="csv")

@@ -59,11 +59,15 @@ CURRENT_COLUMNS = ("price", "order_unit", "eccn", "eclass5_1")
 
 
 def master_state_rows(master: DataFrame) -> DataFrame:
-    """Master rows in the stored shape of the current-master table."""
+    """Master rows in the stored shape of the current-master table.
+
+    ``merged_at`` lets a corrected month replace the values merged from it before.
+    """
     return master.select(
         "market",
         "item_id",
         F.col("feed_month").alias("last_month"),
+        F.lit(time.time_ns()).alias("merged_at"),
         F.col("feed_month").alias("first_month"),
         F.array("feed_month").alias("months"),
         *CURRENT_COLUMNS,
@@ -74,12 +78,12 @@ def merge_current_master(state: DataFrame | None, incoming: DataFrame) -> DataFr
     """Combine stored rows and incoming master rows per (market, item_id)."""
     rows = incoming if state is None else state.unionByName(incoming)
     merged = rows.groupBy("market", "item_id").agg(
-        F.max(F.struct("last_month", *CURRENT_COLUMNS)).alias("_last"),
+        F.max(F.struct("last_month", "merged_at", *CURRENT_COLUMNS)).alias("_last"),
         F.min("first_month").alias("first_month"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("months")))).alias("months"),
     )
     return merged.select(
-        "market", "item_id", F.col("_last.last_month").alias("last_month"), "first_month", "months",
+        "market", "item_id", F.col("_last.last_month").alias("last_month"), F.col("_last.merged_at").alias("merged_at"), "first_month", "months",
         *[F.col(f"_last.{c}").alias(c) for c in CURRENT_COLUMNS],
     )
 
@@ -96,9 +100,12 @@ def current_master_view(state: DataFrame) -> DataFrame:
     )
 
 
-def current_master_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every month's master into a persistent current-master table and return it."""
-    table = VersionedTable(spark, fresh_folder(spark, "current_master"))
+def current_master_upsert(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Merge every month's master into the current-master table at ``path`` and return it.
+
+    Without a path a new table is started.
+    """
+    table = VersionedTable(spark, path or fresh_folder(spark, "current_master"))
     return upsert_current_master(table, master_rows(spark, root, trade_codes=True))
 
 
@@ -142,7 +149,10 @@ def upsert_trade_codes(table: VersionedTable, trade_clean: DataFrame) -> DataFra
     return trade_codes_view(table.read())
 
 
-def trade_codes_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the trade-master delivery into a persistent trade-code table and return it."""
-    table = VersionedTable(spark, fresh_folder(spark, "trade_codes"))
+def trade_codes_upsert(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Merge the trade-master delivery into the trade-code table at ``path`` and return it.
+
+    Without a path a new table is started.
+    """
+    table = VersionedTable(spark, path or fresh_folder(spark, "trade_codes"))
     return upsert_trade_codes(table, clean_trade(Tables(spark, root).raw_trade()))

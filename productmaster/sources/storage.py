@@ -1,7 +1,7 @@
 """Where jobs write, and the writers they share.
 
 Published tables, snapshots and work tables live under a shared folder: the session
-setting ``productmaster.output.dir`` when given, else a fresh folder inside the
+setting ``spark.productmaster.output.dir`` when given, else a fresh folder inside the
 cluster's ``spark.checkpoint.dir``. Nothing is written to a machine-local path.
 """
 
@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_KEY = "productmaster.output.dir"
+OUTPUT_DIR_KEY = "spark.productmaster.output.dir"
 
 
 class NoSharedFolder(RuntimeError):
