@@ -71,7 +71,7 @@ LICENSES = [
     ("LGPL-2.1", r"(?:gnu )?(?:lesser|library) general public license(?: v| version)? ?2(?: 1)?", "gnu org licenses old licenses lgpl 2 1", "general public"),
     ("LGPL-3.0", r"(?:gnu )?lesser general public license(?: v| version)? ?3", "gnu org licenses lgpl 3 0", "general public"),
     ("LPPL-1.3c", r"latex project public license(?: v| version)?(?: 1 3c)?", "latex project org lppl", "latex project"),
-    ("MIT", r"(?:mit|expat|mit x11) license", "opensource org licenses mit", "t license"),
+    ("MIT", r"(?:mit|expat|mit x11) license", "opensource org licenses mit", "license"),
     ("MIT-0", r"mit no attribution(?: license)?", "opensource org licenses mit 0", "no attribution"),
     ("MPL-1.1", r"mozilla public license(?: v| version)? ?1 1", "mozilla org mpl 1 1", "mozilla"),
     ("MPL-2.0", r"mozilla public license(?: v| version)? ?2 0", "mozilla org mpl 2 0", "mozilla"),

@@ -29,7 +29,7 @@ def test_higher_ranks_suppress_what_they_contain():
         return [d.label for d in detect(text.encode())[2]]
 
     assert len(rules()) > 200
-    assert labels(TEXTS[0]) == ["mit"]
+    assert labels(TEXTS[0]) == labels("The MIT X11 License") == ["mit"]
     assert labels(TEXTS[2]) == ["cc-by-nc-4.0"]
     assert sorted(labels(TEXTS[3])) == ["gpl-3.0", "lgpl-2.1"]
     assert labels(TEXTS[4]) == labels(TEXTS[5]) == ["apache-2.0"]
