@@ -44,28 +44,30 @@ def attach_group_ids(products: DataFrame, groups: DataFrame) -> DataFrame:
 def category_modes(votes: DataFrame) -> dict[str, DataFrame]:
     """Mode tables for gap filling, all computed from the small vote table.
 
-    * ``l3_by_l2``: level3 mode per feed and level2 (null level2 a group)
+    * ``by_l2``: per feed and level2 (null level2 a group) its level3 mode, next to the feed's modes
     * ``l3_feed``: level3 mode per feed
     * ``u_by_l3``: UNSPSC mode per feed and *filled* level3 (each row filled by the level3 rule)
     * ``u_feed``: UNSPSC mode per feed
     """
     l3_by_l2 = pick_mode(votes, [*FEED, "level2"], "level3", "votes", "l3_group_mode")
     l3_feed = pick_mode(votes, list(FEED), "level3", "votes", "l3_feed_mode")
-    filled = null_safe_join(null_safe_join(votes, l3_by_l2, [*FEED, "level2"]), l3_feed, list(FEED))
+    u_feed = pick_mode(votes, list(FEED), "unspsccode", "votes", "u_feed_mode")
+    by_l2 = null_safe_join(votes.select(*FEED, "level2").distinct(), l3_by_l2, [*FEED, "level2"])
+    by_l2 = null_safe_join(null_safe_join(by_l2, l3_feed, list(FEED)), u_feed, list(FEED))
+    filled = null_safe_join(votes, by_l2, [*FEED, "level2"])
     filled = filled.withColumn("filled_level3", F.coalesce("level3", "l3_group_mode", "l3_feed_mode"))
     u_by_l3 = pick_mode(filled, [*FEED, "filled_level3"], "unspsccode", "votes", "u_group_mode")
-    u_feed = pick_mode(votes, list(FEED), "unspsccode", "votes", "u_feed_mode")
-    return {"l3_by_l2": l3_by_l2, "l3_feed": l3_feed, "u_by_l3": u_by_l3, "u_feed": u_feed}
+    return {"by_l2": by_l2, "l3_feed": l3_feed, "u_by_l3": u_by_l3, "u_feed": u_feed}
 
 
 def fill_categories(products: DataFrame, modes: dict[str, DataFrame]) -> DataFrame:
     """Corrected gap fill of level3 and unspsccode; adds ``level3_filled``, ``unspsc``
     and the two ``*_imputed`` flags. Non-null values never change."""
-    out = null_safe_join(null_safe_join(products, modes["l3_by_l2"], [*FEED, "level2"]), modes["l3_feed"], list(FEED))
+    out = null_safe_join(products, modes["by_l2"], [*FEED, "level2"])
     out = out.withColumn("level3_filled", F.coalesce("level3", "l3_group_mode", "l3_feed_mode"))
     out = out.withColumn("level3_imputed", F.col("level3").isNull() & F.col("level3_filled").isNotNull())
     u = modes["u_by_l3"].withColumnRenamed("filled_level3", "level3_filled")
-    out = null_safe_join(null_safe_join(out, u, [*FEED, "level3_filled"]), modes["u_feed"], list(FEED))
+    out = null_safe_join(out, u, [*FEED, "level3_filled"])
     out = out.withColumn("unspsc", F.coalesce("unspsccode", "u_group_mode", "u_feed_mode"))
     out = out.withColumn("unspsc_imputed", F.col("unspsccode").isNull() & F.col("unspsc").isNotNull())
     return out.drop("l3_group_mode", "l3_feed_mode", "u_group_mode", "u_feed_mode")

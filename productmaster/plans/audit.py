@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from productmaster import functions as PF
+from productmaster.operators.modes import null_safe_join
 from productmaster.plans.master import master_rows
 from productmaster.plans.products import KEY
 from productmaster.plans.reports import observed_months
@@ -93,6 +94,13 @@ def price_reconciliation(spark, root: str, tolerance: float = 0.01) -> DataFrame
     return reconcile(master, tables.shop_prices(), tolerance).select(*KEY, "price", "observed_price", "status")
 
 
+def published_prices(published: DataFrame, base: DataFrame) -> DataFrame:
+    """The prices of published versions as stored, with each product's place in its feed."""
+    month = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1))
+    stored = published.withColumn("feed_month", month).select(*KEY, "price")
+    return null_safe_join(stored, base.select(*KEY, "row_ord"), list(KEY))
+
+
 def audit_verdicts(master: DataFrame, shop: DataFrame, one_in: int = 1000, seed: int = 0, tolerance: float = 0.01) -> tuple[DataFrame, DataFrame]:
     """(verdict per feed, sampled items with status and shop link)."""
     # One narrow row per product, materialised once: the sample, the per-feed counts

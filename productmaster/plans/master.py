@@ -180,6 +180,9 @@ def master_frame(
     (``row_ord``, ``level2``, ``ptitle``, ``productimage`` ...) for reports."""
     inputs = inputs.shared()
     products = base_products(inputs, profile, MASTER_BASE_COLUMNS)
+    # First, so that the votes for missing codes repeat no more than base rows and lookup.
+    products = attach_trade_codes(products, clean_trade(trade_raw))
+    products = impute_trade_codes(products, "group_id")
     modes = category_modes(inputs.votes)
     if profile.as_written:
         products = fill_categories_as_written(products, modes)
@@ -194,8 +197,6 @@ def master_frame(
             products = products.withColumn("customer_unit", customer_unit_as_written(F.col("order_unit")))
     products = with_titles(products, profile)
     products = with_media(products, profile)
-    products = attach_trade_codes(products, clean_trade(trade_raw))
-    products = impute_trade_codes(products, "group_id")
     products = translate_eclass(products, crosswalk, "eclass")
     return products.withColumns(
         {

@@ -2,10 +2,10 @@
 
 Plain Parquet has no MERGE, so each merge reads the current version, combines it with
 the incoming rows in one aggregate keyed by the table key, and writes the result as
-the next version (``version=<n>`` partitions; readers take the highest). The combine
-functions are commutative, associative and idempotent (max, min, set union), so
-merging deliveries one at a time in any order, all at once, or twice gives the same
-table.
+the next version. A small list of finished versions tells readers which folder is the
+newest, so older ones are never opened. The combine functions are commutative,
+associative and idempotent (max, min, set union), so merging deliveries one at a time in
+any order, all at once, or twice gives the same table.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from productmaster.operators.trade import clean_trade
 from productmaster.plans.master import master_rows
-from productmaster.sources.storage import fresh_folder
+from productmaster.sources.storage import append_rows, fresh_folder
 from productmaster.sources.tables import Tables
 
 
 class VersionedTable:
-    """A table stored as numbered full versions below one folder."""
+    """A table stored as numbered full versions below one folder, with a list of them."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -31,26 +31,25 @@ class VersionedTable:
 
     def latest_version(self) -> int | None:
         try:
-            versions = self.spark.read.parquet(self.path).select("version").distinct()
+            versions = self.spark.read.schema("version long").parquet(f"{self.path}/versions")
+            return versions.agg(F.max("version").alias("v")).first()["v"]
         except AnalysisException as exc:
             # A table that has not been written yet has no version.
             if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None
             raise
-        row = versions.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
 
     def read(self) -> DataFrame | None:
         v = self.latest_version()
-        if v is None:
-            return None
-        return self.spark.read.parquet(self.path).where(F.col("version") == v).drop("version")
+        return None if v is None else self.spark.read.parquet(f"{self.path}/version={v}")
 
     def write_next(self, df: DataFrame) -> int:
         """Write ``df`` as a new version. Version numbers come from the clock (kept above
-        the latest), so a retry after a failed write never meets that write's leftovers."""
+        the latest), so a retry after a failed write never meets that write's leftovers.
+        Readers see the version once it is complete and listed."""
         v = max((self.latest_version() or 0) + 1, time.time_ns() // 1_000_000)
         df.write.parquet(f"{self.path}/version={v}")
+        append_rows(self.spark.range(v, v + 1, 1, 1).withColumnRenamed("id", "version"), f"{self.path}/versions")
         return v
 
 
@@ -110,37 +109,22 @@ def current_master_upsert(spark: SparkSession, root: str, path: str | None = Non
 
 
 def trade_state_rows(trade: DataFrame) -> DataFrame:
-    """Cleaned trade rows in the stored shape of the trade-code table."""
-    return trade.where(F.col("item_number").isNotNull()).select(
-        "item_number",
-        # Latest update wins; a null time is older than any time; then the smallest row_ord.
-        F.struct(
-            F.col("updated_at").isNotNull().alias("has_time"),
-            "updated_at",
-            (-F.col("row_ord")).alias("neg_row_ord"),
-            "row_ord",
-            "commodity",
-            "eccn",
-        ).alias("best"),
-        F.array("row_ord").alias("row_ords"),
-    )
+    """Cleaned trade rows in the stored shape of the trade-code table: one row per line."""
+    return trade.where(F.col("item_number").isNotNull()).select("item_number", "row_ord", "updated_at", "commodity", "eccn")
 
 
 def merge_trade_codes(state: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Stored and incoming lines, each item's line kept once in its latest form."""
     rows = incoming if state is None else state.unionByName(incoming)
-    return rows.groupBy("item_number").agg(
-        F.max("best").alias("best"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("row_ords")))).alias("row_ords")
-    )
+    latest = F.max(F.struct("updated_at", "commodity", "eccn")).alias("line")
+    return rows.groupBy("item_number", "row_ord").agg(latest).select("item_number", "row_ord", "line.*")
 
 
 def trade_codes_view(state: DataFrame) -> DataFrame:
-    return state.select(
-        "item_number",
-        F.col("best.commodity").alias("commodity"),
-        F.col("best.eccn").alias("eccn"),
-        F.col("best.updated_at").alias("updated_at"),
-        F.col("best.row_ord").alias("row_ord"),
-        F.size("row_ords").cast("int").alias("versions"),
+    """Each item's codes by its latest update; a null time is older than any, then the first line wins."""
+    best = F.max(F.struct("updated_at", (-F.col("row_ord")).alias("before"), "commodity", "eccn")).alias("best")
+    return state.groupBy("item_number").agg(best, F.count("*").cast("int").alias("versions")).select(
+        "item_number", "best.commodity", "best.eccn", "best.updated_at", (-F.col("best.before")).alias("row_ord"), "versions"
     )
 
 

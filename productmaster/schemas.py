@@ -89,6 +89,16 @@ TRADE_SCHEMA = T.StructType(
     ]
 )
 
+# The trade department's sheets as they were sent, one row per line.
+DELIVERY_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType(), False),
+        T.StructField("delivery_id", T.LongType(), False),
+        T.StructField("delivered_at", T.TimestampType(), False),
+        T.StructField("cells", T.ArrayType(T.StringType()), False),
+    ]
+)
+
 SHOP_SCHEMA = T.StructType(
     [
         T.StructField("item_id", T.StringType(), False),
@@ -117,6 +127,7 @@ DIALECT_SCHEMA = T.StructType(
 TABLE_SCHEMAS = {
     "catalog_feed": CATALOG_SCHEMA,
     "trade_master": TRADE_SCHEMA,
+    "trade_deliveries": DELIVERY_SCHEMA,
     "shop_prices": SHOP_SCHEMA,
     "eclass_crosswalk": CROSSWALK_SCHEMA,
     "unit_dialects": DIALECT_SCHEMA,

@@ -10,6 +10,7 @@ from productmaster.functions.text import null_if_token
 from productmaster.schemas import (
     CATALOG_SCHEMA,
     CROSSWALK_SCHEMA,
+    DELIVERY_SCHEMA,
     DIALECT_SCHEMA,
     NULL_TOKENS,
     SHOP_SCHEMA,
@@ -105,6 +106,9 @@ class Tables:
     def raw_trade(self) -> DataFrame:
         return read_trade_master(self.spark, self.path("trade_master"), self.fmt)
 
+    def trade_deliveries(self) -> DataFrame:
+        return read_table(self.spark, self.path("trade_deliveries"), DELIVERY_SCHEMA, self.fmt)
+
     def shop_prices(self) -> DataFrame:
         return read_shop_prices(self.spark, self.path("shop_prices"), self.fmt)
 

@@ -8,7 +8,7 @@ from importlib import resources
 
 import duckdb
 
-TABLES = ("catalog_feed", "trade_master", "shop_prices", "eclass_crosswalk", "unit_dialects")
+TABLES = ("catalog_feed", "trade_master", "shop_prices", "eclass_crosswalk", "unit_dialects", "trade_deliveries")
 
 
 def oracle_sql(name: str) -> str:
