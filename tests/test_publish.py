@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from productmaster.plans.publish import PublishRun, StopRequested
+from productmaster.plans.publish import PublishRun, StopRequested, read_archive
 from productmaster.sources.tables import Tables
 from tests.fixtures import catalog_row, eight_row_example, trade_row, write_delivery
 
@@ -86,3 +86,27 @@ def test_archive_keeps_every_stored_row_with_its_currency(spark, data_dir):
     assert archived.select(*cols).exceptAll(raw).count() == 0 and raw.exceptAll(archived.select(*cols)).count() == 0
     tags = archived.select("market", "feed_month", "currency").distinct()
     assert tags.exceptAll(feed_currency(spark, root)).count() == 0
+
+
+class BreakingCatalog(Tables):
+    """A catalog whose reading fails at one of its rows, after others were written."""
+
+    def source_catalog(self):
+        broken = F.when(F.col("partnum") == "F", F.raise_error(F.lit("connection lost"))).otherwise(F.col("keywords"))
+        return super().source_catalog().withColumn("keywords", broken)
+
+
+def test_rerun_after_a_failure_inside_a_write(spark, delivery, tmp_path):
+    out = str(tmp_path / "out")
+
+    def state():
+        return sorted(map(tuple, read_archive(spark, f"{out}/archive").collect()), key=str)
+
+    run = PublishRun(Tables(spark, delivery), out)
+    run.run()
+    complete = state()
+    with pytest.raises(Exception, match="connection lost"):
+        PublishRun(BreakingCatalog(spark, delivery), out).run()
+    assert state() == complete and run.run_log().count() == 2
+    run.run()
+    assert state() == complete and run.published().count() == 6 and run.run_log().count() == 4

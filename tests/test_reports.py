@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from productmaster.plans import audit, reports
+from productmaster.plans import audit, products, quality, reports
 from tests.fixtures import catalog_row, write_delivery
 
 JAN, FEB, MAR, APR = (dt.date(2026, m, 1) for m in (1, 2, 3, 4))
@@ -66,3 +66,21 @@ def test_audit_verdict_reports_first_failure(spark, delivery, tmp_path):
     assert got[APR]["sampled"] == 1 and got[APR]["mismatched"] == 1 and not got[APR]["passed"]
     assert got[APR]["first_failing_item"] == "A"
     assert got[JAN]["sampled"] == 2 and got[JAN]["missing"] == 2 and got[JAN]["first_failing_item"] == "A"
+
+
+def test_image_links_that_cannot_be_rewritten(spark, tmp_path):
+    small = "http://img.partshop.test/images/small/"
+    links = {"A": None, "B": f"{small}b-sm.jpg", "C": "http://elsewhere.test/small/c-sm.jpg", "D": small.upper()}
+    rows = [catalog_row(n, item, 1, 1.0, image=link) for n, (item, link) in enumerate(links.items())]
+    got = {r["item_id"]: (r["productimage"], r["reason"]) for r in quality.image_link_exceptions(spark, write_delivery(spark, str(tmp_path), rows)).collect()}
+    assert got == {"A": (None, "missing"), "C": (links["C"], "foreign_prefix"), "D": (links["D"], "foreign_prefix")}
+
+
+def test_titles_on_which_the_pack_rules_disagree(spark, tmp_path):
+    titles = ["Post", None, "Screws, Pack of 50 pieces", "Screws, Pack of 50"]
+    rows = [catalog_row(n, f"P{n}", 1, 1.0, title=title) for n, title in enumerate(titles)]
+    got = {
+        r["item_id"]: (r["pack_qty_as_written"], r["pack_qty"], r["content_unit_as_written"], r["content_unit"], r["differs"])
+        for r in products.pack_rule_disagreements(spark, write_delivery(spark, str(tmp_path), rows)).collect()
+    }
+    assert got == {"P2": (5, 50, "PK", "PK", ["pack_qty"]), "P3": (5, 50, "C62", "PK", ["pack_qty", "content_unit"])}
