@@ -1,9 +1,9 @@
 """The price audit: a reproducible sample of published prices compared with the shop.
 
 Sampling is an exact per-feed top-k by MD5 key. Instead of ranking a whole feed in one
-task, it first counts products per 16-bit hash-prefix bucket (a small aggregate),
-finds each feed's cut-off bucket, and only ranks the rows below it, about
-``k + n / 65536`` per feed.
+task, it first counts products per 16-bit hash-prefix bucket (a small aggregate) and
+finds each feed's cut-off bucket. Buckets before it belong to the sample as a whole, so
+rows are ranked within their bucket only, about ``n / 65536`` at a time.
 """
 
 from __future__ import annotations
@@ -35,13 +35,15 @@ def hashed_top_k(df: DataFrame, by: list[str], k: DataFrame, hash_col: str, tie_
     """
     bucketed = df.withColumn("_bucket", F.substring(hash_col, 1, BUCKET_HEX_DIGITS))
     sizes = bucketed.groupBy(*by, "_bucket").agg(F.count("*").alias("_n"))
-    w = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = sizes.withColumn("_cum", F.sum("_n").over(w)).join(k, list(by), "inner").where(F.col("k") > 0)
-    # The cut-off is the first bucket where the running count reaches k.
-    cutoff = cum.where(F.col("_cum") >= F.col("k")).groupBy(*by).agg(F.min("_bucket").alias("_cutoff"), F.first("k").alias("k"))
-    cand = bucketed.join(cutoff, list(by), "inner").where(F.col("_bucket") <= F.col("_cutoff"))
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(hash_col, tie_col))
-    return cand.withColumn("_rank", rank).where(F.col("_rank") <= F.col("k")).drop("_bucket", "_cutoff", "_rank", "k")
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).join(k, list(by), "inner")
+    # The cut-off is the last bucket that k reaches into; it gives what the buckets before it leave open.
+    last = F.max(F.struct("_bucket", (F.col("k") - F.col("_before")).alias("open")))
+    cutoff = before.where(F.col("_before") < F.col("k")).groupBy(*by).agg(last.alias("_last"))
+    cand = bucketed.join(cutoff, list(by), "inner").where(F.col("_bucket") <= F.col("_last._bucket"))
+    rank = F.row_number().over(Window.partitionBy(*by, "_bucket").orderBy(hash_col, tie_col))
+    kept = (F.col("_bucket") < F.col("_last._bucket")) | (F.col("_rank") <= F.col("_last.open"))
+    return cand.withColumn("_rank", rank).where(kept).drop("_bucket", "_last", "_rank")
 
 
 def draw_audit_sample(master: DataFrame, one_in: int = 1000, seed: int = 0, profile: Profile = CORRECTED) -> DataFrame:

@@ -52,3 +52,13 @@ def test_hashed_top_k_equals_full_sort(spark):
     got = sorted((r["feed"], r["item"]) for r in hashed_top_k(df, ["feed"], k, "h", "item").collect())
     de = sorted((hashlib.md5(it.encode()).hexdigest(), it) for f, it in rows if f == "DE")[:37]
     assert got == sorted(("DE", it) for _, it in de)
+
+
+def test_hashed_top_k_cuts_within_a_bucket_and_takes_small_groups_whole(spark):
+    # Three buckets of hashes that share their first digits, with a tie in the second one.
+    hashes = ["0000a", "0000b", "1111a", "1111a", "1111c", "2222a"]
+    rows = [(feed, f"{feed}{n}", h) for feed in ("DE", "FR", "US") for n, h in enumerate(hashes)]
+    df = spark.createDataFrame(rows, "feed string, item string, h string")
+    k = spark.createDataFrame([("DE", 3), ("FR", 2), ("US", 9)], "feed string, k long")
+    got = sorted(r["item"] for r in hashed_top_k(df, ["feed"], k, "h", "item").collect())
+    assert got == ["DE0", "DE1", "DE2", "FR0", "FR1", *(f"US{n}" for n in range(6))]
