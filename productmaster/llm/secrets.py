@@ -9,6 +9,7 @@ run on every text.
 
 from __future__ import annotations
 
+import re
 from itertools import product
 from re import _parser as patterns
 from typing import NamedTuple
@@ -48,6 +49,8 @@ RULES = [
 ]
 MOST_ALTERNATIVES = 64
 BREAK = "\0"
+#: A pattern that is a run of one character class and nothing else.
+ONE_CLASS = re.compile(r"\[[^]\\]+\]\+")
 
 
 def mandatory_trigrams(pattern: str) -> list[frozenset[str]] | None:
@@ -131,8 +134,9 @@ def secret_spans(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     )
     for rule in rules:
         if not by_kind[rule.kind]:
-            # A longer run of the same characters is looked for first, as short ones are everywhere.
-            long_run = rule.pattern.removesuffix("+") + f"{{{rule.least}}}" if rule.pattern.endswith("]+") else rule.pattern
+            # Short runs of a class are everywhere, so one of full length is looked for first. Any
+            # other pattern is sought as it is: ``least`` does not count the characters of its last part.
+            long_run = rule.pattern.removesuffix("+") + f"{{{rule.least}}}" if ONE_CLASS.fullmatch(rule.pattern) else rule.pattern
             scanned = docs.where(F.col("text").rlike(long_run)).select("document", _matches(F.col("text"), rule).alias("m"))
             verified = verified.unionByName(scanned)
     parts = verified.select("document", "m.kind", F.posexplode("m.parts").alias("nth", "part"))
