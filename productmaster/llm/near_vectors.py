@@ -93,33 +93,60 @@ def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     )
 
 
+def visits_to(order: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """How many visits in ``order`` reach each of ``cells``; one more than there are where none does."""
+    by_cell = np.argsort(order)
+    at = by_cell[np.minimum(np.searchsorted(order, cells, sorter=by_cell), len(order) - 1)]
+    return np.where(order[at] == cells, at + 1, len(order) + 1)
+
+
 def fitted_index(stored: DataFrame, least_cosine: float, target_recall: float) -> MultiIndex | None:
-    """Codebooks from a bounded sample, and the visits that the target recall takes over all rows."""
+    """Codebooks from a bounded sample, and the visits that the target recall takes over all rows.
+
+    Where the most visits miss too many links, as in a large group of near copies that takes
+    up many codes, the codebooks are fitted anew with half the codes. In the end the visits
+    reach every cell.
+    """
     total = stored.count()
     sample = stored.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toPandas()
     if not total:
         return None
     vectors = _unit(sample["vector"])
-    index = MultiIndex(vectors, int(np.clip(np.sqrt(total / CELL_ROWS), 1, MOST_CODES)))
+    codes = int(np.clip(np.sqrt(total / CELL_ROWS), 1, MOST_CODES))
     queries, ids = vectors[:RECALL_QUERIES], sample["id"].to_numpy()[:RECALL_QUERIES]
-    order = index.nearest_cells(queries, MOST_VISITS)
+    while True:
+        index = MultiIndex(vectors, codes)
+        order = index.nearest_cells(queries, MOST_VISITS)
+        index.visits = needed_visits(stored, index, queries, ids, order, least_cosine, target_recall)
+        if index.visits <= order.shape[1]:
+            return index
+        codes //= 2
+
 
-    def visits_needed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def needed_visits(
+    stored: DataFrame, index: MultiIndex, queries: np.ndarray, ids: np.ndarray, order: np.ndarray, least_cosine: float, target_recall: float
+) -> int:
+    """The visits in ``order`` that find the target share of the queries' links; more than there are if all do not."""
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = _unit(batch["vector"])
-            query, row = np.nonzero((queries @ found.T >= least_cosine) & (ids[:, None] != batch["id"].to_numpy()))
+            near = (queries @ found.T >= least_cosine) & (ids[:, None] != batch["id"].to_numpy())
             own = index.nearest_cells(found, 1)[:, 0]
-            hit = order[query] == own[row][:, None]
-            needed = np.where(hit.any(axis=1), hit.argmax(axis=1) + 1, order.shape[1])
-            visits, pairs = np.unique(needed, return_counts=True)
-            yield pd.DataFrame({"visits": visits, "pairs": pairs})
-
-    counted = stored.select("id", "vector").mapInPandas(visits_needed, "visits long, pairs long")
-    needed = counted.groupBy("visits").agg(F.sum("pairs").alias("pairs")).orderBy("visits").toPandas()
-    if len(needed):
-        share = needed["pairs"].cumsum() / needed["pairs"].sum()
-        index.visits = int(needed["visits"][np.argmax(share >= target_recall)])
-    return index
+            for query in np.flatnonzero(near.any(axis=1)):
+                visits, pairs = np.unique(visits_to(order[query], own[near[query]]), return_counts=True)
+                yield pd.DataFrame({"query": query, "visits": visits, "pairs": pairs})
+
+    counted = stored.select("id", "vector").mapInPandas(links, "query long, visits long, pairs long")
+    # At most one row per query and visit, however many links there are.
+    measured = counted.groupBy("query", "visits").agg(F.sum("pairs").alias("pairs")).toPandas()
+    return _quantile(measured["visits"], measured["pairs"], target_recall)
+
+
+def _quantile(visits: pd.Series, pairs: pd.Series, share: float) -> int:
+    """The least number of visits that find ``share`` of the pairs; 1 if there are none."""
+    found = pairs.groupby(visits).sum().sort_index().cumsum()
+    return int(found.index[np.argmax(found >= share * found.iloc[-1])]) if len(found) else 1
 
 
 def compare_cell(rows: pd.DataFrame, least_cosine: float) -> pd.DataFrame:

@@ -37,6 +37,20 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert near_vector_groups(frame.limit(0)).count() == 0
 
 
+def links_found(spark, vectors):
+    vectors = {n: v.astype(np.float32).tolist() for n, v in enumerate(vectors)}
+    rows = near_vector_groups(spark.createDataFrame([(i, v, "a", "b") for i, v in vectors.items()], SCHEMA)).collect()
+    return sum(r["n_links"] for r in rows) / sum(n for n, _ in brute_force(vectors).values())
+
+
+def test_a_large_group_of_near_copies_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr("productmaster.llm.near_vectors.CELL_ROWS", 4)
+    monkeypatch.setattr("productmaster.llm.near_vectors.MOST_VISITS", 8)
+    rng = np.random.default_rng(5)
+    group = rng.normal(size=32) + rng.normal(size=(600, 32)) * 0.14
+    assert links_found(spark, [*group, *rng.normal(size=(900, 32))]) > 0.97
+
+
 def test_cells_come_in_order_of_distance():
     rng = np.random.default_rng(1)
     sample = rng.normal(size=(500, 8))
