@@ -5,7 +5,8 @@ pairs of codes form a grid of cells. Every vector is stored in its own cell and
 cells nearest to it, in the order of the sum of the distances of its halves to the codes
 (multi-sequence order), until the visits reach the target recall. Vectors met on the way
 are compared exactly, in double precision. How many visits that takes is measured: for a
-bounded set of queries, all rows are searched by brute force.
+bounded set of queries, all rows are searched by brute force. Where few of them have a link,
+neighbours at the least cosine are made up for them and must be reached as well.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ LEAST_COSINE = 0.95
 TARGET_RECALL = 0.99
 #: Vectors that the codebooks are fitted on, and queries that the recall is measured with, at most.
 SAMPLE_ROWS = 20_000
-RECALL_QUERIES = 400
+RECALL_QUERIES = 2000
+#: With fewer linked queries than this, the recall is also measured with made-up neighbours, so many a query.
+LEAST_LINKED = 100
+NEIGHBOURS = 2
 CELL_ROWS = 40
 MOST_CODES = 1024
 MOST_VISITS = 4096
@@ -116,7 +120,8 @@ def fitted_index(stored: DataFrame, least_cosine: float, target_recall: float) -
     queries, ids = vectors[:RECALL_QUERIES], sample["id"].to_numpy()[:RECALL_QUERIES]
     while True:
         index = MultiIndex(vectors, codes)
-        order = index.nearest_cells(queries, MOST_VISITS)
+        parts = np.array_split(queries, -(-len(queries) // 100))
+        order = np.concatenate([index.nearest_cells(part, MOST_VISITS).astype(np.int32) for part in parts])
         index.visits = needed_visits(stored, index, queries, ids, order, least_cosine, target_recall)
         if index.visits <= order.shape[1]:
             return index
@@ -140,7 +145,20 @@ def needed_visits(
     counted = stored.select("id", "vector").mapInPandas(links, "query long, visits long, pairs long")
     # At most one row per query and visit, however many links there are.
     measured = counted.groupBy("query", "visits").agg(F.sum("pairs").alias("pairs")).toPandas()
-    return _quantile(measured["visits"], measured["pairs"], target_recall)
+    visits = _quantile(measured["visits"], measured["pairs"], target_recall)
+    if measured["query"].nunique() >= LEAST_LINKED:
+        return visits
+    made_up = index.nearest_cells(neighbours(np.repeat(queries, NEIGHBOURS, axis=0), least_cosine), 1).reshape(len(queries), -1)
+    reached = pd.Series(np.concatenate([visits_to(*cells) for cells in zip(order, made_up)]))
+    return max(visits, _quantile(reached, reached * 0 + 1, target_recall))
+
+
+def neighbours(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """For each vector of length 1 another one at the given cosine, in a random direction."""
+    aside = np.random.default_rng(2).normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    aside /= np.maximum(np.sqrt((aside**2).sum(axis=1, keepdims=True)), np.finfo(float).tiny)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * aside
 
 
 def _quantile(visits: pd.Series, pairs: pd.Series, share: float) -> int:

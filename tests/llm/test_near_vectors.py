@@ -38,9 +38,10 @@ def test_links_equal_brute_force(spark, monkeypatch):
 
 
 def links_found(spark, vectors):
-    vectors = {n: v.astype(np.float32).tolist() for n, v in enumerate(vectors)}
-    rows = near_vector_groups(spark.createDataFrame([(i, v, "a", "b") for i, v in vectors.items()], SCHEMA)).collect()
-    return sum(r["n_links"] for r in rows) / sum(n for n, _ in brute_force(vectors).values())
+    x = np.array(vectors, np.float32)
+    rows = near_vector_groups(spark.createDataFrame([(n, v.tolist(), "a", "b") for n, v in enumerate(x)], SCHEMA)).collect()
+    x = x / np.linalg.norm(x, axis=1, keepdims=True)
+    return sum(r["n_links"] for r in rows) / ((x @ x.T >= 0.95).sum() - len(x))
 
 
 def test_a_large_group_of_near_copies_keeps_its_links(spark, monkeypatch):
@@ -51,6 +52,14 @@ def test_a_large_group_of_near_copies_keeps_its_links(spark, monkeypatch):
     assert links_found(spark, [*group, *rng.normal(size=(900, 32))]) > 0.97
 
 
+def test_rare_near_copies_are_found(spark, monkeypatch):
+    monkeypatch.setattr("productmaster.llm.near_vectors.CELL_ROWS", 4)
+    monkeypatch.setattr("productmaster.llm.near_vectors.RECALL_QUERIES", 20)
+    rng = np.random.default_rng(6)
+    rows = rng.normal(size=(3000, 32))
+    assert links_found(spark, [*rows, *(rows[:40] + rng.normal(size=(40, 32)) * 0.25)]) > 0.95
+
+
 def test_cells_come_in_order_of_distance():
     rng = np.random.default_rng(1)
     sample = rng.normal(size=(500, 8))
