@@ -2,7 +2,8 @@
 
 Texts are reduced to lower-case words joined by single blanks, so rules need not care about
 case, punctuation or line breaks. Each license contributes rules for its SPDX tag, its web
-address, a grant ("released under ...") and its bare name. A rule runs only on texts that
+address, a grant ("released under ...") and its bare name. Written out besides are usual
+notices, abbreviations, sentences of license texts and names without a version. A rule runs only on texts that
 hold its keyword. Rules are ordered: where the words of a detection lie within those of
 one of the same or a higher rank, it is dropped.
 """
@@ -96,6 +97,84 @@ LICENSES = [
     ("ZPL-2.1", r"zope public license(?: v| version)?(?: 2 1)?", "opensource org licenses zpl 2 1", "zope"),
 ]
 
+#: Signatures written out one by one: rank, label, keyword and pattern over words.
+SIGNATURES = [
+    # Notices of the GNU licenses, which name the version after the publisher.
+    (1, "gpl-1.0", "free software foundation", r"(?:gnu )?general public license(?: as)? published by the free software foundation(?: inc)?(?: either)? version 1"),
+    (1, "gpl-2.0", "free software foundation", r"(?:gnu )?general public license(?: as)? published by the free software foundation(?: inc)?(?: either)? version 2"),
+    (1, "gpl-3.0", "free software foundation", r"(?:gnu )?general public license(?: as)? published by the free software foundation(?: inc)?(?: either)? version 3"),
+    (1, "lgpl-2.0", "free software foundation", r"(?:gnu )?(?:lesser|library) general public license(?: as)? published by the free software foundation(?: inc)?(?: either)? version 2(?! 1)"),
+    (1, "lgpl-2.1", "free software foundation", r"(?:gnu )?(?:lesser|library) general public license(?: as)? published by the free software foundation(?: inc)?(?: either)? version 2 1"),
+    (1, "lgpl-3.0", "free software foundation", r"(?:gnu )?lesser general public license(?: as)? published by the free software foundation(?: inc)?(?: either)? version 3"),
+    (1, "agpl-3.0", "free software foundation", r"(?:gnu )?affero general public license(?: as)? published by the free software foundation(?: inc)?(?: either)? version 3"),
+    (1, "gfdl-1.3", "free documentation", r"gnu free documentation license version 1 3"),
+    (1, "gpl-2.0", "general public", r"version 2 of the gnu general public license"),
+    (1, "gpl-3.0", "general public", r"version 3 of the gnu general public license"),
+    # Abbreviations with a version.
+    (2, "gpl-2.0", "gpl", r"(?:gnu )?gpl ?(?:v|version)? ?2(?: 0)?"),
+    (2, "gpl-3.0", "gpl", r"(?:gnu )?gpl ?(?:v|version)? ?3(?: 0)?"),
+    (2, "lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?(?:v|version)? ?2 1"),
+    (2, "lgpl-3.0", "lgpl", r"(?:gnu )?lgpl ?(?:v|version)? ?3(?: 0)?"),
+    (2, "agpl-3.0", "agpl", r"(?:gnu )?agpl ?(?:v|version)? ?3(?: 0)?"),
+    (2, "mpl-1.1", "mpl", r"mpl ?(?:v|version)? ?1 1"),
+    (2, "mpl-2.0", "mpl", r"mpl ?(?:v|version)? ?2(?: 0)?"),
+    (2, "epl-1.0", "epl", r"epl ?(?:v|version)? ?1(?: 0)?"),
+    (2, "epl-2.0", "epl", r"epl ?(?:v|version)? ?2(?: 0)?"),
+    (2, "apache-2.0", "asl", r"asl ?(?:v|version)? ?2(?: 0)?"),
+    (2, "cddl-1.0", "cddl", r"cddl ?(?:v|version)? ?1(?: 0)?"),
+    (2, "eupl-1.2", "eupl", r"eupl ?(?:v|version)? ?1 2"),
+    (2, "sspl-1.0", "sspl", r"sspl ?(?:v|version)? ?1(?: 0)?"),
+    (2, "gfdl-1.3", "gfdl", r"(?:gnu )?gfdl ?(?:v|version)? ?1 3"),
+    # Sentences of the licenses themselves.
+    (1, "mit", "permission is hereby granted free of charge", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files(?: the software)?(?: to deal in the software without restriction)?"),
+    (1, "ncsa", "permission is hereby granted free of charge", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software without restriction"),
+    (1, "bsl-1.0", "permission is hereby granted free of charge", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    (1, "ofl-1.1", "permission is hereby granted free of charge", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    (1, "json", "good not evil", r"the software shall be used for good not evil"),
+    (1, "bsd-3-clause", "endorse or promote", r"neither the names? of (?:\S+ ){1,20}?may be used to endorse or promote products"),
+    (1, "bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    (1, "isc", "with or without fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided"),
+    (1, "0bsd", "with or without fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software"),
+    (1, "postgresql", "written agreement", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    (1, "hpnd", "and without fee", r"permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted"),
+    (1, "unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    (1, "zlib", "must not be misrepresented", r"the origin of this software must not be misrepresented"),
+    (1, "gpl-2.0", "take away your freedom", r"the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public license"),
+    (1, "gpl-3.0", "free copyleft license", r"the gnu general public license is a free copyleft license for software and other kinds of works"),
+    (1, "agpl-3.0", "free copyleft license", r"the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    (1, "lgpl-2.1", "specially designated", r"this license the lesser general public license applies to some specially designated software packages"),
+    (1, "lgpl-3.0", "incorporates the terms", r"this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license"),
+    (1, "openssl", "openssl toolkit", r"this product includes software developed by the openssl project for use in the openssl toolkit"),
+    (1, "php-3.01", "php software", r"this product includes php software freely available from"),
+    (1, "psf-2.0", "psf is making", r"psf is making python(?: \S+){0,4} available to licensee on an as is basis"),
+    (1, "elastic-2.0", "managed service", r"you may not provide the software to third parties as a hosted or managed service"),
+    (1, "vim", "copies of vim", r"there are no restrictions on distributing unmodified copies of vim"),
+    # What several licenses share, and names without a version: only where nothing above says more.
+    (3, "mit", "permission is hereby granted free of charge", r"permission is hereby granted free of charge"),
+    (3, "bsd", "source and binary forms", r"redistribution and use in source and binary forms"),
+    (3, "gpl", "general public", r"(?<!lesser )(?<!library )(?<!affero )(?:gnu )?general public license"),
+    (3, "gpl", "gpl", r"(?:gnu )?gpl"),
+    (3, "lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public license"),
+    (3, "lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    (3, "agpl", "affero", r"(?:gnu )?affero general public license"),
+    (3, "agpl", "agpl", r"(?:gnu )?agpl"),
+    (3, "apache", "apache", r"apache(?: software)? license"),
+    (3, "bsd", "bsd", r"bsd(?: style)? licen[cs]e"),
+    (3, "mpl", "mozilla", r"mozilla public license"),
+    (3, "epl", "eclipse", r"eclipse public license"),
+    (3, "artistic", "artistic", r"artistic license"),
+    (3, "afl", "academic free", r"academic free license"),
+    (3, "osl", "open software", r"open software license"),
+    (3, "cecill", "cecill", r"cecill(?: license)?"),
+    (3, "cc-by-sa", "by sa", r"cc by sa"),
+    (3, "cc-by-nc", "by nc", r"cc by nc"),
+    (3, "cc-by-nd", "by nd", r"cc by nd"),
+    (3, "cc-by-nc-sa", "by nc sa", r"cc by nc sa"),
+    (3, "cc-by-nc-nd", "by nc nd", r"cc by nc nd"),
+]
+#: How sure a signature of each rank is.
+CONFIDENCE = {1: 0.95, 2: 0.7, 3: 0.6}
+
 GRANT = r"(?:licensed|released|distributed|published|available|covered|provided) (?:under|by) (?:the )?(?:terms of )?(?:the )?"
 BASE_CONFIDENCE = 0.8
 
@@ -121,7 +200,7 @@ class Detection(NamedTuple):
 
 @functools.cache
 def rules() -> list[Rule]:
-    """All rules in their order: tags, then grants and addresses, then bare names."""
+    """All rules in their order: tags, then grants, addresses and sentences, then bare names, then names without a version."""
 
     def rule(rank: int, label: str, keyword: str, pattern: str, confidence: float) -> Rule:
         return Rule(rank, label, keyword.encode(), re.compile(f"(?<= ){pattern}(?= )".encode()), confidence)
@@ -135,6 +214,7 @@ def rules() -> list[Rule]:
             rule(1, label, keyword, GRANT + name, 0.95),
             rule(2, label, keyword, name, 0.7),
         ]
+    made += [rule(rank, label, keyword, f"(?:{pattern})", CONFIDENCE[rank]) for rank, label, keyword, pattern in SIGNATURES]
     return sorted(made, key=lambda r: r.rank)
 
 

@@ -36,6 +36,25 @@ def test_higher_ranks_suppress_what_they_contain():
     assert labels("a permit and a license to sing") == []
 
 
+NOTICES = {
+    "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "lgpl-2.1",
+    "the GNU Affero General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or": "agpl-3.0",
+    "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License": "gpl-2.0",
+    "BSD License": "bsd", "Mozilla Public License": "mpl", "the Eclipse Public License.": "epl", "GPLv3": "gpl-3.0", "LGPL v2.1": "lgpl-2.1",
+    "GNU Lesser General Public License": "lgpl", "Mozilla Public License, v. 2.0": "mpl-2.0", "3-clause BSD license": "bsd-3-clause",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation": "bsl-1.0",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products": "bsd-3-clause",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that": "isc",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+}
+
+
+def test_usual_notices_and_license_texts():
+    assert {text: [d.label for d in detect(text.encode())[2]] for text in NOTICES} == {text: [label] for text, label in NOTICES.items()}
+
+
 def test_every_license_is_found_by_its_own_tag_and_address():
     for rule in rules():
         if rule.rank == 0:
