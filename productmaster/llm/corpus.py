@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"\x20\x09-\x0D"
+#: Byte by byte: letters in lower case, digits and everything beyond ASCII stay; the rest parts words.
+TO_WORDS = bytes(c if chr(c).isdigit() and c < 128 or c >= 128 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
+
+
+def split_words(text: bytes | None) -> list[bytes]:
+    """The words of a text in lower case (A-Z only): runs of letters, digits and characters beyond ASCII."""
+    return (text or b"").translate(TO_WORDS).split()
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
