@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from productmaster.llm.corpus import read_table
+from productmaster.llm.corpus import read_table, split_words
 
 #: Phrases that always count, with their labels.
 PHRASES = {
@@ -218,31 +220,48 @@ def rules() -> list[Rule]:
     return sorted(made, key=lambda r: r.rank)
 
 
-#: Byte by byte: letters in lower case, digits and everything beyond ASCII stay; the rest parts words.
-TO_WORDS = bytes(c if chr(c).isdigit() and c < 128 or c >= 128 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
-
-
 def detect(text: bytes | None) -> tuple[int, list[Detection], list[Detection]]:
     """The number of words, all places of the base phrases, and the licenses the rules find."""
-    words = (text or b"").translate(TO_WORDS).split()
+    words = split_words(text)
     joined = b" " + b" ".join(words) + b" "
 
-    def place(start: int, end: int) -> tuple[int, int]:
-        first = joined.count(b" ", 0, start) - 1
-        return first, first + joined.count(b" ", start, end)
-
     base = [
-        Detection(*place(m.start() + 1, m.end()), label, BASE_CONFIDENCE)
+        (m.start() + 1, m.end(), label)
         for phrase, label in PHRASES.items()
         if (sought := f" {phrase} ".encode()) in joined
         for m in re.finditer(sought[:-1] + b"(?= )", joined)
     ]
-    kept: list[tuple[int, int, Rule]] = []
-    found = [(r.rank, m.start() - m.end(), m.start(), m.end(), r) for r in rules() if r.keyword in joined for m in r.pattern.finditer(joined)]
-    for _, _, start, end, rule in sorted(found, key=lambda f: f[:4]):
-        if not any(a <= start and end <= b for a, b, _ in kept):
-            kept.append((start, end, rule))
-    return len(words), base, [Detection(*place(a, b), r.label, r.confidence) for a, b, r in kept]
+    found = [(m.start(), m.end(), rule) for rule in rules() if rule.keyword in joined for m in rule.pattern.finditer(joined)]
+    if not base and not found:
+        return len(words), [], []
+    blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+
+    def placed(spans: list[tuple], label: Callable, confidence: Callable) -> list[Detection]:
+        first = np.searchsorted(blanks, [s[0] for s in spans]) - 1
+        last = np.searchsorted(blanks, [s[1] for s in spans]) - 1
+        return [Detection(int(a), int(b), label(s[2]), confidence(s[2])) for a, b, s in zip(first, last, spans)]
+
+    return (
+        len(words),
+        placed(base, lambda name: name, lambda name: BASE_CONFIDENCE),
+        placed(uncontained(found), lambda rule: rule.label, lambda rule: rule.confidence),
+    )
+
+
+def uncontained(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
+    """The (start, end, rule) spans that lie in no other of the same or a higher rank, in the order of their ranks.
+
+    Of equal spans of one rank the first stays. For each rank one sweep over the spans by
+    start suffices: a span lies in an earlier one if any of those reaches its end.
+    """
+    kept = []
+    for rank in sorted({rule.rank for _, _, rule in found}):
+        reach = -1
+        for start, end, rule in sorted((s for s in found if s[2].rank <= rank), key=lambda s: (s[0], -s[1], s[2].rank)):
+            if rule.rank == rank and end > reach:
+                kept.append((start, end, rule))
+            reach = max(reach, end)
+    return kept
 
 
 DETECTIONS = "array<struct<first:long,last:long,label:string,confidence:double>>"
