@@ -182,7 +182,7 @@ def compare_cell(rows: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
         linked &= visitors["chunk"].to_numpy()[:, None] != stored["chunk"].to_numpy()
     query, found = np.nonzero(linked)
     cells = np.stack(stored["cells"].to_numpy())
-    own = np.stack(visitors["cells"].to_numpy())[:, 0]
+    own = visitors["own"].to_numpy()
     once = ~(cells[found] == own[query][:, None]).any(axis=1)
     ids = np.concatenate([here[query], there[found[once]]])
     links = np.concatenate([stored["copies"].to_numpy()[found], visitors["copies"].to_numpy()[query[once]]])
@@ -198,10 +198,11 @@ def near_links(stored: DataFrame, index: MultiIndex, least_cosine: float) -> Dat
     def nearest(vectors: pd.Series) -> pd.Series:
         return pd.Series(list(index.nearest_cells(_unit(vectors), index.visits)), dtype=object)
 
-    placed = stored.withColumn("cells", nearest("vector"))
-    visits = F.transform("cells", lambda c: F.struct(F.lit(True).alias("visits"), c.alias("cell")))
-    own = F.array(F.struct(F.lit(False).alias("visits"), F.get("cells", F.lit(0)).alias("cell")))
-    met = placed.select("id", "copies", "vector", "cells", F.inline(F.concat(own, visits)))
+    placed = checkpointed(stored.withColumn("cells", nearest("vector"))).withColumn("own", F.get("cells", F.lit(0)))
+    # A stored vector knows which cells it visits itself; visitors carry no more than their own cell.
+    visits = F.transform("cells", lambda c: F.struct(F.lit(True).alias("visits"), c.alias("cell"), F.lit(None).cast("array<long>").alias("cells")))
+    there = F.array(F.struct(F.lit(False).alias("visits"), F.col("own").alias("cell"), F.col("cells")))
+    met = placed.select("id", "copies", "vector", "own", F.inline(F.concat(there, visits)))
     return (
         chunk_pairs(met, "cell", "id", CHUNK_ROWS)
         .groupBy("cell", "low", "high")

@@ -2,8 +2,9 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
-from productmaster.llm.links import spanning_links
+from productmaster.llm.links import chunk_pairs, spanning_links
 from productmaster.llm.near_documents import keep_one_of_each, near_groups, near_in_tiles, near_links, text_fingerprint
 
 
@@ -86,3 +87,18 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == frame.columns
     assert sorted(r["fingerprint"] or "" for r in kept.collect()) == ["", "b", "d", "e", "g"]
     assert keep_one_of_each(frame.limit(0)).count() == 0
+
+
+def test_pairs_of_one_large_group_lie_in_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr("productmaster.llm.links.MOST_LARGE_GROUPS", 0)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(1000).select(F.lit(7).alias("key"), "id").union(spark.range(1000, 1010).select("id", "id"))
+        dealt = chunk_pairs(rows, "key", "id", 100).groupBy("key", "low", "high", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    pairs = {(r["low"], r["high"]): r["task"] for r in dealt if r["key"] == 7}
+    assert len(pairs) == 55 and len(set(pairs.values())) == 8
+    assert sum(r["count"] for r in dealt if r["key"] != 7) == 10
