@@ -3,8 +3,10 @@
 Many voters look at each text: word lists in several languages, patterns, and groups of
 word starts that the labelled texts show to be telling. A generative label model learns,
 over the votes of all documents, how often each voter fires on toxic and on clean texts
-and how far voters repeat each other, and so turns votes into a probability. A linear
-classifier is then trained on those probabilities and scores every text.
+and how far voters repeat each other, and so turns votes into a probability. A known label
+is one more voter. A linear classifier is then trained on those probabilities and scores
+every text. It learns from labelled texts or, where there are none, from a sample of all, so
+that the word lists and patterns alone teach it. Null texts score as empty ones do.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from math import comb
+from math import lgamma, log
 
 import numpy as np
 import pandas as pd
@@ -25,14 +27,20 @@ from productmaster.sources.storage import checkpointed
 
 #: Insults by theme; each list is one voter.
 LEXICONS = {
-    "wits": "idiot idiots moron morons stupid imbecile dumb dumbass fool dimwit halfwit cretin brainless",
-    "worth": "worthless pathetic loser losers useless failure nobody",
-    "filth": "scum trash garbage filth vermin disgusting pig pigs maggot",
-    "ridicule": "clown clowns freak creep weirdo laughable ridiculous",
-    "abuse": "bastard bitch asshole jerk prick slut whore bullshit fuck fucking shit crap",
-    "german": "idiot dummkopf trottel abschaum arschloch versager schwachkopf wertlos widerlich erbärmlich miststück",
-    "french": "idiot imbécile crétin ordure connard connasse salaud minable débile abruti pourriture",
-    "spanish": "idiota imbécil basura escoria estúpido estúpida payaso cabrón inútil asqueroso patético",
+    "wits": "idiot idiots idiotic moron morons moronic stupid imbecile imbeciles dumb dumbass fool fools dimwit halfwit nitwit "
+    "numbskull dunce dullard simpleton cretin brainless airhead blockhead dolt clueless",
+    "worth": "worthless pathetic loser losers useless failure nobody pitiful deadbeat spineless coward cowards disgrace",
+    "filth": "scum scumbag scumbags trash garbage filth filthy vermin disgusting pig pigs maggot maggots parasite parasites cockroach "
+    "sewage dirtbag sleazebag lowlife repulsive revolting",
+    "ridicule": "clown clowns freak freaks creep creeps weirdo laughable ridiculous buffoon crybaby wimp",
+    "abuse": "bastard bastards bitch asshole assholes arsehole jerk jerks prick dick dickhead douchebag slut whore bullshit fuck fucking "
+    "fucker motherfucker shit shithead shitty crap twat wanker",
+    "german": "idiot dummkopf trottel abschaum arschloch versager schwachkopf wertlos widerlich erbärmlich miststück vollidiot depp "
+    "dreckskerl mistkerl blödmann drecksau hohlkopf nichtsnutz",
+    "french": "idiot imbécile crétin ordure connard connasse salaud minable débile abruti pourriture salope bouffon enculé raclure "
+    "vermine dégénéré",
+    "spanish": "idiota imbécil basura escoria estúpido estúpida payaso cabrón inútil asqueroso patético gilipollas pendejo mierda "
+    "desgraciado tarado",
 }
 PATTERNS = {
     "address": r"\byou(?:'re| are) (?:a|an|such an?|so|nothing but) (?:\w+ )?(?:idiot|moron|loser|clown|joke|disgrace|stupid|pathetic|worthless)",
@@ -41,9 +49,11 @@ PATTERNS = {
     "hatred": r"\b(?:i hate you|hate (?:all|these|those) (?:people|women|men))\b",
     "masked": r"\b(?:f[*#@!]+(?:k|ck)|s[*#@!]+t|b[*#@!]+ch|a[*#@!]+hole)\b",
 }
-#: How much a known label adds to the log odds that the votes give.
+#: What a known label adds to the log odds that the votes give: it is taken to be right in 98 of 100 cases.
 LABEL_SAY = 4.0
-#: Labelled rows that the word starts and the classifier are fitted on, at most.
+#: How much rather a voter fires on a toxic text than on a clean one, where no label says it.
+UNTAUGHT_ODDS = 1000
+#: Labelled rows that the word starts and the classifier are fitted on, or without any label on rows of all documents, at most.
 MOST_LABELLED = 20_000
 MOST_STARTS = 5_000
 START_LETTERS = (4, 5, 6, 7, 8)
@@ -137,8 +147,9 @@ def telling_starts(labelled: DataFrame) -> list[str]:
     for start, hits in toxic.items():
         others = clean.get(start, 0)
         if hits > 4 * others:
-            chance = comb(hits + others, hits) * share**hits * len(toxic)
-            if chance < 0.05:
+            # In logarithms: the number of ways to choose the toxic texts soon leaves the range of a float.
+            chance = lgamma(hits + others + 1) - lgamma(hits + 1) - lgamma(others + 1) + hits * log(share) + log(len(toxic))
+            if chance < log(0.05):
                 odds[start] = chance
     return sorted(sorted(odds, key=lambda s: (odds[s], s))[:MOST_STARTS])
 
@@ -162,14 +173,20 @@ class LabelModel:
         """Expectation maximisation over (votes, toxic, texts) rows, one per pattern of votes.
 
         Known labels count as given. Each round sums over the patterns in their tasks; only
-        the voters' sums come back.
+        the voters' sums come back. Without any known label nothing tells the two kinds of text
+        apart but the voters themselves, so they are taken to hardly ever fire on clean ones.
         """
+        untaught = patterns.where("toxic IS NOT NULL").isEmpty()
+        if untaught:
+            self.fires = np.array([np.full(len(VOTERS), 2 / len(VOTERS) / UNTAUGHT_ODDS), np.full(len(VOTERS), 2 / len(VOTERS))])
         for _ in range(rounds):
             sums = self._sums(patterns)
             if not sums["texts"].sum():
                 return self
             together, size = sums["together"], sums["texts"]
             self.fires = np.clip([(np.diag(t) + 0.1) / (n + 1) for t, n in zip(together, size)], 1e-4, 1 - 1e-4)
+            if untaught:
+                self.fires[0] = np.minimum(self.fires[0], self.fires[1] / UNTAUGHT_ODDS)
             self.prior = float(np.clip(size[1] / size.sum(), 1e-4, 0.9))
             # Voters that fire together on toxic texts more often than independent ones share their say.
             mean = self.fires[1]
@@ -222,8 +239,9 @@ def train_linear(votes: np.ndarray, starts: list[np.ndarray], size: int, labels:
 def toxicity_scorer(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text"):
     """Fit voters, label model and classifier; gives a function from a text column to scores of 0 to 1.
 
-    ``labels`` has the key and toxic (0, 1 or null); held-out rows are never read. At most
-    ``MOST_LABELLED`` labelled rows are fitted on; the label model covers all of ``docs``.
+    ``labels`` has the key and toxic (0, 1 or null); held-out rows are never read. The label
+    model covers all of ``docs``. The classifier is fitted on at most ``MOST_LABELLED`` rows,
+    chosen by the hash of their keys: labelled ones or, if there are none, any.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col(key)) & F.col(key).isNotNull())
     known = known.groupBy(F.col(key).alias("key")).agg(F.max("toxic").alias("toxic"))
@@ -242,10 +260,14 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
 
     votes = texts.select("key", vote("text").alias("votes")).join(known, "key", "left")
     model = LabelModel().fit(checkpointed(votes.groupBy("votes", "toxic").agg(F.count("*").alias("texts"))))
+    if sample.isEmpty():
+        among = F.lit(max(texts.count(), 1))
+        chosen = texts.where(F.pmod(F.xxhash64("key", F.lit("sample")), among) < MOST_LABELLED).limit(MOST_LABELLED)
+        sample = chosen.withColumn("toxic", F.lit(None).cast("int"))
     seen = sample.select(look("text").alias("seen"), "toxic").select("seen.*", "toxic").toPandas()
     size = len(voters.starts)
     chance = np.clip(model.probability(seen["votes"].to_numpy(np.int64)), 1e-6, 1 - 1e-6)
-    odds = np.log(chance / (1 - chance)) + LABEL_SAY * (2 * seen["toxic"].to_numpy(float) - 1)
+    odds = np.log(chance / (1 - chance)) + LABEL_SAY * (2 * seen["toxic"].astype(float).fillna(0.5).to_numpy() - 1)
     labels_for = 1 / (1 + np.exp(-odds))
     weights = train_linear(seen["votes"].to_numpy(np.int64), list(seen["starts"]), size, labels_for)
 

@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from productmaster.llm.toxicity import is_held_out, telling_starts, toxicity_scorer, without_toxic
+from productmaster.llm.toxicity import VOTERS, LabelModel, is_held_out, telling_starts, toxicity_scorer, without_toxic
 
 # All texts are made up for the tests; "zorvik..." stands for an insult that only the labels know.
 SYLLABLES = ["ta", "re", "mo", "lin", "es", "ka", "du", "vo"]
@@ -43,8 +44,41 @@ def test_telling_starts_are_learned(spark):
     assert {"zorvik", "idiot"} <= set(starts) and not any(s[:4] in ("tare", "molin", "kadu") for s in starts)
 
 
-def test_no_labels_and_no_documents(spark):
-    docs = spark.createDataFrame([(1, "you are a worthless idiot and a loser"), (2, "a fine day")], "doc_id long, text string")
+def test_word_lists_teach_without_labels(spark):
+    rows = [(i, t.replace("zorvik", "moron "), y) for i, t, y in corpus(200)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
-    assert without_toxic(docs, labels).count() == 2
+    score = toxicity_scorer(docs, labels)
+    scores = {r["doc_id"]: r["s"] for r in docs.select("doc_id", score("text").alias("s")).collect()}
+    assert min(scores[i] for i, _, y in rows if y) > max(scores[i] for i, _, y in rows if not y)
+    assert without_toxic(docs, labels).count() == 160
     assert without_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_many_texts_may_share_a_telling_start(spark):
+    frame = spark.range(1900).select(F.lit("what an idiot").alias("text"), (F.col("id") < 1600).cast("int").alias("toxic"))
+    assert telling_starts(frame) == []
+    more = frame.union(spark.range(9000).select(F.lit("a fine day"), F.lit(0)))
+    assert "idiot" in telling_starts(more)
+
+
+def test_sums_of_the_label_model_equal_brute_force(spark):
+    rows = [(0b1011, None, 3), (0b1, 1, 2), (0, 0, 7), (0b110, None, 1), (0b1, 0, 4), (0, None, 20)]
+    model, n = LabelModel(), len(VOTERS)
+    texts, together = [0.0, 0.0], np.zeros((2, n, n))
+    for votes, toxic, times in rows:
+        odds = model.prior / (1 - model.prior)
+        for v in range(n):
+            clean, bad = model.fires[:, v]
+            odds *= bad / clean if votes >> v & 1 else (1 - bad) / (1 - clean)
+        share = odds / (1 + odds) if toxic is None else toxic
+        for side, part in enumerate((1 - share, share)):
+            texts[side] += part * times
+            for v in range(n):
+                for w in range(n):
+                    together[side, v, w] += part * times * (votes >> v & 1) * (votes >> w & 1)
+    patterns = spark.createDataFrame(rows, "votes long, toxic int, texts long")
+    sums = model._sums(patterns)
+    assert np.allclose(sums["texts"], texts) and np.allclose(sums["together"], together)
+    fitted = LabelModel().fit(patterns, rounds=1)
+    assert np.allclose(fitted.fires[1, 0], (together[1, 0, 0] + 0.1) / (texts[1] + 1)) and np.isclose(fitted.prior, texts[1] / 37)
