@@ -37,8 +37,11 @@ BASE_RULES = [
 RULES = [
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN (?:RSA |EC |DSA |OPENSSH |ENCRYPTED )?PRIVATE KEY-----"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"[a-z]+://[^/\s:@]+:[^/\s:@]+@[A-Za-z0-9]"),
+    # A first part without the others is matched as well, and dropped for its empty group: so no
+    # run of letters is read again from each of its places.
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]+(?:\.eyJ([A-Za-z0-9_-]+\.[A-Za-z0-9_-]+))?", 1, 1),
+    # Likewise a scheme starts where a run of letters does, or where the match before has ended.
+    Rule("url_login", r"(?:(?<![a-z])|(?<=@[a-z]))[a-z]+://[^/\s:@]+:[^/\s:@]+@[A-Za-z0-9]"),
     Rule("bearer", r"(?i)bearer\x20[A-Za-z0-9._~+/=-]+", 0, 27),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     Rule("gitlab", r"glpat-[A-Za-z0-9_-]+", 0, 26),
