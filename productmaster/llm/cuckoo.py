@@ -1,7 +1,9 @@
 """A cuckoo filter: a compact set of hashed keys that supports deletion.
 
 A lookup never misses a stored key and finds an absent one with a chance of about
-1 in 8,000 per layer. A full layer is followed by another, so inserting never fails.
+1 in 8,000 per layer. A full layer is followed by another, so inserting never fails. All
+layers have the same number of buckets: keys with equal marks that share a bucket share
+both of theirs in every layer, so it does not matter whose mark a deletion takes out.
 """
 
 from __future__ import annotations
@@ -19,6 +21,11 @@ class CuckooFilter:
         self.layers = layers or []
         self.buckets = buckets
 
+    @classmethod
+    def for_keys(cls, keys: int) -> CuckooFilter:
+        """An empty filter whose layers have room for so many keys each."""
+        return cls(buckets=max(1024, 1 << int(keys / (0.9 * SLOTS)).bit_length()))
+
     @classmethod
     def from_bytes(cls, data: bytes) -> CuckooFilter:
         sizes = int.from_bytes(data[:4], "little")
@@ -46,8 +53,6 @@ class CuckooFilter:
         marks = _marks(hashes)
         for h, mark in zip(hashes, marks):
             if not self.layers or not _put(self.layers[-1], h, mark):
-                if self.layers:
-                    self.buckets *= 2
                 self.layers.append(np.zeros((self.buckets, SLOTS), np.uint16))
                 _put(self.layers[-1], h, mark)
 

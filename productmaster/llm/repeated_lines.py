@@ -88,7 +88,7 @@ class LineIndex:
         crossed = merged.where(was != now).select("line", now.alias("enters"), F.pmod(F.xxhash64("line"), F.lit(SHARDS)).cast("int").alias("shard"))
 
         def updated(stored: pd.DataFrame, moved: pd.DataFrame) -> pd.DataFrame:
-            own = CuckooFilter.from_bytes(stored["filter"].iat[0]) if len(stored) else CuckooFilter()
+            own = CuckooFilter.from_bytes(stored["filter"].iat[0]) if len(stored) else CuckooFilter.for_keys(len(moved))
             for enters, change in ((True, own.insert), (False, own.delete)):
                 change(_halves(moved["line"][moved["enters"] == enters])[:, 0])
             shard = (stored if len(stored) else moved)["shard"].iat[0]

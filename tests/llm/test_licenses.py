@@ -1,8 +1,10 @@
+import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
-from productmaster.llm.licenses import PHRASES, detect, license_report, rules
+from productmaster.llm.licenses import PHRASES, detect, license_report, rules, uncontained
 
 TEXTS = [
     "Released under the MIT License.",
@@ -62,6 +64,29 @@ def test_every_license_is_found_by_its_own_tag_and_address():
             assert rule.label in [d.label for d in detect(tag.encode())[2]], rule.label
 
 
+def test_contained_detections_go_as_in_a_comparison_of_all():
+    rng = random.Random(8)
+    few = [rules()[n] for n in (0, 1, 100, 200, 250, -1)]
+    for _ in range(300):
+        found = [(a, a + rng.randrange(1, 9), rng.choice(few)) for a in rng.choices(range(20), k=rng.randrange(15))]
+        kept = []
+        for start, end, rule in sorted(found, key=lambda f: (f[2].rank, f[0] - f[1], f[0])):
+            if not any(a <= start and end <= b for a, b, _ in kept):
+                kept.append((start, end, rule))
+        assert sorted((a, b, r.rank) for a, b, r in uncontained(found)) == sorted((a, b, r.rank) for a, b, r in kept)
+
+
+def test_time_grows_with_the_text():
+    sentence = b"This is under the MIT License and the GNU General Public License version 2, see Apache License 2.0. "
+    detect(sentence)
+    took = []
+    for times in (1000, 8000):
+        began = time.perf_counter()
+        assert len(detect(sentence * times)[2]) == 3 * times
+        took.append(time.perf_counter() - began)
+    assert took[1] < 24 * took[0]
+
+
 def test_report(spark, tmp_path):
     frame = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").withColumn("d", F.lit(1))
     frame.write.parquet(f"{tmp_path}/documents.parquet")

@@ -70,3 +70,15 @@ def test_cuckoo_filter_inserts_grows_and_deletes():
     assert own.contains(keys[4000:]).all()
     assert own.contains(keys[:4000]).mean() < 0.01
     assert own.contains(rng.integers(0, 2**64, 50000, dtype=np.uint64)).mean() < 0.002
+
+
+def test_deletions_from_several_layers_lose_no_other_key():
+    rng = np.random.default_rng(4)
+    keys = rng.integers(0, 2**64, 60000, dtype=np.uint64)
+    held = CuckooFilter()
+    for part in np.split(keys, 12):
+        held.insert(part)
+    assert len(held.layers) > 2
+    gone = rng.permutation(len(keys)) < 30000
+    held.delete(keys[gone])
+    assert held.contains(keys[~gone]).all() and held.contains(keys[gone]).mean() < 0.01
