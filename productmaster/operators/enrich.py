@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from productmaster.functions.dates import start_of_next_month_micros
 from productmaster.operators.base import distinct_projection, keep_first
 from productmaster.operators.modes import null_safe_join, pick_mode
 from productmaster.operators.sizing import broadcast_if_small
@@ -101,6 +102,22 @@ def attach_trade_codes(products: DataFrame, trade: DataFrame, key: str = "partnu
     return out.withColumn("matched", F.coalesce("matched", F.lit(False)))
 
 
+def valid_at_publication(feed_month: Column) -> Column:
+    """Whether a code period (valid_from, valid_to) holds when the month after the feed's begins."""
+    published_at = start_of_next_month_micros(feed_month)
+    return (F.unix_micros("valid_from") < published_at) & (F.col("valid_to").isNull() | (F.unix_micros("valid_to") >= published_at))
+
+
+def attach_valid_codes(products: DataFrame, periods: DataFrame, key: str = "partnum") -> DataFrame:
+    """Attach ``eccn``, ``commodity`` and ``matched`` as they were valid at each feed's publication.
+
+    An item's periods do not overlap, so a product meets one of them at most.
+    """
+    p = periods.select(F.col("item_number").alias("_item"), "valid_from", "valid_to", "eccn", "commodity", F.lit(True).alias("matched"))
+    out = products.join(p, (products[key] == p["_item"]) & valid_at_publication(products["feed_month"]), "left")
+    return out.withColumn("matched", F.coalesce("matched", F.lit(False))).drop("_item", "valid_from", "valid_to")
+
+
 def impute_trade_codes(products: DataFrame, by: str = "group_id", codes: tuple[str, ...] = ("eccn", "commodity")) -> DataFrame:
     """Fill null codes with the mode of the feed's products in the same group (each
     product votes once; null group a group). A group without any known code stays

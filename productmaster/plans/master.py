@@ -19,6 +19,7 @@ from productmaster.operators.base import base_rows, clean_catalog, first_rows
 from productmaster.operators.enrich import (
     attach_group_ids,
     attach_trade_codes,
+    attach_valid_codes,
     catalog_group_ids,
     category_modes,
     category_votes,
@@ -171,17 +172,24 @@ def with_keyword_as_written(df: DataFrame, inputs: CatalogInputs, modes: dict, p
 
 def master_frame(
     inputs: CatalogInputs,
-    trade_raw: DataFrame,
+    trade_raw: DataFrame | None,
     crosswalk: DataFrame,
     dialects: DataFrame | None,
     profile: Profile = CORRECTED,
+    code_periods: DataFrame | None = None,
 ) -> DataFrame:
     """The wide master: the published columns plus the base row's own columns
-    (``row_ord``, ``level2``, ``ptitle``, ``productimage`` ...) for reports."""
+    (``row_ord``, ``level2``, ``ptitle``, ``productimage`` ...) for reports.
+
+    Trade codes come from the first row of each item in ``trade_raw`` or, with
+    ``code_periods``, from the period that was valid when the feed was published."""
     inputs = inputs.shared()
     products = base_products(inputs, profile, MASTER_BASE_COLUMNS)
     # First, so that the votes for missing codes repeat no more than base rows and lookup.
-    products = attach_trade_codes(products, clean_trade(trade_raw))
+    if code_periods is None:
+        products = attach_trade_codes(products, clean_trade(trade_raw))
+    else:
+        products = attach_valid_codes(products, code_periods)
     products = impute_trade_codes(products, "group_id")
     modes = category_modes(inputs.votes)
     if profile.as_written:

@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from productmaster import functions as PF
 from productmaster.functions.text import null_if_token
+from productmaster.operators.enrich import valid_at_publication
 from productmaster.operators.sizing import broadcast_if_small
 from productmaster.operators.trade import HEADER_ITEM
 from productmaster.plans.products import KEY, base_tier_products
@@ -106,12 +106,8 @@ def corrected_codes(products: DataFrame, periods: DataFrame) -> DataFrame:
     """
     latest = Window.partitionBy("item_number").orderBy(F.desc("valid_from"))
     known = periods.withColumns({f"current_{c}": F.first(c).over(latest) for c in ("eccn", "commodity")})
-    published_at = PF.start_of_next_month_micros(F.col("feed_month"))
-    valid = (F.unix_micros("valid_from") < published_at) & (
-        F.col("valid_to").isNull() | (F.unix_micros("valid_to") >= published_at)
-    )
     same = F.col("eccn").eqNullSafe(F.col("current_eccn")) & F.col("commodity").eqNullSafe(F.col("current_commodity"))
-    return products.join(known, F.col("item_id") == F.col("item_number")).where(valid & ~same).select(
+    return products.join(known, F.col("item_id") == F.col("item_number")).where(valid_at_publication(F.col("feed_month")) & ~same).select(
         *KEY,
         F.col("eccn").alias("published_eccn"),
         "current_eccn",

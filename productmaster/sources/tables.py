@@ -17,6 +17,7 @@ from productmaster.schemas import (
     TRADE_SCHEMA,
     string_columns,
 )
+from productmaster.sources.delivered import CSV_OPTIONS, read_sheets, with_row_numbers
 
 
 class SchemaError(ValueError):
@@ -38,10 +39,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     Parquet and ORC are read with their own footers, so a missing column is detected
     instead of silently filled with nulls; CSV binds the header names.
     """
-    reader = spark.read.format(fmt).options(**options)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return enforce_schema(reader.load(path), schema)
+    return enforce_schema(_scan(spark, path, fmt, options), schema)
+
+
+def _scan(spark: SparkSession, path: str, fmt: str, options: dict) -> DataFrame:
+    return spark.read.format(fmt).options(**(CSV_OPTIONS if fmt == "csv" else {}) | options).load(path)
 
 
 def clean_null_tokens(df: DataFrame, columns: list[str] | None = None, tokens=NULL_TOKENS) -> DataFrame:
@@ -51,8 +53,14 @@ def clean_null_tokens(df: DataFrame, columns: list[str] | None = None, tokens=NU
 
 
 def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Raw catalog feed rows under the declared schema, exactly as stored."""
-    return read_table(spark, path, CATALOG_SCHEMA, fmt, **options)
+    """Raw catalog feed rows under the declared schema, exactly as stored.
+
+    Files without ``row_ord`` get it from the place of each row: its file, by name, and its line.
+    """
+    scan = _scan(spark, path, fmt, options)
+    if "row_ord" not in map(str.lower, scan.columns):
+        scan = with_row_numbers(scan, path, fmt)
+    return enforce_schema(scan, CATALOG_SCHEMA)
 
 
 def read_trade_master(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
@@ -107,6 +115,9 @@ class Tables:
         return read_trade_master(self.spark, self.path("trade_master"), self.fmt)
 
     def trade_deliveries(self) -> DataFrame:
+        """The trade department's sheets line by line; CSV sheets lie in one folder, each a file."""
+        if self.fmt == "csv":
+            return read_sheets(self.spark, self.path("trade_deliveries"))
         return read_table(self.spark, self.path("trade_deliveries"), DELIVERY_SCHEMA, self.fmt)
 
     def shop_prices(self) -> DataFrame:
