@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
         run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         ingest_trade(tables.raw_trade(), f"{out}/trade_master/run={run}/clean", f"{out}/trade_master/run={run}/quarantine")
     elif args.job == "audit":
+        # Fails with a plain message where nothing has been published yet.
         published = published_prices(PublishRun(tables, out).published(), master_rows(spark, args.input))
         run_price_audit(published, tables.shop_prices(), out, args.one_in, args.seed).show(truncate=False)
     elif args.job == "upsert":

@@ -118,20 +118,22 @@ def attach_valid_codes(products: DataFrame, periods: DataFrame, key: str = "part
     return out.withColumn("matched", F.coalesce("matched", F.lit(False))).drop("_item", "valid_from", "valid_to")
 
 
-def impute_trade_codes(products: DataFrame, by: str = "group_id", codes: tuple[str, ...] = ("eccn", "commodity")) -> DataFrame:
+def impute_trade_codes(products: DataFrame, by: str = "group_id", codes: tuple[str, ...] = ("eccn", "commodity"),
+                       few_groups: bool = False) -> DataFrame:
     """Fill null codes with the mode of the feed's products in the same group (each
     product votes once; null group a group). A group without any known code stays
     null. Adds ``<code>_imputed`` flags.
 
     Both codes are voted in one aggregate over a (kind, value) unpivot, and the mode
-    table (one row per feed and group) is joined back once.
+    table (one row per feed and group) is joined back once, without a shuffle of the
+    products where the caller knows that there are ``few_groups``.
     """
     votes = products.select(
         *FEED, by, F.inline(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in codes]))
     )
     modes = pick_mode(votes, [*FEED, by, "kind"], "value", None, "mode")
     wide = modes.groupBy(*FEED, by).agg(*[F.max(F.when(F.col("kind") == c, F.col("mode"))).alias(f"_{c}_mode") for c in codes])
-    out = null_safe_join(products, wide, [*FEED, by])
+    out = null_safe_join(products, F.broadcast(wide) if few_groups else wide, [*FEED, by])
     for c in codes:
         out = out.withColumn(f"{c}_imputed", F.col(c).isNull() & F.col(f"_{c}_mode").isNotNull())
         out = out.withColumn(c, F.coalesce(c, f"_{c}_mode")).drop(f"_{c}_mode")

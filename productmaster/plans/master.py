@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from productmaster import functions as PF
 from productmaster.operators.base import base_rows, clean_catalog, first_rows
@@ -67,6 +68,23 @@ MASTER_COLUMNS = (
     *ECLASS_TARGETS,
 )
 
+# Columns of the master that are not text.
+MASTER_TYPES = {
+    "feed_month": "date",
+    "price": "double",
+    **dict.fromkeys(("pack_qty", "min_qty", "price_qty", "group_id", "delivery_time"), "int"),
+    **dict.fromkeys(("eccn_imputed", "commodity_imputed"), "boolean"),
+}
+
+
+def master_schema(*more: str, without: tuple[str, ...] = ()) -> T.StructType:
+    """The master's columns with their types, and ``more`` columns given as "name type"."""
+    columns = [f"{c} {MASTER_TYPES.get(c, 'string')}" for c in MASTER_COLUMNS if c not in without]
+    return T.StructType.fromDDL(", ".join([*columns, *more]))
+
+# Rows of the category votes up to which the tables made from them are broadcast.
+BROADCAST_VOTES = 500_000
+
 
 @dataclass
 class CatalogInputs:
@@ -83,6 +101,7 @@ class CatalogInputs:
     groups: DataFrame
 
     first_group_id: int = 201
+    few_categories: bool = False
 
     @classmethod
     def from_raw(cls, raw: DataFrame, profile: Profile = CORRECTED, deduplicated: bool = False) -> "CatalogInputs":
@@ -98,9 +117,19 @@ class CatalogInputs:
         The vote table is small (one row per feed and category combination). Plans that
         read it many times (group ids and every mode table) use this so the catalog's
         category columns are scanned a single time; single-use plans stay lazy.
+
+        Group ids and modes have no more rows than the votes. Where these are few, the
+        lookups are broadcast, and wide product rows stay where they are.
         """
         votes = checkpointed(self.votes)
-        return CatalogInputs(self.keyed, self.clean, votes, catalog_group_ids(votes, self.first_group_id), self.first_group_id)
+        few = votes.count() <= BROADCAST_VOTES
+        groups = catalog_group_ids(votes, self.first_group_id)
+        return CatalogInputs(self.keyed, self.clean, votes, F.broadcast(groups) if few else groups, self.first_group_id, few)
+
+    def modes(self) -> dict[str, DataFrame]:
+        """The mode tables for gap filling."""
+        modes = category_modes(self.votes)
+        return {name: F.broadcast(table) for name, table in modes.items()} if self.few_categories else modes
 
 
 # Base-row columns every product step needs: price, unit and category.
@@ -190,8 +219,8 @@ def master_frame(
         products = attach_trade_codes(products, clean_trade(trade_raw))
     else:
         products = attach_valid_codes(products, code_periods)
-    products = impute_trade_codes(products, "group_id")
-    modes = category_modes(inputs.votes)
+    products = impute_trade_codes(products, "group_id", few_groups=inputs.few_categories)
+    modes = inputs.modes()
     if profile.as_written:
         products = fill_categories_as_written(products, modes)
         products = with_keyword_as_written(products, inputs, modes, profile)
@@ -256,7 +285,7 @@ def master_rows(spark, root: str, categories: bool = False, trade_codes: bool =
     if titles:
         rows = with_titles(rows, CORRECTED)
     if categories:
-        rows = fill_categories(rows, category_modes(inputs.votes))
+        rows = fill_categories(rows, inputs.modes())
         rows = rows.withColumns({"level3_stored": F.col("level3"), "level3": F.col("level3_filled")})
     if trade_codes:
         rows = impute_trade_codes(attach_trade_codes(rows, clean_trade(Tables(spark, root).raw_trade())), "group_id")

@@ -14,7 +14,6 @@ from productmaster import functions as PF
 from productmaster.operators.base import clean_catalog, distinct_projection
 from productmaster.operators.enrich import (
     attach_trade_codes,
-    category_modes,
     fill_categories,
     fill_categories_as_written,
     impute_trade_codes,
@@ -60,7 +59,7 @@ def catalog_group_ids(spark, root: str) -> DataFrame:
 def category_gap_fill(spark, root: str) -> DataFrame:
     """Missing subcategory and UNSPSC code filled from the category's mode, then the feed's."""
     inputs, products = _products(spark, root, shared=True, cols=['level3', 'unspsccode'])
-    filled = fill_categories(products, category_modes(inputs.votes))
+    filled = fill_categories(products, inputs.modes())
     return filled.select(
         *KEY, F.col("level3_filled").alias("level3"), "unspsc", "level3_imputed", "unspsc_imputed"
     )
@@ -70,7 +69,7 @@ def category_gap_fill_as_written(spark, root: str) -> DataFrame:
     """Subcategory and UNSPSC code filled as the original workflow does (feed-wide modes,
     a null category erasing values)."""
     inputs, products = _products(spark, root, AS_WRITTEN, shared=True, cols=['level3', 'unspsccode'])
-    filled = fill_categories_as_written(products, category_modes(inputs.votes))
+    filled = fill_categories_as_written(products, inputs.modes())
     return filled.select(*KEY, F.col("level3_filled").alias("level3"), "unspsc")
 
 
@@ -180,14 +179,14 @@ def clean_descriptions(spark, root: str) -> DataFrame:
 def product_keywords(spark, root: str) -> DataFrame:
     """Keyword text (at most 50 characters) from category and filled subcategory."""
     inputs, products = _products(spark, root, shared=True, cols=['level3', 'unspsccode'])
-    filled = fill_categories(products, category_modes(inputs.votes))
+    filled = fill_categories(products, inputs.modes())
     return with_keyword_corrected(filled, CORRECTED).select(*KEY, "keyword")
 
 
 def product_keywords_as_written(spark, root: str) -> DataFrame:
     """Keyword text as the original workflow builds it, from the first unfiltered row."""
     inputs, products = _products(spark, root, AS_WRITTEN, shared=True, cols=[])
-    modes = category_modes(inputs.votes)
+    modes = inputs.modes()
     return with_keyword_as_written(products, inputs, modes, AS_WRITTEN).select(*KEY, "keyword")
 
 

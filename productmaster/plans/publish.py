@@ -1,8 +1,9 @@
 """Monthly publishing: ingest, raw archive, null profile, versioned master and run log.
 
-Every write is idempotent per version (dynamic partition overwrite), and the run log
-is appended only after the master commit, so a stopped run can simply be started
-again: the published table ends up exactly as after one uninterrupted run.
+Each run writes its versions to new folders and lists them in a log once they are
+complete (see ``sources.versions``). Readers open what the log names, so a stopped run can
+simply be started again: the published table ends up exactly as after one uninterrupted
+run. Neither publishing nor reading opens the versions of earlier runs.
 """
 
 from __future__ import annotations
@@ -10,27 +11,31 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from productmaster import functions as PF
-from productmaster.operators.base import base_candidates, clean_catalog, distinct_rows_by_feed
+from productmaster.operators.base import clean_catalog, distinct_rows_by_feed
+from productmaster.operators.sizing import broadcast_if_small
 from productmaster.operators.trade import clean_trade, header_lines
-from productmaster.plans.master import MASTER_COLUMNS, CatalogInputs, master_frame
-from productmaster.plans.products import conform_export
+from productmaster.plans.master import MASTER_COLUMNS, CatalogInputs, master_frame, master_schema
+from productmaster.plans.products import EXPORT_LAYOUT, conform_export
 from productmaster.plans.quality import null_profile_of, resolve_currency
 from productmaster.profiles import CORRECTED, Profile
 from productmaster.schemas import CATALOG_SCHEMA, FEED, TRADE_SCHEMA
 from productmaster.sources.storage import append_rows, checkpointed, fresh_folder, overwrite_partitions
 from productmaster.sources.tables import Tables, enforce_schema
+from productmaster.sources.versions import FeedVersions
 
 VERSION_KEYS = ["market", "year", "month", "currency"]
+BROADCAST_FEEDS = 1_000_000
 RUN_LOG_COLUMNS = ["run_date", "action", "version_label", "market", "location"]
 
 
 def _with_version(df: DataFrame, currency: DataFrame) -> DataFrame:
-    return df.join(currency, list(FEED), "inner").withColumns(
+    """``df`` with its version's columns; ``currency`` has one row per feed and is cheap to count."""
+    return df.join(broadcast_if_small(currency, BROADCAST_FEEDS), list(FEED), "inner").withColumns(
         {"year": F.year("feed_month"), "month": F.month("feed_month")}
     )
 
@@ -62,38 +67,10 @@ def ingest_trade_master(spark: SparkSession, root: str) -> DataFrame:
     return ingest_trade(Tables(spark, root).raw_trade(), f"{base}/clean", f"{base}/quarantine")
 
 
-def withdrawn_versions(feeds: DataFrame, current: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Versions stored at ``path`` for ``feeds`` that are not among the ``current`` ones.
-
-    A feed is resent in another currency, or its new master is empty: its old version must
-    not stay. Written along with new rows, these rows, which have nothing but their version,
-    replace the old content; readers leave them out.
-    """
-    spark = feeds.sparkSession
-    try:
-        stored = spark.read.format(fmt).option("header", True).load(path)
-    except AnalysisException as exc:
-        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return spark.createDataFrame([], "market string, year int, month int, currency string")
-    stored = stored.select("market", F.col("year").cast("int"), F.col("month").cast("int"), "currency").distinct()
-    return checkpointed(stored.join(feeds, VERSION_KEYS[:3], "left_semi").join(current, VERSION_KEYS, "left_anti"))
-
-
 def _versions_of(currency: DataFrame) -> DataFrame:
     return currency.select("market", F.year("feed_month").alias("year"), F.month("feed_month").alias("month"), "currency")
 
 
-def archive_feeds(raw: DataFrame, currency: DataFrame, path: str) -> None:
-    """Snapshot the stored feed rows, unchanged, by market, year, month and currency.
-
-    A feed that is archived again replaces its earlier snapshot, whatever its currency was.
-    """
-    versions = _versions_of(currency)
-    old = withdrawn_versions(versions, versions, path)
-    overwrite_partitions(_with_version(raw, currency).unionByName(old, allowMissingColumns=True), path, VERSION_KEYS)
-
-
 ARCHIVE_COLUMNS = [
     "row_ord", "market", "feed_month", "currency", "year", "month", "partnum", "ptitle", "qtyamount",
     "volumeprice", "curr", "units", "level2", "level3", "level4", "unspsccode", "eclass", "productimage",
@@ -101,27 +78,34 @@ ARCHIVE_COLUMNS = [
 ]
 
 
+def feed_versions(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> FeedVersions:
+    """Versions by market, year, month and currency; a feed resent in another currency replaces its old one."""
+    return FeedVersions(spark, path, schema, VERSION_KEYS, VERSION_KEYS[:3], fmt)
+
+
+def archive_versions(spark: SparkSession, path: str) -> FeedVersions:
+    types = {f.name: f.dataType for f in CATALOG_SCHEMA} | {"currency": T.StringType(), "year": T.IntegerType(), "month": T.IntegerType()}
+    return feed_versions(spark, path, T.StructType([T.StructField(c, types[c]) for c in ARCHIVE_COLUMNS]))
+
+
+def archive_feeds(raw: DataFrame, currency: DataFrame, path: str) -> None:
+    """Snapshot the stored feed rows, unchanged, by market, year, month and currency."""
+    archive_versions(raw.sparkSession, path).write(_with_version(raw, currency), _versions_of(currency))
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("row_ord").isNotNull()).select(
-        *[F.col(c).cast("int") if c in ("year", "month") else F.col(c) for c in ARCHIVE_COLUMNS]
-    )
+    """The latest snapshot of every feed."""
+    return archive_versions(spark, path).read()
 
 
 def archive_raw_feed(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot of each raw feed tagged with its resolved currency."""
     raw = Tables(spark, root).raw_catalog()
     path = fresh_folder(spark, "archive")
-    archive_feeds(raw, resolve_currency(raw), path)
+    archive_feeds(raw, checkpointed(resolve_currency(raw)), path)
     return read_archive(spark, path)
 
 
-def version_location(master_path: str) -> F.Column:
-    """Storage path of a version's partition."""
-    return F.format_string(
-        f"{master_path}/market=%s/year=%d/month=%d/currency=%s", F.col("market"), F.col("year"), F.col("month"), F.col("currency")
-    )
-
-
 class PublishRun:
     """One publish run of every feed found in the inputs, written below ``out``.
 
@@ -136,11 +120,11 @@ class PublishRun:
         self.run_date = run_date or dt.date.today()
         self.profile = profile
         self.on_step = on_step or (lambda step: None)
-        self._schema = None  # known once this run has built its master
-
-    @property
-    def master_path(self) -> str:
-        return f"{self.out}/master"
+        spark = tables.spark
+        versions = ["year int", "month int", "currency string"]
+        self.master = feed_versions(spark, f"{self.out}/master", master_schema(*versions, without=("feed_month",)))
+        labels = [T.StructField(label, T.StringType()) for label, _ in EXPORT_LAYOUT]
+        self.export = feed_versions(spark, f"{self.out}/export", T.StructType([*labels, *(self.master.schema[c] for c in VERSION_KEYS)]), "csv")
 
     @property
     def log_path(self) -> str:
@@ -157,51 +141,31 @@ class PublishRun:
         overwrite_partitions(null_profile_of(inputs.clean, deduplicated=dedup), f"{self.out}/null_profile", list(FEED))
         self.on_step("null_profile")
         wide = master_frame(inputs, self.tables.raw_trade(), self.tables.crosswalk(), self.tables.unit_dialects(), self.profile)
-        master = _with_version(wide.select(*MASTER_COLUMNS), currency).drop("feed_month")
-        self._schema = master.schema
-        filled = base_candidates(inputs.clean).select(*FEED).distinct().join(currency, list(FEED))
-        old = withdrawn_versions(_versions_of(currency), _versions_of(filled), self.master_path)
-        master = master.unionByName(old, allowMissingColumns=True)
+        published = self.publish(_with_version(wide.select(*MASTER_COLUMNS), currency), _versions_of(currency), "CREATED")
+        return published.select(*VERSION_KEYS, "version_label", F.col("rows").alias("product_count"))
+
+    def publish(self, master: DataFrame, versions: DataFrame, action: str) -> DataFrame:
+        """Write ``master`` rows as new versions, with the customer's sheet of each, and log them.
+
+        Returns the versions written, each with its label, rows and location.
+        """
         # Contiguous ranges of (version, item) per task: each task writes into one or a
         # few versions, so the file count follows the data size instead of being
         # tasks x versions, and a large version is still split over many tasks.
-        master = master.repartitionByRange(*VERSION_KEYS, "item_id")
-        overwrite_partitions(master, self.master_path, VERSION_KEYS)
+        written = self.master.write(master.drop("feed_month").repartitionByRange(*VERSION_KEYS, "item_id"), versions)
         self.on_step("master")
-        written = self.published().join(_versions_of(currency), VERSION_KEYS, "left_semi")
-        stale = withdrawn_versions(_versions_of(currency), written.select(*VERSION_KEYS).distinct(), f"{self.out}/export", "csv")
-        write_customer_export(written, f"{self.out}/export", stale)
+        self.export.write(conform_export(self.master.read(feeds=versions), lead=VERSION_KEYS), versions, written)
         self.on_step("export")
-        versions = self.versions(currency)
-        log = versions.select(
-            F.lit(self.run_date).alias("run_date"),
-            F.lit("CREATED").alias("action"),
-            "version_label",
-            "market",
-            version_location(self.master_path).alias("location"),
-        )
+        month = F.make_date("year", "month", F.lit(1))
+        written = written.withColumn("version_label", PF.version_tag(month, F.col("currency")))
+        log = written.select(F.lit(self.run_date).alias("run_date"), F.lit(action).alias("action"), "version_label", "market", "location")
         append_rows(log, self.log_path)
         self.on_step("run_log")
-        return versions
-
-    def versions(self, currency: DataFrame) -> DataFrame:
-        """One row per feed with its version label and the product count written."""
-        feeds = currency.withColumns({"year": F.year("feed_month"), "month": F.month("feed_month")})
-        written = self.published().groupBy(*VERSION_KEYS).agg(F.count("*").alias("product_count"))
-        written = written.select(*[F.col(c).cast("int") if c in ("year", "month") else F.col(c) for c in VERSION_KEYS], "product_count")
-        out = feeds.join(written, VERSION_KEYS, "left").fillna(0, ["product_count"])
-        return out.select(
-            "market", "year", "month", "currency",
-            PF.version_tag(F.col("feed_month"), F.col("currency")).alias("version_label"),
-            "product_count",
-        )
+        return written
 
     def published(self) -> DataFrame:
         """The master rows of all current versions."""
-        reader = self.tables.spark.read
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
-        return reader.parquet(self.master_path).where(F.col("min_qty").isNotNull())
+        return self.master.read()
 
     def run_log(self) -> DataFrame:
         return self.tables.spark.read.parquet(self.log_path).select(*RUN_LOG_COLUMNS)
@@ -210,8 +174,7 @@ class PublishRun:
 def publish_master_version(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
     """Publish every feed's master as a version; returns one row per version."""
     run = PublishRun(Tables(spark, root), fresh_folder(spark, "publish"), run_date)
-    versions = run.run()
-    return versions
+    return run.run()
 
 
 def feed_version_log(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
@@ -246,15 +209,11 @@ def republish_after_stop(spark: SparkSession, root: str, stop_after: str = "mast
     )
 
 
-def write_customer_export(versioned: DataFrame, path: str, withdrawn: DataFrame | None = None) -> None:
+def write_customer_export(versioned: DataFrame, path: str) -> None:
     """Write the customer's 62-column sheet per version as CSV with a header row.
 
     ``versioned`` holds master rows with market, year, month and currency. Nulls are
     written as empty cells. The labels keep their spaces and brackets, which is why the
-    sheet is text (CSV) rather than Parquet. A rerun replaces only its versions. Sheets of
-    ``withdrawn`` versions are left with their header and one blank row.
+    sheet is text (CSV) rather than Parquet. A rerun replaces only its versions.
     """
-    sheets = conform_export(versioned, lead=VERSION_KEYS)
-    if withdrawn is not None:
-        sheets = sheets.unionByName(withdrawn, allowMissingColumns=True)
-    overwrite_partitions(sheets, path, VERSION_KEYS, fmt="csv")
+    overwrite_partitions(conform_export(versioned, lead=VERSION_KEYS), path, VERSION_KEYS, fmt="csv")

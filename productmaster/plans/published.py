@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from productmaster import functions as PF
 from productmaster.plans.audit import reconcile
-from productmaster.plans.master import MASTER_COLUMNS, CatalogInputs, master_frame
+from productmaster.plans.master import MASTER_COLUMNS, CatalogInputs, master_frame, master_schema
 from productmaster.plans.products import KEY
 from productmaster.schemas import FEED
-from productmaster.sources.storage import checkpointed, fresh_folder, overwrite_partitions
+from productmaster.sources.storage import checkpointed, fresh_folder
 from productmaster.sources.tables import Tables
+from productmaster.sources.versions import FeedVersions
 
 
 def master_of(tables: Tables, catalog: DataFrame) -> DataFrame:
@@ -31,14 +32,8 @@ def received_in_time(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.unix_micros("received_at") < PF.start_of_next_month_micros(F.col("feed_month")))
 
 
-def write_versions(master: DataFrame, path: str) -> None:
-    """Replace the versions of exactly the feeds in ``master``."""
-    overwrite_partitions(master.repartitionByRange(*FEED, "item_id"), path, list(FEED))
-
-
-def read_versions(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored rows; a row without a minimum quantity marks a version left empty."""
-    return spark.read.schema(schema).parquet(path).where(F.col("min_qty").isNotNull())
+def master_versions(spark: SparkSession, path: str) -> FeedVersions:
+    return FeedVersions(spark, path, master_schema(), FEED, FEED)
 
 
 def compare_versions(stored: DataFrame, current: DataFrame) -> DataFrame:
@@ -64,7 +59,8 @@ def audit_and_republish(tables: Tables, path: str) -> DataFrame:
     """
     catalog = tables.raw_catalog()
     current = checkpointed(master_of(tables, catalog))
-    stored = read_versions(tables.spark, path, current.schema)
+    versions = master_versions(tables.spark, path)
+    stored = versions.read()
     mismatches = reconcile(stored, tables.shop_prices()).where(F.col("status") == "mismatch")
     counts = ["published", "missing", "surplus", "changed", "price_mismatches"]
     found = (
@@ -77,9 +73,8 @@ def audit_and_republish(tables: Tables, path: str) -> DataFrame:
     # Kept before the stored versions change.
     found = checkpointed(found)
     stale = found.where("stale").select(*FEED)
-    fresh = current.join(stale, list(FEED), "left_semi")
-    emptied = stale.join(current.select(*FEED).distinct(), list(FEED), "left_anti")
-    write_versions(fresh.unionByName(emptied, allowMissingColumns=True), path)
+    if not stale.isEmpty():
+        versions.write(current.join(stale, list(FEED), "left_semi").repartitionByRange(*FEED, "item_id"), stale)
     return found
 
 
@@ -87,5 +82,6 @@ def published_version_audit(spark: SparkSession, root: str) -> DataFrame:
     """Publish every version from the rows that arrived in time, then audit and renew it."""
     tables = Tables(spark, root)
     path = fresh_folder(spark, "published")
-    write_versions(master_of(tables, received_in_time(tables.raw_catalog())), path)
+    in_time = received_in_time(tables.raw_catalog())
+    master_versions(spark, path).write(master_of(tables, in_time).repartitionByRange(*FEED, "item_id"), in_time.select(*FEED).distinct())
     return audit_and_republish(tables, path)

@@ -110,3 +110,25 @@ def test_rerun_after_a_failure_inside_a_write(spark, delivery, tmp_path):
     assert state() == complete and run.run_log().count() == 2
     run.run()
     assert state() == complete and run.published().count() == 6 and run.run_log().count() == 4
+
+
+def test_only_listed_versions_are_opened_and_earlier_ones_stay_readable(spark, tmp_path):
+    out = str(tmp_path / "out")
+    april = dt.date(2026, 4, 1)
+    runs = []
+    for n, (rows, curr) in enumerate([([("A", 2.0), ("B", 3.0)], "Euro"), ([("A", 2.5)], "Dollar"), ([("A", 0.0)], "Euro")]):
+        catalog = [catalog_row(i, item, 1, price, "Optics", curr=curr) for i, (item, price) in enumerate(rows)]
+        if not n:
+            catalog.append(catalog_row(9, "C", 1, 1.0, "Optics", month=april))
+        run = PublishRun(Tables(spark, write_delivery(spark, str(tmp_path), catalog)), out)
+        run.run()
+        runs.append(run.master.versions().agg(F.max("run")).first()[0])
+
+    def rows(as_of):
+        return sorted((r["month"], r["currency"], r["item_id"], r["price"]) for r in run.master.read(as_of).collect())
+
+    assert rows(runs[0]) == [(3, "EUR", "A", 2.0), (3, "EUR", "B", 3.0), (4, "EUR", "C", 1.0)]
+    assert rows(runs[1]) == [(3, "USD", "A", 2.5), (4, "EUR", "C", 1.0)]
+    assert rows(None) == rows(runs[2]) == [(4, "EUR", "C", 1.0)]
+    assert all("month=4" in path for path in run.published().inputFiles()) and len(run.published().inputFiles()) == 1
+    assert spark.read.parquet(f"{out}/master").where("min_qty IS NULL").count() == 0

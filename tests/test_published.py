@@ -6,7 +6,7 @@ from productmaster.plans.audit import published_prices, run_price_audit
 from productmaster.plans.customer_lists import customer_product_lists
 from productmaster.plans.master import build_master, master_rows
 from productmaster.plans.publish import PublishRun
-from productmaster.plans.published import audit_and_republish, master_of, read_versions, received_in_time, write_versions
+from productmaster.plans.published import audit_and_republish, master_of, master_versions, received_in_time
 from productmaster.schemas import FEED
 from productmaster.sources.tables import Tables
 from tests.fixtures import MONTH, catalog_row, write_delivery
@@ -25,11 +25,12 @@ def test_late_rows_make_a_version_stale_until_it_is_republished(spark, tmp_path)
     shop = [("A", "DE", dt.datetime(2026, 3, 9), 9.0, "EUR")]
     root, path = write_delivery(spark, str(tmp_path), rows, shop=shop), str(tmp_path / "published")
     tables = Tables(spark, root)
-    write_versions(master_of(tables, received_in_time(tables.raw_catalog())), path)
+    in_time = received_in_time(tables.raw_catalog())
+    master_versions(spark, path).write(master_of(tables, in_time), in_time.select(*FEED).distinct())
     found = {r["feed_month"]: tuple(r)[2:] for r in audit_and_republish(tables, path).collect()}
     assert found == {MONTH: (1, 1, 0, 0, 1, True), APRIL: (1, 0, 0, 0, 0, False), MAY: (0, 1, 0, 0, 0, True)}
     current = build_master(spark, root)
-    stored = read_versions(spark, path, current.schema).select(*current.columns)
+    stored = master_versions(spark, path).read().select(*current.columns)
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, current.collect()), key=str)
     again = audit_and_republish(tables, path)
     assert again.where("stale").count() == 0 and again.count() == 3
@@ -39,7 +40,7 @@ def test_damaged_version_is_found_and_emptied(spark, tmp_path):
     full = Tables(spark, write_delivery(spark, str(tmp_path), [catalog_row(0, "A", 1, 2.0, "Optics")]))
     unpriced = Tables(spark, write_delivery(spark, str(tmp_path), [catalog_row(0, "A", 1, 0.0, "Optics")]))
     path = str(tmp_path / "published")
-    write_versions(master_of(full, full.raw_catalog()), path)
+    master_versions(spark, path).write(master_of(full, full.raw_catalog()), full.raw_catalog().select(*FEED))
     assert [tuple(r)[2:] for r in audit_and_republish(unpriced, path).collect()] == [(1, 0, 1, 0, 0, True)]
     assert [tuple(r)[2:] for r in audit_and_republish(unpriced, path).collect()] == [(0, 0, 0, 0, 0, False)]
 

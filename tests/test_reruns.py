@@ -31,7 +31,7 @@ def test_resent_feed_replaces_its_version_in_another_currency(spark, tmp_path):
     assert left == [(3, "USD", "A"), (4, "EUR", "C")]
     kept = sorted((r["month"], r["currency"], r["partnum"]) for r in read_archive(spark, f"{out}/archive").collect())
     assert kept == left
-    sheets = spark.read.option("header", True).csv(f"{out}/export").dropna("all", subset=["ORDER_UNIT"])
+    sheets = run.export.read()
     assert sorted((r["month"], r["currency"]) for r in sheets.select("month", "currency").collect()) == [(3, "USD"), (4, "EUR")]
 
 

@@ -3,6 +3,7 @@
 import csv
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from productmaster.plans.master import master_from_tables
@@ -10,6 +11,7 @@ from productmaster.plans.publish import write_customer_export
 from productmaster.plans.quality import resolve_currency
 from productmaster.schemas import CATALOG_SCHEMA
 from productmaster.sources.tables import Tables, read_catalog
+from productmaster.sources.versions import NothingPublished
 from tests.fixtures import eight_row_example, write_delivery
 
 
@@ -48,6 +50,9 @@ def test_command_line_master_and_audit(spark, data_dir, tmp_path):
     main(["master", "--input", root, "--output", str(tmp_path / "master")])
     written = spark.read.parquet(str(tmp_path / "master"))
     assert written.count() > 0 and {"market", "feed_month", "item_id", "price"} <= set(written.columns)
+    with pytest.raises(NothingPublished):
+        main(["audit", "--input", root, "--output", str(tmp_path / "audit"), "--one-in", "50"])
+    main(["publish", "--input", root, "--output", str(tmp_path / "audit")])
     main(["audit", "--input", root, "--output", str(tmp_path / "audit"), "--one-in", "50"])
     verdicts = spark.read.parquet(str(tmp_path / "audit" / "verdicts"))
     assert verdicts.count() == written.select("market", "feed_month").distinct().count()
