@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+TEXTS_AT_ONCE = 1000
 WHITE_SPACE = r"\x20\x09-\x0D"
 #: Byte by byte: letters in lower case, digits and everything beyond ASCII stay; the rest parts words.
 TO_WORDS = bytes(c if chr(c).isdigit() and c < 128 or c >= 128 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
@@ -20,6 +21,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def send_few_texts_at_once(spark: SparkSession) -> None:
+    """Let this session send at most ``TEXTS_AT_ONCE`` rows at a time to Python, since texts may be long.
+
+    A batch is held several times over, by the JVM, in transit and in Python. A lower setting stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXTS_AT_ONCE:
+        spark.conf.set(name, str(TEXTS_AT_ONCE))
+
+
 def row_and(docs: DataFrame, **columns) -> DataFrame:
     """``docs`` with each row kept whole in ``row``, beside the given working columns.
 

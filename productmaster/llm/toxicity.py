@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from productmaster.llm.corpus import read_table, row_and
+from productmaster.llm.corpus import read_table, row_and, send_few_texts_at_once
 from productmaster.sources.storage import checkpointed
 
 #: Insults by theme; each list is one voter.
@@ -243,6 +243,7 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     model covers all of ``docs``. The classifier is fitted on at most ``MOST_LABELLED`` rows,
     chosen by the hash of their keys: labelled ones or, if there are none, any.
     """
+    send_few_texts_at_once(docs.sparkSession)
     known = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col(key)) & F.col(key).isNotNull())
     known = known.groupBy(F.col(key).alias("key")).agg(F.max("toxic").alias("toxic"))
     fitted = known.orderBy(F.xxhash64("key"), "key").limit(MOST_LABELLED)
