@@ -11,11 +11,12 @@ neighbours at the least cosine are made up for them and must be reached as well.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from productmaster.llm.corpus import read_table
@@ -81,20 +82,24 @@ def _codebook(vectors: np.ndarray, codes: int, rounds: int = 12) -> np.ndarray:
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
-    """The vectors at length 1, in double precision."""
+    """The vectors at length 1, in double precision; single numbers get a zero beside them."""
     stacked = np.stack(vectors.to_numpy()).astype(np.float64)
+    if stacked.shape[1] == 1:
+        stacked = np.hstack([stacked, np.zeros_like(stacked)])
     stacked /= np.abs(stacked).max(axis=1, keepdims=True)
     return stacked / np.sqrt((stacked**2).sum(axis=1, keepdims=True))
 
 
-def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """(key, same, vector) of the rows that can link; ``same`` is equal for equal vectors."""
+def can_link(key: str, vector: str) -> Column:
+    """Whether a row has a key and a vector of finite numbers that are not all zero."""
     value = F.col(vector)
     bad = F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = rows.where(F.col(key).isNotNull() & value.isNotNull()).where(~bad & F.exists(value, lambda x: x != 0))
-    return usable.select(
-        F.col(key).cast("long").alias("key"), F.struct(F.xxhash64(value), F.xxhash64(F.lit("same"), value)).alias("same"), value.alias("vector")
-    )
+    return F.coalesce(F.col(key).isNotNull() & value.isNotNull() & ~bad & F.exists(value, lambda x: x != 0), F.lit(False))
+
+
+def same_vector(vector: str) -> Column:
+    """Equal for equal vectors only."""
+    return F.struct(F.xxhash64(vector), F.xxhash64(F.lit("same"), vector))
 
 
 def visits_to(order: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -104,7 +109,7 @@ def visits_to(order: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return np.where(order[at] == cells, at + 1, len(order) + 1)
 
 
-def fitted_index(stored: DataFrame, least_cosine: float, target_recall: float) -> MultiIndex | None:
+def fitted_index(stored: DataFrame, least_cosine: float, target_recall: float) -> MultiIndex:
     """Codebooks from a bounded sample, and the visits that the target recall takes over all rows.
 
     Where the most visits miss too many links, as in a large group of near copies that takes
@@ -113,8 +118,6 @@ def fitted_index(stored: DataFrame, least_cosine: float, target_recall: float) -
     """
     total = stored.count()
     sample = stored.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toPandas()
-    if not total:
-        return None
     vectors = _unit(sample["vector"])
     codes = int(np.clip(np.sqrt(total / CELL_ROWS), 1, MOST_CODES))
     queries, ids = vectors[:RECALL_QUERIES], sample["id"].to_numpy()[:RECALL_QUERIES]
@@ -216,25 +219,30 @@ def near_vector_groups(
     """(key, n_links, component_id) of every row of ``rows``.
 
     Vectors that are null, zero or hold null or non-finite numbers link with nothing, nor do
-    vectors without a key. Equal vectors are compared once and count as often as they occur.
+    vectors without a key. Vectors link only with others of as many numbers. Equal vectors are
+    compared once and count as often as they occur. Rows that repeat a key with another vector
+    have links of their own, unless it is the smallest key of both vectors: then these add up.
     """
-    usable = usable_vectors(rows, key, vector)
+    linkable, keys = can_link(key, vector), F.col(key).cast("long").alias("key")
+    usable = rows.where(linkable).select(keys, same_vector(vector).alias("same"), F.col(vector).alias("vector"))
     stored = checkpointed(usable.groupBy("same").agg(F.min("key").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
-    index = fitted_index(stored, least_cosine, target_recall)
     groups = stored.select("same", "id", (F.col("copies") - 1).alias("copies"))
-    if index:
-        links = checkpointed(near_links(stored, index, least_cosine))
+    found = []
+    # Vectors of one table mostly have one length.
+    for length in [r["length"] for r in stored.select(F.size("vector").alias("length")).distinct().collect()]:
+        comparable = stored.where(F.size("vector") == length)
+        found.append(near_links(comparable, fitted_index(comparable, least_cosine, target_recall), least_cosine))
+    if found:
+        links = checkpointed(functools.reduce(DataFrame.unionByName, found))
         others = links.groupBy("id").agg(F.sum("n_links").alias("others"))
         labels = components_of_links(links, "id", "near").withColumnRenamed("node", "id")
         groups = groups.join(others, "id", "left").join(labels, "id", "left")
     else:
         groups = groups.withColumns({"others": F.lit(0), "label": F.col("id")})
-    linked = usable.select("key", "same").join(groups, "same").select(
-        F.col("key").alias("_key"), (F.col("copies") + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("label", "id").alias("component_id")
-    )
-    return rows.select(F.col(key).alias("key")).join(linked.distinct(), F.col("key") == F.col("_key"), "left").select(
-        F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "key").alias("component_id")
-    )
+    n_links = (F.col("copies") + F.coalesce("others", F.lit(0))).cast("long").alias("n_links")
+    linked = usable.select("key", "same").join(groups, "same").select("key", n_links, F.coalesce("label", "id").alias("component_id"))
+    alone = rows.where(~linkable).select(keys, F.lit(0).cast("long").alias("n_links"), keys.alias("component_id"))
+    return linked.unionByName(alone).withColumnRenamed("key", key)
 
 
 def near_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -183,12 +183,14 @@ def write_pieces(
                 bounds = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):
                     own = ids[4 * a : 4 * b]
-                    rows.append((None if pd.isna(doc) else int(doc), piece, a, b - a, zlib.crc32(own), shard, seen[b - a], own if keep_ids else None))
+                    rows.append((doc, piece, a, b - a, zlib.crc32(own), shard, seen[b - a], own if keep_ids else None))
                     seen[b - a] += 1
-            done = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECE.split(", ")])
-            yield done.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PIECE.split(", ")])
 
-    docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInPandas(cut, PIECE).write.parquet(path)
+    # Keys go as text, since pandas would turn long ones beside a null into floats.
+    texts = docs.select(F.col(key).cast("long").cast("string").alias("key"), F.col(text).alias("text"))
+    pieces = texts.mapInPandas(cut, PIECE.replace("doc_id long", "doc_id string"))
+    pieces.withColumn("doc_id", F.col("doc_id").cast("long")).write.parquet(path)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, **options) -> DataFrame:

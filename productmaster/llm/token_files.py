@@ -33,7 +33,8 @@ SEGMENT = (
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, key: str = "doc_id", text: str = "text") -> None:
     """Encode every text of ``docs``, append ``end_id`` to each, and write them to a new folder.
 
-    Shards follow the order of ``key``, null first. Null texts have no ids but the end id.
+    Shards follow the order of ``key``, null first, and rows that repeat a key that of their
+    texts. Null texts have no ids but the end id.
     ``tokenizer`` is the path of a tokenizer file that all executors can read.
     """
 
@@ -59,8 +60,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             yield flush()
 
     ordered = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    ordered = ordered.repartitionByRange(F.col("key").asc_nulls_first()).sortWithinPartitions(F.col("key").asc_nulls_first())
-    ordered.mapInPandas(build, SEGMENT).write.option("compression", "zstd").parquet(path)
+    ordered = ordered.repartitionByRange(F.col("key").asc_nulls_first()).sortWithinPartitions(F.col("key").asc_nulls_first(), "text")
+    # As text, since pandas would turn long keys beside a null into floats.
+    ordered.withColumn("key", F.col("key").cast("string")).mapInPandas(build, SEGMENT).write.option("compression", "zstd").parquet(path)
 
 
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
@@ -105,7 +107,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     # One row per segment meets here, never documents.
     before = F.sum("n").over(Window.orderBy("shard", "segment").rowsBetween(Window.unboundedPreceding, -1))
     starts = segments.select("shard", "segment", "n").select("shard", "segment", F.coalesce(before, F.lit(0)).alias("before"))
-    stored = segments.mapInPandas(decode, "shard int, segment int, doc_id long, within long, ids binary")
+    named = segments.withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
+    stored = named.mapInPandas(decode, "shard int, segment int, doc_id long, within long, ids binary")
     return stored.join(starts, ["shard", "segment"]).select("doc_id", (F.col("before") + F.col("within")).alias("start"), "ids")
 
 

@@ -1,6 +1,6 @@
 import numpy as np
 
-from productmaster.llm.near_vectors import MultiIndex, near_vector_groups
+from productmaster.llm.near_vectors import MultiIndex, near_embeddings, near_vector_groups
 
 SCHEMA = "vec_id long, embedding array<float>, id string, cells string"
 
@@ -37,6 +37,20 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert near_vector_groups(frame.limit(0)).count() == 0
 
 
+def test_vectors_of_several_lengths_and_repeated_keys(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.1, 0.0]), (5, [3.0]), (6, [4.0]), (7, [-4.0]), (8, []), (2, [0.0, 1.0]), (9, [0.0, 2.0])]
+    frame = spark.createDataFrame([(i, v, "a", "b") for i, v in rows], SCHEMA)
+    got = sorted(map(tuple, near_vector_groups(frame, target_recall=1.0).collect()))
+    assert [r[0] for r in got] == sorted(i for i, _ in rows)
+    assert {r for r in got if r[0] not in (2, 9)} == {(1, 1, 1), (3, 1, 3), (4, 1, 3), (5, 1, 5), (6, 1, 5), (7, 0, 7), (8, 0, 8)}
+
+
+def test_written_table_gives_links_groups_and_what_to_keep(spark, tmp_path):
+    spark.createDataFrame([(3, [1.0, 0.0]), (5, [2.0, 0.0]), (7, [0.0, 1.0])], "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = near_embeddings(spark, str(tmp_path)).select("vec_id", "n_links", "component_id", "kept")
+    assert sorted(map(tuple, got.collect())) == [(3, 1, 3, True), (5, 1, 3, False), (7, 0, 7, True)]
+
+
 def links_found(spark, vectors):
     x = np.array(vectors, np.float32)
     rows = near_vector_groups(spark.createDataFrame([(n, v.tolist(), "a", "b") for n, v in enumerate(x)], SCHEMA)).collect()

@@ -72,3 +72,8 @@ def test_pieces_cover_documents(spark, tokenizer_dir):
         ends[r["sequence_id"]] += r["length"]
     assert max(ends.values()) <= 2048
     assert pack_documents(frame.limit(0), path).count() == 0
+
+
+def test_long_keys_beside_null_keep_their_digits(spark, tokenizer_dir):
+    frame = spark.createDataFrame([(None, "x"), (2**53 + 1, "a")], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in pack_documents(frame, f"{tokenizer_dir}/byte_bpe_50k.json").collect()} == {None, 2**53 + 1}

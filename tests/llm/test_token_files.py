@@ -1,8 +1,10 @@
+import zlib
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from productmaster.llm.token_files import read_documents, token_counts, write_token_files
+from productmaster.llm.token_files import read_documents, token_counts, token_file_digest, write_token_files
 from productmaster.llm.wavelet import WaveletMatrix
 
 
@@ -45,3 +47,18 @@ def test_empty_table_and_repeated_keys(spark, tokenizer_dir, tmp_path):
     assert sorted((r["start"], r["doc_id"] or 0) for r in read_documents(spark, f"{tmp_path}/few").collect()) == [(0, 0), (3, 1), (5, 1)]
     write_token_files(frame.limit(0), f"{tmp_path}/none", path)
     assert read_documents(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_long_keys_beside_null_keep_their_digits(spark, tokenizer_dir, tmp_path):
+    path, long = f"{tokenizer_dir}/word_bpe_49k.json", 2**53 + 1
+    frame = spark.createDataFrame([(None, "x"), (long, "a"), (long, None)], "doc_id long, text string").coalesce(1)
+    write_token_files(frame, f"{tmp_path}/long", path)
+    rows = read_documents(spark, f"{tmp_path}/long").orderBy("start").collect()
+    assert [(r["doc_id"], len(r["ids"]) // 4) for r in rows] == [(None, 2), (long, 1), (long, 2)]
+
+
+def test_written_table_gives_places_and_checksums(spark, tmp_path):
+    spark.createDataFrame([(4, None), (2, "")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    end = zlib.crc32((1).to_bytes(4, "little"))
+    got = token_file_digest(spark, str(tmp_path)).select("doc_id", "start", "n_tokens", "ids_crc32")
+    assert sorted(map(tuple, got.collect())) == [(2, 0, 1, end), (4, 1, 1, end)]
