@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.productmaster.output.dir"
 
+#: Sheets for customers: blanks for nulls, values with their surrounding white space, quotes doubled as spreadsheets expect.
+SHEET_READ = {"header": True, "multiLine": True, "escape": '"'}
+SHEET_WRITE = {"header": True, "nullValue": "", "emptyValue": "", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 class NoSharedFolder(RuntimeError):
     """Neither an output folder nor a checkpoint folder is configured."""
@@ -58,7 +62,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
         .format(fmt)
     )
     if fmt == "csv":
-        writer = writer.option("header", True).option("nullValue", "").option("emptyValue", "")
+        writer = writer.options(**SHEET_WRITE)
     writer.save(path)
 
 

@@ -8,15 +8,25 @@ leaves no old version behind, and earlier states stay readable.
 
 from __future__ import annotations
 
+import functools
 import time
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from productmaster.sources.storage import append_rows, checkpointed
+from productmaster.sources.storage import SHEET_READ, SHEET_WRITE, append_rows, checkpointed
+
+
+#: Written as % and their code in the names of partition folders.
+ESCAPED = "%\"#'*/:=?\\{[]^\x7f" + "".join(map(chr, range(1, 32)))
+
+
+def folder_name(value: Column) -> Column:
+    """``value`` as it stands in the name of its partition's folder."""
+    return functools.reduce(lambda name, c: F.replace(name, F.lit(c), F.lit(f"%{ord(c):02X}")), ESCAPED, value.cast("string"))
 
 
 class NothingPublished(RuntimeError):
@@ -26,7 +36,7 @@ class NothingPublished(RuntimeError):
 class FeedVersions:
     """The versions below ``path``; ``feed`` names what a new version replaces, ``by`` all columns of its folders.
 
-    The values of ``by`` are plain codes, numbers and dates, as they stand in folder names.
+    The values of ``by`` are never null or empty.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, by: Sequence[str], feed: Sequence[str], fmt: str = "parquet"):
@@ -43,11 +53,11 @@ class FeedVersions:
         folder = f"{self.path}/run={run}"
         writer = rows.write.partitionBy(*self.by).format(self.fmt)
         if self.fmt == "csv":
-            writer = writer.options(header=True, nullValue="", emptyValue="")
+            writer = writer.options(**SHEET_WRITE)
         writer.save(folder)
         if counts is None:
             counts = self._open([folder]).groupBy(*self.by).agg(F.count("*").alias("rows"))
-        place = F.concat(F.lit(folder), *[F.concat(F.lit(f"/{c}="), F.col(c).cast("string")) for c in self.by])
+        place = F.concat(F.lit(folder), *[F.concat(F.lit(f"/{c}="), folder_name(F.col(c))) for c in self.by])
         lines = versions.select(*self.by).join(counts.select(*self.by, "rows"), self.by, "left").select(
             *self.by, F.lit(run).alias("run"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), place.alias("location")
         )
@@ -82,5 +92,5 @@ class FeedVersions:
     def _open(self, places: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).format(self.fmt).option("basePath", self.path)
         if self.fmt == "csv":
-            reader = reader.options(header=True, multiLine=True)
+            reader = reader.options(**SHEET_READ)
         return reader.load(places).select(*[f"`{c}`" for c in self.schema.names])
