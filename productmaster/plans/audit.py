@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from productmaster import functions as PF
@@ -73,20 +73,24 @@ def latest_observations(shop: DataFrame) -> DataFrame:
     return best.select("item_id", "market", "obs_month", F.col("_b.observed_price").alias("observed_price"))
 
 
+def price_status(tolerance: float) -> Column:
+    """How a published price compares with the observed one; 'missing' where either is unknown."""
+    return (
+        F.when(F.col("price").isNull() | F.col("observed_price").isNull(), F.lit("missing"))
+        .when(F.abs(F.col("observed_price") - F.col("price")) <= F.lit(tolerance + 1e-9), F.lit("match"))
+        .otherwise(F.lit("mismatch"))
+    )
+
+
 def reconcile(master: DataFrame, shop: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Each master row with the shop's price of that market and month and a status."""
     obs = latest_observations(shop).select(
         F.col("item_id").alias("_item"), F.col("market").alias("_market"), F.col("obs_month").alias("_month"),
-        "observed_price", F.lit(True).alias("_obs"),
+        "observed_price",
     )
     cond = (master["item_id"] == obs["_item"]) & (master["market"] == obs["_market"]) & (master["feed_month"] == obs["_month"])
     joined = master.join(obs, cond, "left")
-    status = (
-        F.when(F.col("_obs").isNull() | F.col("price").isNull() | F.col("observed_price").isNull(), F.lit("missing"))
-        .when(F.abs(F.col("observed_price") - F.col("price")) <= F.lit(tolerance + 1e-9), F.lit("match"))
-        .otherwise(F.lit("mismatch"))
-    )
-    return joined.withColumn("status", status).drop("_item", "_market", "_month", "_obs")
+    return joined.withColumn("status", price_status(tolerance)).drop("_item", "_market", "_month")
 
 
 def price_reconciliation(spark, root: str, tolerance: float = 0.01) -> DataFrame:
@@ -96,6 +100,31 @@ def price_reconciliation(spark, root: str, tolerance: float = 0.01) -> DataFrame
     return reconcile(master, tables.shop_prices(), tolerance).select(*KEY, "price", "observed_price", "status")
 
 
+def last_known_prices(master: DataFrame, shop: DataFrame) -> DataFrame:
+    """Each master row with the last price that the shop showed by the end of its feed's month.
+
+    Prices of earlier months count where the month itself has none; ``days_old`` tells how
+    many whole days before the month's end the price was seen. Versions and observations are
+    put in one order per product, where each month has one of either at most, so no range
+    of times is joined.
+    """
+    priced = observed_months(shop.where(F.col("item_id").isNotNull() & F.col("observed_price").isNotNull()))
+    last = F.max(F.struct("observed_at", "observed_price")).alias("seen")
+    seen = priced.groupBy("market", "item_id", F.col("obs_month").alias("feed_month")).agg(last)
+    versions = master.select(*KEY, "price", F.lit(True).alias("published"))
+    both = versions.unionByName(seen.withColumn("published", F.lit(False)), allowMissingColumns=True)
+    so_far = Window.partitionBy("market", "item_id").orderBy("feed_month", "published").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = both.withColumn("seen", F.last("seen", ignorenulls=True).over(so_far)).where("published")
+    age = PF.start_of_next_month_micros(F.col("feed_month")) - F.unix_micros("seen.observed_at")
+    return known.select(*KEY, "price", "seen.observed_price", F.floor(age / F.lit(86_400_000_000)).cast("int").alias("days_old"))
+
+
+def price_reconciliation_as_published(spark, root: str, tolerance: float = 0.01) -> DataFrame:
+    """Each published single-unit price against the last price the shop had shown by then."""
+    known = last_known_prices(master_rows(spark, root), Tables(spark, root).shop_prices())
+    return known.select(*KEY, "price", "observed_price", "days_old", price_status(tolerance).alias("status"))
+
+
 def published_prices(published: DataFrame, base: DataFrame) -> DataFrame:
     """The prices of published versions as stored, with each product's place in its feed."""
     month = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1))
