@@ -18,8 +18,8 @@ from productmaster.operators.enrich import valid_at_publication
 from productmaster.operators.sizing import broadcast_if_small
 from productmaster.operators.trade import HEADER_ITEM
 from productmaster.plans.products import KEY, base_tier_products
-from productmaster.plans.upserts import VersionedTable
 from productmaster.schemas import NULL_TOKENS
+from productmaster.sources.merged import MergedTable
 from productmaster.sources.storage import fresh_folder, overwrite_partitions
 from productmaster.sources.tables import Tables
 
@@ -85,9 +85,8 @@ def merge_deliveries(lines: DataFrame, path: str) -> DataFrame:
     """
     rows, quarantined = sheet_rows(lines)
     overwrite_partitions(quarantined, f"{path}/quarantine", ["delivery_id"])
-    history = VersionedTable(lines.sparkSession, f"{path}/codes")
-    stored = history.read()
-    history.write_next(codes_by_delivery(rows if stored is None else stored.unionByName(rows)))
+    history = MergedTable(lines.sparkSession, f"{path}/codes", codes_by_delivery)
+    history.merge(rows)
     return code_periods(history.read())
 
 

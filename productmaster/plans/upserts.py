@@ -1,58 +1,23 @@
 """Persistent current-state tables maintained by merging deliveries.
 
-Plain Parquet has no MERGE, so each merge reads the current version, combines it with
-the incoming rows in one aggregate keyed by the table key, and writes the result as
-the next version. A small list of finished versions tells readers which folder is the
-newest, so older ones are never opened. The combine functions are commutative,
-associative and idempotent (max, min, set union), so merging deliveries one at a time in
-any order, all at once, or twice gives the same table.
+Rows are combined by functions that do not depend on order and may meet a row twice (max,
+min, set union), so merging deliveries one at a time in any order, all at once, or twice
+gives the same table. A merge writes the delivered rows only (see ``sources.merged``).
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from productmaster.operators.trade import clean_trade
 from productmaster.plans.master import master_rows
-from productmaster.sources.storage import append_rows, fresh_folder
+from productmaster.sources.merged import MergedTable
+from productmaster.sources.storage import fresh_folder
 from productmaster.sources.tables import Tables
 
-
-class VersionedTable:
-    """A table stored as numbered full versions below one folder, with a list of them."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def latest_version(self) -> int | None:
-        try:
-            versions = self.spark.read.schema("version long").parquet(f"{self.path}/versions")
-            return versions.agg(F.max("version").alias("v")).first()["v"]
-        except AnalysisException as exc:
-            # A table that has not been written yet has no version.
-            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
-            raise
-
-    def read(self) -> DataFrame | None:
-        v = self.latest_version()
-        return None if v is None else self.spark.read.parquet(f"{self.path}/version={v}")
-
-    def write_next(self, df: DataFrame) -> int:
-        """Write ``df`` as a new version. Version numbers come from the clock (kept above
-        the latest), so a retry after a failed write never meets that write's leftovers.
-        Readers see the version once it is complete and listed."""
-        v = max((self.latest_version() or 0) + 1, time.time_ns() // 1_000_000)
-        df.write.parquet(f"{self.path}/version={v}")
-        append_rows(self.spark.range(v, v + 1, 1, 1).withColumnRenamed("id", "version"), f"{self.path}/versions")
-        return v
-
-
 # Columns carried from the latest month of a product.
 CURRENT_COLUMNS = ("price", "order_unit", "eccn", "eclass5_1")
 
@@ -73,9 +38,8 @@ def master_state_rows(master: DataFrame) -> DataFrame:
     )
 
 
-def merge_current_master(state: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Combine stored rows and incoming master rows per (market, item_id)."""
-    rows = incoming if state is None else state.unionByName(incoming)
+def merge_current_master(rows: DataFrame) -> DataFrame:
+    """One row per (market, item_id): the latest month's values and all months seen."""
     merged = rows.groupBy("market", "item_id").agg(
         F.max(F.struct("last_month", "merged_at", *CURRENT_COLUMNS)).alias("_last"),
         F.min("first_month").alias("first_month"),
@@ -87,9 +51,12 @@ def merge_current_master(state: DataFrame | None, incoming: DataFrame) -> DataFr
     )
 
 
-def upsert_current_master(table: VersionedTable, master: DataFrame) -> DataFrame:
-    merged = merge_current_master(table.read(), master_state_rows(master))
-    table.write_next(merged)
+def current_master_table(spark: SparkSession, path: str) -> MergedTable:
+    return MergedTable(spark, path, merge_current_master)
+
+
+def upsert_current_master(table: MergedTable, master: DataFrame) -> DataFrame:
+    table.merge(master_state_rows(master))
     return current_master_view(table.read())
 
 
@@ -104,7 +71,7 @@ def current_master_upsert(spark: SparkSession, root: str, path: str | None = Non
 
     Without a path a new table is started.
     """
-    table = VersionedTable(spark, path or fresh_folder(spark, "current_master"))
+    table = current_master_table(spark, path or fresh_folder(spark, "current_master"))
     return upsert_current_master(table, master_rows(spark, root, trade_codes=True))
 
 
@@ -113,9 +80,8 @@ def trade_state_rows(trade: DataFrame) -> DataFrame:
     return trade.where(F.col("item_number").isNotNull()).select("item_number", "row_ord", "updated_at", "commodity", "eccn")
 
 
-def merge_trade_codes(state: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Stored and incoming lines, each item's line kept once in its latest form."""
-    rows = incoming if state is None else state.unionByName(incoming)
+def merge_trade_codes(rows: DataFrame) -> DataFrame:
+    """Each item's lines, every one kept once in its latest form."""
     latest = F.max(F.struct("updated_at", "commodity", "eccn")).alias("line")
     return rows.groupBy("item_number", "row_ord").agg(latest).select("item_number", "row_ord", "line.*")
 
@@ -128,8 +94,8 @@ def trade_codes_view(state: DataFrame) -> DataFrame:
     )
 
 
-def upsert_trade_codes(table: VersionedTable, trade_clean: DataFrame) -> DataFrame:
-    table.write_next(merge_trade_codes(table.read(), trade_state_rows(trade_clean)))
+def upsert_trade_codes(table: MergedTable, trade_clean: DataFrame) -> DataFrame:
+    table.merge(trade_state_rows(trade_clean))
     return trade_codes_view(table.read())
 
 
@@ -138,5 +104,5 @@ def trade_codes_upsert(spark: SparkSession, root: str, path: str | None = None)
 
     Without a path a new table is started.
     """
-    table = VersionedTable(spark, path or fresh_folder(spark, "trade_codes"))
+    table = MergedTable(spark, path or fresh_folder(spark, "trade_codes"), merge_trade_codes)
     return upsert_trade_codes(table, clean_trade(Tables(spark, root).raw_trade()))

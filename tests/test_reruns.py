@@ -9,7 +9,7 @@ from productmaster.operators.units import attach_customer_unit, with_unit_names
 from productmaster.plans.audit import run_price_audit
 from productmaster.plans.publish import PublishRun, archive_feeds, read_archive
 from productmaster.plans.quality import resolve_currency
-from productmaster.plans.upserts import VersionedTable, upsert_current_master
+from productmaster.plans.upserts import current_master_table, upsert_current_master
 from productmaster.sources.tables import Tables
 from tests.fixtures import catalog_row, write_delivery
 
@@ -54,7 +54,7 @@ def test_second_audit_returns_its_own_verdicts(spark, tmp_path):
 
 def test_corrected_month_replaces_its_price(spark, tmp_path):
     schema = "market string, feed_month date, item_id string, price double, order_unit string, eccn string, eclass5_1 string"
-    table = VersionedTable(spark, str(tmp_path / "current"))
+    table = current_master_table(spark, str(tmp_path / "current"))
     for price in (9.0, 5.0):
         rows = upsert_current_master(table, spark.createDataFrame([("DE", APRIL, "A", price, "C62", None, None)], schema)).collect()
     assert [r["price"] for r in rows] == [5.0]

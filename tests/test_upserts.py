@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from productmaster.plans.upserts import (
-    VersionedTable,
+    current_master_table,
     current_master_view,
     merge_current_master,
     master_state_rows,
@@ -33,8 +33,8 @@ def _sorted(df):
 
 def test_current_master_any_order(spark, tmp_path):
     m = _master(spark)
-    all_at_once = current_master_view(merge_current_master(None, master_state_rows(m)))
-    table = VersionedTable(spark, str(tmp_path / "cm"))
+    all_at_once = current_master_view(merge_current_master(master_state_rows(m)))
+    table = current_master_table(spark, str(tmp_path / "cm"))
     months = [dt.date(2026, 3, 1), dt.date(2026, 1, 1), dt.date(2026, 2, 1), dt.date(2026, 3, 1)]
     for month in months:
         got = upsert_current_master(table, m.where(F.col("feed_month") == month))
@@ -53,8 +53,8 @@ def test_trade_codes_latest_wins(spark):
         (5, "Y", "05", "5A992", None),
     ]
     trade = spark.createDataFrame(rows, TRADE_SCHEMA)
-    once = trade_codes_view(merge_trade_codes(None, trade_state_rows(trade)))
-    split = merge_trade_codes(merge_trade_codes(None, trade_state_rows(trade.where("row_ord > 2"))), trade_state_rows(trade))
+    once = trade_codes_view(merge_trade_codes(trade_state_rows(trade)))
+    split = merge_trade_codes(merge_trade_codes(trade_state_rows(trade.where("row_ord > 2"))).unionByName(trade_state_rows(trade)))
     twice = trade_codes_view(split)
     assert _sorted(once) == _sorted(twice)
     got = {r["item_number"]: r for r in once.collect()}
