@@ -1,10 +1,9 @@
 """The product master: one clean row per feed and product.
 
-The master is one lazy plan. Full catalog rows cross the network only once, for the
-base-row aggregate keyed by feed and part number (combined map-side, so the hot
-configurable item costs one row per map task). Category votes, group ids and trade
-modes are computed as small aggregate tables and joined back; the trade master is
-the only large join partner.
+Full catalog rows cross the network only once, for the base-row aggregate keyed by feed
+and part number (combined map-side, so the hot configurable item costs one row per map
+task). Trade codes are looked up on narrow rows and join in that aggregate. Category votes,
+group ids and trade modes are computed as small aggregate tables and joined back.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from productmaster import functions as PF
-from productmaster.operators.base import base_rows, clean_catalog, first_rows
+from productmaster.operators.base import base_rows, base_rows_with, clean_catalog, first_rows
 from productmaster.operators.enrich import (
     attach_group_ids,
     attach_trade_codes,
@@ -33,8 +32,8 @@ from productmaster.operators.modes import null_safe_join
 from productmaster.operators.trade import clean_trade
 from productmaster.operators.units import attach_customer_unit, customer_unit_as_written
 from productmaster.profiles import AS_WRITTEN, CORRECTED, Profile
-from productmaster.schemas import ECLASS_TARGETS, FEED
-from productmaster.sources.storage import checkpointed
+from productmaster.schemas import ECLASS_TARGETS, FEED, string_columns
+from productmaster.sources.storage import checkpointed, stored
 from productmaster.sources.tables import Tables, clean_null_tokens
 
 MASTER_COLUMNS = (
@@ -107,7 +106,7 @@ class CatalogInputs:
     def from_raw(cls, raw: DataFrame, profile: Profile = CORRECTED, deduplicated: bool = False) -> "CatalogInputs":
         """Inputs from catalog rows; ``deduplicated`` rows (bronze) skip the dedup shuffle."""
         clean = clean_catalog(raw)
-        keyed = clean_null_tokens(raw, ["partnum"])
+        keyed = clean_null_tokens(raw, ["market", "partnum"])
         votes = category_votes(clean, deduplicated)
         return cls(keyed, clean, votes, catalog_group_ids(votes, profile.first_group_id), profile.first_group_id)
 
@@ -138,15 +137,35 @@ BASE_COLUMNS = ("volumeprice", "units", "level2")
 MASTER_BASE_COLUMNS = ("ptitle", "level3", "unspsccode", "eclass", "productimage", "pagelink")
 
 
-def base_products(inputs: CatalogInputs, profile: Profile = CORRECTED, cols: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+def product_codes(inputs: CatalogInputs, profile: Profile, trade_raw: DataFrame | None, code_periods: DataFrame | None) -> DataFrame:
+    """Each product's trade codes, looked up and filled, on rows that hold nothing else."""
+    products = clean_null_tokens(base_rows(inputs.keyed, profile.base_tier, ["level2"]), ["level2"])
+    products = attach_group_ids(products, inputs.groups).select(*FEED, "partnum", "group_id")
+    if code_periods is None:
+        products = attach_trade_codes(products, clean_trade(trade_raw))
+    else:
+        products = attach_valid_codes(products, code_periods)
+    # Read twice: for the votes and to be filled.
+    return impute_trade_codes(stored(products), "group_id", few_groups=inputs.few_categories).drop("group_id")
+
+
+def base_products(inputs: CatalogInputs, profile: Profile = CORRECTED, cols: tuple[str, ...] | list[str] | None = None,
+                  codes: DataFrame | None = None, by_feed: bool = False) -> DataFrame:
     """Base rows with ``item_id``, rounded ``price``, ``order_unit`` and ``group_id``.
 
     ``cols`` names the further base-row columns a step reads (all when None). Columns
     inside the first-row aggregate are not pruned by the optimizer, so naming them
-    keeps the scan to the columns actually used.
+    keeps the scan to the columns actually used. ``codes`` has further columns per product.
+    ``by_feed`` lays the rows out as contiguous ranges of (feed, item).
     """
     keep = None if cols is None else list(dict.fromkeys([*BASE_COLUMNS, *cols]))
-    base = clean_null_tokens(base_rows(inputs.keyed, profile.base_tier, keep))
+    if codes is None:
+        base = clean_null_tokens(base_rows(inputs.keyed, profile.base_tier, keep))
+    else:
+        base = base_rows_with(codes, inputs.keyed, profile.base_tier, keep)
+        base = clean_null_tokens(base, [c for c in string_columns(base.schema) if c not in codes.columns])
+    if by_feed:
+        base = base.repartitionByRange(*FEED, "partnum")
     base = attach_group_ids(base, inputs.groups)
     return base.withColumns(
         {
@@ -206,20 +225,20 @@ def master_frame(
     dialects: DataFrame | None,
     profile: Profile = CORRECTED,
     code_periods: DataFrame | None = None,
+    by_feed: bool = False,
 ) -> DataFrame:
     """The wide master: the published columns plus the base row's own columns
     (``row_ord``, ``level2``, ``ptitle``, ``productimage`` ...) for reports.
 
     Trade codes come from the first row of each item in ``trade_raw`` or, with
-    ``code_periods``, from the period that was valid when the feed was published."""
+    ``code_periods``, from the period that was valid when the feed was published.
+
+    ``by_feed`` lays the rows out as contiguous ranges of (feed, item), so that each task
+    writes into one or a few feeds: the file count follows the data size, and a large feed is
+    still split over many tasks. The base rows are moved for it, before columns are derived."""
     inputs = inputs.shared()
-    products = base_products(inputs, profile, MASTER_BASE_COLUMNS)
-    # First, so that the votes for missing codes repeat no more than base rows and lookup.
-    if code_periods is None:
-        products = attach_trade_codes(products, clean_trade(trade_raw))
-    else:
-        products = attach_valid_codes(products, code_periods)
-    products = impute_trade_codes(products, "group_id", few_groups=inputs.few_categories)
+    codes = product_codes(inputs, profile, trade_raw, code_periods)
+    products = base_products(inputs, profile, MASTER_BASE_COLUMNS, codes, by_feed and inputs.few_categories)
     modes = inputs.modes()
     if profile.as_written:
         products = fill_categories_as_written(products, modes)
@@ -235,6 +254,8 @@ def master_frame(
     products = with_titles(products, profile)
     products = with_media(products, profile)
     products = translate_eclass(products, crosswalk, "eclass")
+    if by_feed and not inputs.few_categories:
+        products = products.repartitionByRange(*FEED, "item_id")
     return products.withColumns(
         {
             "eclass5_1": F.col("eclass"),
@@ -248,10 +269,10 @@ def master_frame(
     )
 
 
-def master_from_tables(tables: Tables, profile: Profile = CORRECTED) -> DataFrame:
+def master_from_tables(tables: Tables, profile: Profile = CORRECTED, by_feed: bool = False) -> DataFrame:
     inputs = CatalogInputs.from_raw(tables.raw_catalog(), profile, tables.catalog_deduplicated)
     dialects = None if profile.as_written else tables.unit_dialects()
-    return master_frame(inputs, tables.raw_trade(), tables.crosswalk(), dialects, profile)
+    return master_frame(inputs, tables.raw_trade(), tables.crosswalk(), dialects, profile, by_feed=by_feed)
 
 
 def select_master(wide: DataFrame) -> DataFrame:

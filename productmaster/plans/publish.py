@@ -24,7 +24,7 @@ from productmaster.plans.products import EXPORT_LAYOUT, conform_export
 from productmaster.plans.quality import null_profile_of, resolve_currency
 from productmaster.profiles import CORRECTED, Profile
 from productmaster.schemas import CATALOG_SCHEMA, FEED, TRADE_SCHEMA
-from productmaster.sources.storage import append_rows, checkpointed, fresh_folder, overwrite_partitions
+from productmaster.sources.storage import SHEET_WRITE, append_rows, checkpointed, fresh_folder, in_folder_order, overwrite_partitions
 from productmaster.sources.tables import Tables, enforce_schema
 from productmaster.sources.versions import FeedVersions
 
@@ -140,21 +140,19 @@ class PublishRun:
         inputs = CatalogInputs.from_raw(self.tables.raw_catalog(), self.profile, dedup)
         overwrite_partitions(null_profile_of(inputs.clean, deduplicated=dedup), f"{self.out}/null_profile", list(FEED))
         self.on_step("null_profile")
-        wide = master_frame(inputs, self.tables.raw_trade(), self.tables.crosswalk(), self.tables.unit_dialects(), self.profile)
+        wide = master_frame(inputs, self.tables.raw_trade(), self.tables.crosswalk(), self.tables.unit_dialects(), self.profile, by_feed=True)
         published = self.publish(_with_version(wide.select(*MASTER_COLUMNS), currency), _versions_of(currency), "CREATED")
         return published.select(*VERSION_KEYS, "version_label", F.col("rows").alias("product_count"))
 
     def publish(self, master: DataFrame, versions: DataFrame, action: str) -> DataFrame:
         """Write ``master`` rows as new versions, with the customer's sheet of each, and log them.
 
+        The rows should be laid out by version, as each task writes a file for each it meets.
         Returns the versions written, each with its label, rows and location.
         """
-        # Contiguous ranges of (version, item) per task: each task writes into one or a
-        # few versions, so the file count follows the data size instead of being
-        # tasks x versions, and a large version is still split over many tasks.
-        written = self.master.write(master.drop("feed_month").repartitionByRange(*VERSION_KEYS, "item_id"), versions)
+        written = self.master.write(master.drop("feed_month"), versions)
         self.on_step("master")
-        self.export.write(conform_export(self.master.read(feeds=versions), lead=VERSION_KEYS), versions, written)
+        self.export.write(conform_export(in_folder_order(self.master.read(feeds=versions), VERSION_KEYS), lead=VERSION_KEYS), versions, written)
         self.on_step("export")
         month = F.make_date("year", "month", F.lit(1))
         written = written.withColumn("version_label", PF.version_tag(month, F.col("currency")))
@@ -216,4 +214,4 @@ def write_customer_export(versioned: DataFrame, path: str) -> None:
     written as empty cells. The labels keep their spaces and brackets, which is why the
     sheet is text (CSV) rather than Parquet. A rerun replaces only its versions.
     """
-    overwrite_partitions(conform_export(versioned, lead=VERSION_KEYS), path, VERSION_KEYS, fmt="csv")
+    overwrite_partitions(conform_export(versioned, lead=VERSION_KEYS), path, VERSION_KEYS, "csv", SHEET_WRITE)

@@ -6,7 +6,9 @@ small per-feed (or per-key) tables are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import functools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from productmaster import functions as PF
@@ -59,8 +61,11 @@ def null_profile_of(clean: DataFrame, columns=PROFILED_COLUMNS, deduplicated: bo
             return col.isNull() | F.isnan(col)
         return col.isNull()
 
-    flags = distinct_projection(clean, [is_missing(c).alias(c) for c in columns], deduplicated)
-    agg = flags.groupBy(*FEED).agg(F.count("*").alias("rows"), *[F.count_if(F.col(c)).alias(c) for c in columns])
+    # One bit per column, so that the shuffle that drops repeats moves a single number.
+    bits = functools.reduce(Column.bitwiseOR, [F.when(is_missing(c), F.lit(1 << n)).otherwise(F.lit(0)).cast("long") for n, c in enumerate(columns)])
+    flags = distinct_projection(clean, [bits.alias("_missing")], deduplicated)
+    missing = {c: F.count_if(F.col("_missing").bitwiseAND(F.lit(1 << n)) != 0) for n, c in enumerate(columns)}
+    agg = flags.groupBy(*FEED).agg(F.count("*").alias("rows"), *[count.alias(c) for c, count in missing.items()])
     stacked = ", ".join(f"'{c}', `{c}`" for c in columns)
     return agg.select(
         *FEED, F.expr(f"stack({len(columns)}, {stacked}) as (column_name, null_count)"), "rows"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from productmaster.sources.storage import SHEET_READ, SHEET_WRITE, append_rows, checkpointed
+from productmaster.sources.storage import SHEET_READ, WRITE, append_rows, checkpointed
 
 
 #: Written as % and their code in the names of partition folders.
@@ -51,10 +51,7 @@ class FeedVersions:
         """
         run = time.time_ns()
         folder = f"{self.path}/run={run}"
-        writer = rows.write.partitionBy(*self.by).format(self.fmt)
-        if self.fmt == "csv":
-            writer = writer.options(**SHEET_WRITE)
-        writer.save(folder)
+        rows.write.partitionBy(*self.by).format(self.fmt).options(**WRITE[self.fmt]).save(folder)
         if counts is None:
             counts = self._open([folder]).groupBy(*self.by).agg(F.count("*").alias("rows"))
         place = F.concat(F.lit(folder), *[F.concat(F.lit(f"/{c}="), folder_name(F.col(c))) for c in self.by])
