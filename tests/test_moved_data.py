@@ -33,3 +33,12 @@ def test_published_sheets_are_packed(spark, tmp_path):
     run.run()
     assert list((tmp_path / "out/export").rglob("*.csv.gz")) and not list((tmp_path / "out/export").rglob("*.csv"))
     assert {r["SUPPLIER_AID"] for r in run.export.read().collect()} == set("ABC")
+
+
+def test_lists_are_packed_and_products_dealt_once(spark, tmp_path):
+    from productmaster.plans.customer_lists import customer_product_lists
+
+    dialects = [(name, "C62", "PCE") for name in ("standard", "plant")]
+    root = write_delivery(spark, str(tmp_path), some_products(MONTH), dialects=dialects)
+    assert {r["products"] for r in customer_product_lists(spark, root, str(tmp_path / "lists")).collect()} == {3}
+    assert list((tmp_path / "lists").rglob("*.csv.gz")) and not list((tmp_path / "lists").rglob("*.csv"))
