@@ -12,12 +12,12 @@ from pyspark.sql import types as T
 
 from productmaster.operators.sizing import broadcast_if_small
 from productmaster.operators.units import with_unit_names
-from productmaster.plans.customer_lists import LIST
+from productmaster.plans.customer_lists import LIST, dealt_for_sheets
 from productmaster.plans.master import master_from_tables, select_master
 from productmaster.plans.products import EXPORT_LAYOUT, conform_export
 from productmaster.plans.publish import BROADCAST_FEEDS
 from productmaster.schemas import FEED
-from productmaster.sources.storage import checkpointed, fresh_folder
+from productmaster.sources.storage import checkpointed, fresh_folder, in_folder_order, stored
 from productmaster.sources.tables import Tables
 from productmaster.sources.versions import FeedVersions
 
@@ -64,19 +64,20 @@ def write_update_lists(master: DataFrame, dialects: DataFrame, path: str) -> Dat
 
     Added and changed products are written in full, removed ones with their part number
     only. New files replace earlier ones of the same dialect and feed, also where nothing
-    has changed. Versions are compared once for all dialects.
+    has changed. Versions are compared once for all dialects, and changes are moved once,
+    before they are repeated by dialect.
     """
-    master = checkpointed(master)
+    master = stored(master)
     feeds = checkpointed(previous_months(master))
     # Unchanged products are kept without their content.
-    changes = checkpointed(product_changes(master, feeds))
+    changes = stored(product_changes(master, feeds))
     kinds = [F.count_if(F.col("change") == kind).alias(kind) for kind in ("added", "changed", "removed", "unchanged")]
     counts = changes.groupBy(*FEED).agg(*kinds).join(feeds.select(*FEED, "prev_month"), list(FEED))
     profiles = dialects.agg(F.collect_set("dialect").alias("dialects"))
     counts = checkpointed(counts.join(F.broadcast(profiles)).select(F.explode("dialects").alias("dialect"), "*").drop("dialects"))
     written = changes.where("change != 'unchanged'").select(*FEED, "item_id", "change", "product.*")
-    named = with_unit_names(written, dialects).withColumn("customer_unit", F.coalesce("unit_name", "order_unit"))
-    sheets = conform_export(named.repartitionByRange(*LIST, "item_id"), lead=[*LIST, "change"])
+    named = with_unit_names(dealt_for_sheets(written, dialects), dialects).withColumn("customer_unit", F.coalesce("unit_name", "order_unit"))
+    sheets = conform_export(in_folder_order(named, LIST), lead=[*LIST, "change"])
     in_full = F.col("change") != "removed"
     blank = [c if c == "SUPPLIER_AID" else F.when(in_full, F.col(f"`{c}`")).alias(c) for c, _ in EXPORT_LAYOUT]
     files = update_files(master.sparkSession, path)

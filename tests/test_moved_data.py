@@ -42,3 +42,11 @@ def test_lists_are_packed_and_products_dealt_once(spark, tmp_path):
     root = write_delivery(spark, str(tmp_path), some_products(MONTH), dialects=dialects)
     assert {r["products"] for r in customer_product_lists(spark, root, str(tmp_path / "lists")).collect()} == {3}
     assert list((tmp_path / "lists").rglob("*.csv.gz")) and not list((tmp_path / "lists").rglob("*.csv"))
+
+
+def test_update_files_are_packed(spark, tmp_path):
+    from productmaster.plans.customer_updates import customer_update_lists
+
+    root = write_delivery(spark, str(tmp_path), some_products(MONTH), dialects=[("standard", "C62", "PCE")])
+    assert [r["added"] for r in customer_update_lists(spark, root, str(tmp_path / "updates")).collect()] == [3]
+    assert list((tmp_path / "updates").rglob("*.csv.gz")) and not list((tmp_path / "updates").rglob("*.csv"))
