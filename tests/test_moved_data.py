@@ -50,3 +50,23 @@ def test_update_files_are_packed(spark, tmp_path):
     root = write_delivery(spark, str(tmp_path), some_products(MONTH), dialects=[("standard", "C62", "PCE")])
     assert [r["added"] for r in customer_update_lists(spark, root, str(tmp_path / "updates")).collect()] == [3]
     assert list((tmp_path / "updates").rglob("*.csv.gz")) and not list((tmp_path / "updates").rglob("*.csv"))
+
+
+def test_a_run_derives_each_touched_feed_once(spark, tmp_path, monkeypatch):
+    from productmaster.streaming import jobs
+
+    derived = []
+    build = jobs.master_frame
+    monkeypatch.setattr(jobs, "master_frame", lambda *a, **k: derived.append(1) or build(*a, **k))
+    tables = Tables(spark, write_delivery(spark, str(tmp_path), []))
+
+    def run():
+        args = (tables.raw_trade(), tables.crosswalk(), None, 1)
+        return jobs.run_master_upsert(spark, str(tmp_path / "in/*"), str(tmp_path / "out"), str(tmp_path / "progress"), *args)
+
+    for n, row in enumerate(some_products(MONTH)):
+        spark.createDataFrame([row], CATALOG_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"in/{n}"))
+    assert run().count() == 3 and len(derived) == 1
+    assert run().count() == 3 and len(derived) == 1
+    spark.createDataFrame([catalog_row(99, "D", 1, 2.0)], CATALOG_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in/late"))
+    assert run().count() == 4 and len(derived) == 2
