@@ -70,3 +70,14 @@ def test_a_run_derives_each_touched_feed_once(spark, tmp_path, monkeypatch):
     assert run().count() == 3 and len(derived) == 1
     spark.createDataFrame([catalog_row(99, "D", 1, 2.0)], CATALOG_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in/late"))
     assert run().count() == 4 and len(derived) == 2
+
+
+def test_a_batch_meets_stored_rows_in_one_shuffle(spark, tmp_path):
+    from productmaster.streaming import jobs
+
+    bronze = jobs.BatchTable(spark, str(tmp_path / "bronze"), ("market", "feed_month"))
+    rows = some_products(MONTH)
+    jobs.ingest_handler(bronze)(spark.createDataFrame(rows[:2], CATALOG_SCHEMA), 0)
+    new = jobs.new_distinct_rows(spark.createDataFrame(rows + rows, CATALOG_SCHEMA), 1, bronze)
+    assert len(shuffles(new)) == 1
+    assert [r["partnum"] for r in new.collect()] == ["C"]
