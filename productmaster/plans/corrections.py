@@ -39,6 +39,20 @@ def price_corrections(published: DataFrame, shop: DataFrame) -> DataFrame:
     )
 
 
+def with_new_prices(published: DataFrame, new: DataFrame) -> DataFrame:
+    """``published`` with ``new_price`` as the price where ``new`` has one, laid out by version.
+
+    The ranges that the rows are written by also bring them together with their prices, so
+    they are moved once.
+    """
+    key = [*VERSION_KEYS, "item_id"]
+    rows = published.select(*key, F.struct(*[c for c in published.columns if c not in key]).alias("row"))
+    both = rows.unionByName(new.select(*key, "new_price"), allowMissingColumns=True).repartitionByRange(*key)
+    products = both.groupBy(*key).agg(F.max("row").alias("row"), F.max("new_price").alias("new_price"))
+    priced = products.select(*key, "row.*", "new_price").withColumn("price", F.coalesce("new_price", "price"))
+    return priced.select(*published.columns)
+
+
 def correct_published_prices(run: PublishRun) -> DataFrame:
     """Publish the versions with wrong prices again, corrected, and return one row per corrected product."""
     published = run.published()
@@ -48,8 +62,7 @@ def correct_published_prices(run: PublishRun) -> DataFrame:
     )
     versions = new.select(*VERSION_KEYS).distinct()
     if not corrections.isEmpty():
-        touched = run.master.read(feeds=versions).join(new, [*VERSION_KEYS, "item_id"], "left")
-        run.publish(touched.withColumn("price", F.coalesce("new_price", "price")).drop("new_price"), versions, "CORRECTED")
+        run.publish(with_new_prices(run.master.read(feeds=versions), new), versions, "CORRECTED")
     return corrections
 
 

@@ -81,3 +81,14 @@ def test_a_batch_meets_stored_rows_in_one_shuffle(spark, tmp_path):
     new = jobs.new_distinct_rows(spark.createDataFrame(rows + rows, CATALOG_SCHEMA), 1, bronze)
     assert len(shuffles(new)) == 1
     assert [r["partnum"] for r in new.collect()] == ["C"]
+
+
+def test_new_prices_meet_published_rows_in_one_shuffle(spark):
+    from productmaster.plans.corrections import with_new_prices
+
+    key = "market string, year int, month int, currency string, item_id string"
+    published = spark.createDataFrame([("DE", 2026, 3, "EUR", i, 2.0, None) for i in ("A", "B", None)], f"{key}, price double, unspsc string")
+    new = spark.createDataFrame([("DE", 2026, 3, "EUR", "A", 3.0)], f"{key}, new_price double")
+    got = with_new_prices(published, new)
+    assert len(shuffles(got)) == 1 and got.columns == published.columns
+    assert {r["item_id"]: r["price"] for r in got.collect()} == {"A": 3.0, "B": 2.0, None: 2.0}
