@@ -19,9 +19,12 @@ from productmaster.sources.tables import clean_null_tokens, read_catalog
 
 
 def ingest_delivered_catalog(spark: SparkSession, files: str, bronze: str) -> DataFrame:
-    """Keep the catalog files' rows in the order of their lines; equal lines stay separate rows."""
+    """Keep the catalog files' rows with their places; equal lines stay separate rows.
+
+    A file holds rows of one or a few feeds, so they are written where they are read.
+    """
     rows = clean_null_tokens(read_catalog(spark, files, "csv"))
-    overwrite_partitions(rows.repartitionByRange(*FEED, "row_ord"), bronze, list(FEED))
+    overwrite_partitions(rows, bronze, list(FEED))
     return read_catalog(spark, bronze)
 
 
@@ -36,6 +39,6 @@ def master_from_files(
     catalog = ingest_delivered_catalog(spark, catalog_files, f"{out}/bronze_catalog")
     periods = merge_deliveries(read_sheets(spark, trade_sheets), f"{out}/trade_history")
     inputs = CatalogInputs.from_raw(catalog, profile, deduplicated=True)
-    master = select_master(master_frame(inputs, None, crosswalk, dialects, profile, code_periods=periods))
-    overwrite_partitions(master.repartitionByRange(*FEED, "item_id"), f"{out}/master", list(FEED))
+    master = select_master(master_frame(inputs, None, crosswalk, dialects, profile, periods, by_feed=True))
+    overwrite_partitions(master, f"{out}/master", list(FEED))
     return select_master(spark.read.schema(master.schema).parquet(f"{out}/master"))

@@ -92,3 +92,15 @@ def test_new_prices_meet_published_rows_in_one_shuffle(spark):
     got = with_new_prices(published, new)
     assert len(shuffles(got)) == 1 and got.columns == published.columns
     assert {r["item_id"]: r["price"] for r in got.collect()} == {"A": 3.0, "B": 2.0, None: 2.0}
+
+
+def test_delivered_rows_are_kept_without_a_shuffle(spark, tmp_path, monkeypatch):
+    from productmaster.plans import delivered
+
+    written = []
+    keep = delivered.overwrite_partitions
+    monkeypatch.setattr(delivered, "overwrite_partitions", lambda df, *a: written.append(df) or keep(df, *a))
+    rows = spark.createDataFrame(some_products(MONTH), CATALOG_SCHEMA).drop("row_ord").coalesce(1)
+    rows.write.options(header=True).csv(str(tmp_path / "files"))
+    assert delivered.ingest_delivered_catalog(spark, str(tmp_path / "files"), str(tmp_path / "bronze")).count() == 3
+    assert not [line for line in shuffles(written[0]) if "rangepartitioning" in line]
