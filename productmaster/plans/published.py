@@ -15,15 +15,15 @@ from productmaster.plans.audit import reconcile
 from productmaster.plans.master import MASTER_COLUMNS, CatalogInputs, master_frame, master_schema
 from productmaster.plans.products import KEY
 from productmaster.schemas import FEED
-from productmaster.sources.storage import checkpointed, fresh_folder
+from productmaster.sources.storage import checkpointed, fresh_folder, stored
 from productmaster.sources.tables import Tables
 from productmaster.sources.versions import FeedVersions
 
 
 def master_of(tables: Tables, catalog: DataFrame) -> DataFrame:
-    """The master built from the given catalog rows and the whole of the other tables."""
+    """The master built from the given catalog rows and the whole of the other tables, laid out by feed."""
     inputs = CatalogInputs.from_raw(catalog, deduplicated=tables.catalog_deduplicated)
-    wide = master_frame(inputs, tables.raw_trade(), tables.crosswalk(), tables.unit_dialects())
+    wide = master_frame(inputs, tables.raw_trade(), tables.crosswalk(), tables.unit_dialects(), by_feed=True)
     return wide.select(*MASTER_COLUMNS)
 
 
@@ -37,9 +37,14 @@ def master_versions(spark: SparkSession, path: str) -> FeedVersions:
 
 
 def compare_versions(stored: DataFrame, current: DataFrame) -> DataFrame:
-    """Per feed: products stored, missing, surplus and changed against the current master."""
-    values = [c for c in MASTER_COLUMNS if c not in KEY]
-    sides = [df.select(*KEY, F.struct(*values).alias(name)) for name, df in (("stored", stored), ("current", current))]
+    """Per feed: products stored, missing, surplus and changed against the current master.
+
+    Rows are compared by the MD5 sum of their values, so only keys and sums are shuffled.
+    """
+    # Adding 0 turns a price of -0.0 into the 0.0 that it equals.
+    values = [F.col(c) + F.lit(0.0) if c == "price" else F.col(c) for c in MASTER_COLUMNS if c not in KEY]
+    named = F.struct(*[v.alias(f"v{n}") for n, v in enumerate(values)])
+    sides = [df.select(*KEY, F.unhex(F.md5(F.to_json(named))).alias(name)) for name, df in (("stored", stored), ("current", current))]
     products = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*KEY).agg(
         *[F.first(name, ignorenulls=True).alias(name) for name in ("stored", "current")]
     )
@@ -58,14 +63,14 @@ def audit_and_republish(tables: Tables, path: str) -> DataFrame:
     Returns one row per feed of the catalog, as found before republishing.
     """
     catalog = tables.raw_catalog()
-    current = checkpointed(master_of(tables, catalog))
+    current = stored(master_of(tables, catalog))
     versions = master_versions(tables.spark, path)
-    stored = versions.read()
-    mismatches = reconcile(stored, tables.shop_prices()).where(F.col("status") == "mismatch")
+    published = versions.read()
+    mismatches = reconcile(published, tables.shop_prices()).where(F.col("status") == "mismatch")
     counts = ["published", "missing", "surplus", "changed", "price_mismatches"]
     found = (
         catalog.select(*FEED).distinct()
-        .join(compare_versions(stored, current), list(FEED), "left")
+        .join(compare_versions(published, current), list(FEED), "left")
         .join(mismatches.groupBy(*FEED).agg(F.count("*").alias("price_mismatches")), list(FEED), "left")
         .select(*FEED, *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
         .withColumn("stale", F.col("missing") + F.col("surplus") + F.col("changed") > 0)
@@ -74,7 +79,7 @@ def audit_and_republish(tables: Tables, path: str) -> DataFrame:
     found = checkpointed(found)
     stale = found.where("stale").select(*FEED)
     if not stale.isEmpty():
-        versions.write(current.join(stale, list(FEED), "left_semi").repartitionByRange(*FEED, "item_id"), stale)
+        versions.write(current.join(F.broadcast(stale), list(FEED), "left_semi"), stale)
     return found
 
 
@@ -83,5 +88,5 @@ def published_version_audit(spark: SparkSession, root: str) -> DataFrame:
     tables = Tables(spark, root)
     path = fresh_folder(spark, "published")
     in_time = received_in_time(tables.raw_catalog())
-    master_versions(spark, path).write(master_of(tables, in_time).repartitionByRange(*FEED, "item_id"), in_time.select(*FEED).distinct())
+    master_versions(spark, path).write(master_of(tables, in_time), in_time.select(*FEED).distinct())
     return audit_and_republish(tables, path)

@@ -104,3 +104,16 @@ def test_delivered_rows_are_kept_without_a_shuffle(spark, tmp_path, monkeypatch)
     rows.write.options(header=True).csv(str(tmp_path / "files"))
     assert delivered.ingest_delivered_catalog(spark, str(tmp_path / "files"), str(tmp_path / "bronze")).count() == 3
     assert not [line for line in shuffles(written[0]) if "rangepartitioning" in line]
+
+
+def test_versions_are_compared_by_sums(spark):
+    from productmaster.plans.master import master_schema
+    from productmaster.plans.published import compare_versions
+
+    def products(**prices):
+        empty = dict.fromkeys(master_schema().names)
+        return spark.createDataFrame([tuple((empty | {"market": "DE", "feed_month": MONTH, "item_id": i, "price": p}).values()) for i, p in prices.items()], master_schema())
+
+    found = compare_versions(products(A=1.0, B=0.0, C=None, D=2.0, E=float("nan")), products(A=1.5, B=-0.0, C=None, E=float("nan"), F=1.0))
+    assert not [line for line in shuffles(found) if "long_desc" in line]
+    assert [tuple(r)[2:] for r in found.collect()] == [(5, 1, 1, 1)]
