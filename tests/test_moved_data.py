@@ -1,7 +1,5 @@
 """Jobs move and store wide rows no more often than their results need."""
 
-from pyspark.sql import functions as F
-
 from productmaster.schemas import CATALOG_SCHEMA
 from productmaster.sources.tables import Tables
 from tests.fixtures import MONTH, catalog_row, write_delivery
@@ -17,13 +15,14 @@ def some_products(*months):
     return [catalog_row(10 * n + k, item, 1, 2.0, "Optics", month=m) for n, m in enumerate(months) for k, item in enumerate("ABC")]
 
 
-def test_trade_codes_join_in_the_shuffle_of_base_rows(spark, tmp_path):
-    from productmaster.plans.master import master_from_tables
+def test_looked_up_columns_join_in_the_shuffle_of_base_rows(spark):
+    from productmaster.operators.base import base_rows_with
 
-    rows = some_products(MONTH)
-    master = master_from_tables(Tables(spark, write_delivery(spark, str(tmp_path), rows)))
-    assert sum("hashpartitioning" in line for line in shuffles(master.select("item_id", "long_desc", "page_url"))) == 1
-    assert master.count() == 3
+    rows = spark.createDataFrame(some_products(MONTH) + [catalog_row(90, None, 1, 2.0), catalog_row(91, "A", 1, 9.0)], CATALOG_SCHEMA)
+    codes = spark.createDataFrame([("DE", MONTH, i, f"code {i}") for i in ("A", "B", "C", None)], "market string, feed_month date, partnum string, eccn string")
+    got = base_rows_with(codes, rows, 1, ["volumeprice", "ptitle"])
+    assert len(shuffles(got)) == 1
+    assert {r["partnum"]: (r["volumeprice"], r["eccn"]) for r in got.collect()} == {i: (2.0, f"code {i}") for i in ("A", "B", "C", None)}
 
 
 def test_published_sheets_are_packed(spark, tmp_path):
