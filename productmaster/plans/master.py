@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from productmaster import functions as PF
-from productmaster.operators.base import base_rows, base_rows_with, clean_catalog, first_rows
+from productmaster.operators.base import base_rows, base_rows_by_feed, base_rows_with, clean_catalog, first_rows
 from productmaster.operators.enrich import (
     attach_group_ids,
     attach_trade_codes,
@@ -33,7 +33,7 @@ from productmaster.operators.trade import clean_trade
 from productmaster.operators.units import attach_customer_unit, customer_unit_as_written
 from productmaster.profiles import AS_WRITTEN, CORRECTED, Profile
 from productmaster.schemas import ECLASS_TARGETS, FEED, string_columns
-from productmaster.sources.storage import checkpointed, stored
+from productmaster.sources.storage import stored
 from productmaster.sources.tables import Tables, clean_null_tokens
 
 MASTER_COLUMNS = (
@@ -81,8 +81,8 @@ def master_schema(*more: str, without: tuple[str, ...] = ()) -> T.StructType:
     columns = [f"{c} {MASTER_TYPES.get(c, 'string')}" for c in MASTER_COLUMNS if c not in without]
     return T.StructType.fromDDL(", ".join([*columns, *more]))
 
-# Rows of the category votes up to which the tables made from them are broadcast.
-BROADCAST_VOTES = 500_000
+# Categories of all feeds up to which the lookup tables by category are broadcast.
+BROADCAST_CATEGORIES = 500_000
 
 
 @dataclass
@@ -117,11 +117,12 @@ class CatalogInputs:
         read it many times (group ids and every mode table) use this so the catalog's
         category columns are scanned a single time; single-use plans stay lazy.
 
-        Group ids and modes have no more rows than the votes. Where these are few, the
-        lookups are broadcast, and wide product rows stay where they are.
+        Group ids and modes have at most one row per feed, category and subcategory, however
+        many UNSPSC codes were voted for. Where these are few, the lookups are broadcast, and
+        wide product rows stay where they are.
         """
-        votes = checkpointed(self.votes)
-        few = votes.count() <= BROADCAST_VOTES
+        votes = stored(self.votes)
+        few = votes.select(*FEED, "level2", "level3").distinct().count() <= BROADCAST_CATEGORIES
         groups = catalog_group_ids(votes, self.first_group_id)
         return CatalogInputs(self.keyed, self.clean, votes, F.broadcast(groups) if few else groups, self.first_group_id, few)
 
@@ -138,9 +139,9 @@ MASTER_BASE_COLUMNS = ("ptitle", "level3", "unspsccode", "eclass", "productimage
 
 
 def product_codes(inputs: CatalogInputs, profile: Profile, trade_raw: DataFrame | None, code_periods: DataFrame | None) -> DataFrame:
-    """Each product's trade codes, looked up and filled, on rows that hold nothing else."""
+    """Each product's trade codes, looked up and filled, on rows that else hold the ``row_ord`` of its base row only."""
     products = clean_null_tokens(base_rows(inputs.keyed, profile.base_tier, ["level2"]), ["level2"])
-    products = attach_group_ids(products, inputs.groups).select(*FEED, "partnum", "group_id")
+    products = attach_group_ids(products, inputs.groups).select(*FEED, "partnum", "row_ord", "group_id")
     if code_periods is None:
         products = attach_trade_codes(products, clean_trade(trade_raw))
     else:
@@ -155,17 +156,18 @@ def base_products(inputs: CatalogInputs, profile: Profile = CORRECTED, cols: tup
 
     ``cols`` names the further base-row columns a step reads (all when None). Columns
     inside the first-row aggregate are not pruned by the optimizer, so naming them
-    keeps the scan to the columns actually used. ``codes`` has further columns per product.
-    ``by_feed`` lays the rows out as contiguous ranges of (feed, item).
+    keeps the scan to the columns actually used. ``codes`` has further columns per product;
+    with these, ``by_feed`` lays the rows out as contiguous ranges of (feed, item).
     """
     keep = None if cols is None else list(dict.fromkeys([*BASE_COLUMNS, *cols]))
     if codes is None:
         base = clean_null_tokens(base_rows(inputs.keyed, profile.base_tier, keep))
     else:
-        base = base_rows_with(codes, inputs.keyed, profile.base_tier, keep)
+        if by_feed:
+            base = base_rows_by_feed(codes, inputs.keyed, profile.base_tier, keep)
+        else:
+            base = base_rows_with(codes.drop("row_ord"), inputs.keyed, profile.base_tier, keep)
         base = clean_null_tokens(base, [c for c in string_columns(base.schema) if c not in codes.columns])
-    if by_feed:
-        base = base.repartitionByRange(*FEED, "partnum")
     base = attach_group_ids(base, inputs.groups)
     return base.withColumns(
         {

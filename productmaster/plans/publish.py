@@ -24,7 +24,7 @@ from productmaster.plans.products import EXPORT_LAYOUT, conform_export
 from productmaster.plans.quality import null_profile_of, resolve_currency
 from productmaster.profiles import CORRECTED, Profile
 from productmaster.schemas import CATALOG_SCHEMA, FEED, TRADE_SCHEMA
-from productmaster.sources.storage import SHEET_WRITE, append_rows, checkpointed, fresh_folder, in_folder_order, overwrite_partitions
+from productmaster.sources.storage import SHEET_WRITE, append_rows, checkpointed, fresh_folder, open_folders, overwrite_partitions
 from productmaster.sources.tables import Tables, enforce_schema
 from productmaster.sources.versions import FeedVersions
 
@@ -90,7 +90,8 @@ def archive_versions(spark: SparkSession, path: str) -> FeedVersions:
 
 def archive_feeds(raw: DataFrame, currency: DataFrame, path: str) -> None:
     """Snapshot the stored feed rows, unchanged, by market, year, month and currency."""
-    archive_versions(raw.sparkSession, path).write(_with_version(raw, currency), _versions_of(currency))
+    with open_folders(raw.sparkSession):
+        archive_versions(raw.sparkSession, path).write(_with_version(raw, currency), _versions_of(currency))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -150,9 +151,11 @@ class PublishRun:
         The rows should be laid out by version, as each task writes a file for each it meets.
         Returns the versions written, each with its label, rows and location.
         """
-        written = self.master.write(master.drop("feed_month"), versions)
+        with open_folders(self.tables.spark):
+            written = self.master.write(master.drop("feed_month"), versions)
         self.on_step("master")
-        self.export.write(conform_export(in_folder_order(self.master.read(feeds=versions), VERSION_KEYS), lead=VERSION_KEYS), versions, written)
+        with open_folders(self.tables.spark):
+            self.export.write(conform_export(self.master.read(feeds=versions), lead=VERSION_KEYS), versions, written)
         self.on_step("export")
         month = F.make_date("year", "month", F.lit(1))
         written = written.withColumn("version_label", PF.version_tag(month, F.col("currency")))

@@ -116,3 +116,33 @@ def test_versions_are_compared_by_sums(spark):
     found = compare_versions(products(A=1.0, B=0.0, C=None, D=2.0, E=float("nan")), products(A=1.5, B=-0.0, C=None, E=float("nan"), F=1.0))
     assert not [line for line in shuffles(found) if "long_desc" in line]
     assert [tuple(r)[2:] for r in found.collect()] == [(5, 1, 1, 1)]
+
+
+def test_base_rows_are_laid_out_by_feed_in_their_only_shuffle(spark):
+    from productmaster.operators.base import base_rows_by_feed
+
+    rows = some_products(MONTH) + [catalog_row(90, None, 1, 2.0), catalog_row(91, "A", 1, 9.0), catalog_row(92, "B", 5, 1.0)]
+    codes = spark.createDataFrame([("DE", MONTH, i, n, f"code {i}") for i, n in (("A", 0), ("B", 1), ("C", 2), (None, 90))], "market string, feed_month date, partnum string, row_ord long, eccn string")
+    got = base_rows_by_feed(codes, spark.createDataFrame(rows + rows, CATALOG_SCHEMA), 1, ["volumeprice", "ptitle"])
+    assert ["rangepartitioning" in line for line in shuffles(got)] == [True]
+    assert sorted((r["partnum"], r["volumeprice"], r["eccn"]) for r in got.collect() if r["partnum"]) == [(i, 2.0, f"code {i}") for i in "ABC"]
+    assert got.count() == 4
+
+
+def test_many_codes_in_few_categories_keep_lookups_small(spark, monkeypatch):
+    from productmaster.plans import master
+
+    monkeypatch.setattr(master, "BROADCAST_CATEGORIES", 2)
+    rows = [catalog_row(n, f"P{n}", 1, 2.0, "Optics", "Lens", str(n)) for n in range(9)]
+    assert master.CatalogInputs.from_raw(spark.createDataFrame(rows, CATALOG_SCHEMA)).shared().few_categories
+
+
+def test_archived_rows_are_written_as_they_come(spark, tmp_path, monkeypatch):
+    from productmaster.plans import publish
+
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = publish.FeedVersions.write
+    monkeypatch.setattr(publish.FeedVersions, "write", lambda *a: seen.append(int(spark.conf.get(key))) or write(*a))
+    before = spark.conf.get(key)
+    publish.archive_raw_feed(spark, write_delivery(spark, str(tmp_path), some_products(MONTH)))
+    assert seen and min(seen) > 0 and spark.conf.get(key) == before
