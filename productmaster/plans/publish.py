@@ -3,14 +3,17 @@
 Each run writes its versions to new folders and lists them in a log once they are
 complete (see ``sources.versions``). Readers open what the log names, so a stopped run can
 simply be started again: the published table ends up exactly as after one uninterrupted
-run. Neither publishing nor reading opens the versions of earlier runs.
+run. Started again under its name, a run goes on after the last step it had completed.
+Neither publishing nor reading opens the versions of earlier runs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +33,7 @@ from productmaster.sources.versions import FeedVersions
 
 VERSION_KEYS = ["market", "year", "month", "currency"]
 BROADCAST_FEEDS = 1_000_000
+PROGRESS = "name string, at long, step string, run long"
 RUN_LOG_COLUMNS = ["run_date", "action", "version_label", "market", "location"]
 
 
@@ -112,15 +116,20 @@ class PublishRun:
 
     ``on_step`` is called with the name of each completed step ('archive',
     'null_profile', 'master', 'export', 'run_log'), e.g. for progress reporting.
+
+    A run with a ``name`` notes its completed steps. If it stops, another of that name, which
+    must have the same inputs, does only the steps that are left; once complete, the name is
+    free for a new run.
     """
 
     def __init__(self, tables: Tables, out: str, run_date: dt.date | None = None, profile: Profile = CORRECTED,
-                 on_step: Callable[[str], None] | None = None):
+                 on_step: Callable[[str], None] | None = None, name: str | None = None):
         self.tables = tables
         self.out = out.rstrip("/")
         self.run_date = run_date or dt.date.today()
         self.profile = profile
         self.on_step = on_step or (lambda step: None)
+        self.name = name
         spark = tables.spark
         versions = ["year int", "month int", "currency string"]
         self.master = feed_versions(spark, f"{self.out}/master", master_schema(*versions, without=("feed_month",)))
@@ -131,19 +140,53 @@ class PublishRun:
     def log_path(self) -> str:
         return f"{self.out}/run_log"
 
+    @property
+    def progress_path(self) -> str:
+        return f"{self.out}/progress"
+
+    def _completed(self) -> dict[str, int | None]:
+        """The steps that the stopped run of this name had completed, with the run number of the versions written."""
+        if self.name is None:
+            return {}
+        try:
+            notes = self.tables.spark.read.schema(PROGRESS).parquet(self.progress_path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        # A few rows per run of this name.
+        steps: dict[str, int | None] = {}
+        for note in notes.where(F.col("name") == self.name).orderBy("at").collect():
+            steps = {} if note["step"] == "run_log" else steps | {note["step"]: note["run"]}
+        return steps
+
+    def _complete(self, step: str, run: int | None = None) -> None:
+        if self.name is not None:
+            append_rows(self.tables.spark.createDataFrame([(self.name, time.time_ns(), step, run)], PROGRESS).coalesce(1), self.progress_path)
+        self.on_step(step)
+
     def run(self) -> DataFrame:
+        done = self._completed()
+        if "master" in done:
+            published = self._deliver(self.master.written(done["master"]), done["master"], "CREATED", "export" in done)
+        else:
+            published = self._derive(done)
+        return published.select(*VERSION_KEYS, "version_label", F.col("rows").alias("product_count"))
+
+    def _derive(self, done: dict[str, int | None]) -> DataFrame:
         source = self.tables.source_catalog()
         # One small row per feed, read by every step below.
         currency = checkpointed(resolve_currency(source))
-        archive_feeds(source, currency, f"{self.out}/archive")
-        self.on_step("archive")
+        if "archive" not in done:
+            archive_feeds(source, currency, f"{self.out}/archive")
+            self._complete("archive")
         dedup = self.tables.catalog_deduplicated
         inputs = CatalogInputs.from_raw(self.tables.raw_catalog(), self.profile, dedup)
-        overwrite_partitions(null_profile_of(inputs.clean, deduplicated=dedup), f"{self.out}/null_profile", list(FEED))
-        self.on_step("null_profile")
+        if "null_profile" not in done:
+            overwrite_partitions(null_profile_of(inputs.clean, deduplicated=dedup), f"{self.out}/null_profile", list(FEED))
+            self._complete("null_profile")
         wide = master_frame(inputs, self.tables.raw_trade(), self.tables.crosswalk(), self.tables.unit_dialects(), self.profile, by_feed=True)
-        published = self.publish(_with_version(wide.select(*MASTER_COLUMNS), currency), _versions_of(currency), "CREATED")
-        return published.select(*VERSION_KEYS, "version_label", F.col("rows").alias("product_count"))
+        return self.publish(_with_version(wide.select(*MASTER_COLUMNS), currency), _versions_of(currency), "CREATED")
 
     def publish(self, master: DataFrame, versions: DataFrame, action: str) -> DataFrame:
         """Write ``master`` rows as new versions, with the customer's sheet of each, and log them.
@@ -153,15 +196,22 @@ class PublishRun:
         """
         with open_folders(self.tables.spark):
             written = self.master.write(master.drop("feed_month"), versions)
-        self.on_step("master")
-        with open_folders(self.tables.spark):
-            self.export.write(conform_export(self.master.read(feeds=versions), lead=VERSION_KEYS), versions, written)
-        self.on_step("export")
+        # All versions of a write share its number.
+        run = written.agg(F.max("run")).first()[0]
+        self._complete("master", run)
+        return self._deliver(written, run, action)
+
+    def _deliver(self, written: DataFrame, run: int | None, action: str, exported: bool = False) -> DataFrame:
+        """Write the customer's sheets of the versions ``written`` by ``run``, unless ``exported``, and log them."""
+        if not exported:
+            with open_folders(self.tables.spark):
+                self.export.write(conform_export(self.master.read(run, written), lead=VERSION_KEYS), written, written)
+            self._complete("export")
         month = F.make_date("year", "month", F.lit(1))
         written = written.withColumn("version_label", PF.version_tag(month, F.col("currency")))
         log = written.select(F.lit(self.run_date).alias("run_date"), F.lit(action).alias("action"), "version_label", "market", "location")
         append_rows(log, self.log_path)
-        self.on_step("run_log")
+        self._complete("run_log")
         return written
 
     def published(self) -> DataFrame:
@@ -190,7 +240,7 @@ class StopRequested(RuntimeError):
 
 
 def republish_after_stop(spark: SparkSession, root: str, stop_after: str = "master") -> DataFrame:
-    """Publish, stop part-way (after step ``stop_after``), publish again with the same
+    """Publish, stop part-way (after step ``stop_after``), start the run again with the same
     inputs, and return the published master table's content."""
     out = fresh_folder(spark, "publish")
     tables = Tables(spark, root)
@@ -200,10 +250,10 @@ def republish_after_stop(spark: SparkSession, root: str, stop_after: str = "mast
             raise StopRequested(step)
 
     try:
-        PublishRun(tables, out, on_step=stop).run()
+        PublishRun(tables, out, on_step=stop, name="monthly").run()
     except StopRequested:
         pass
-    run = PublishRun(tables, out)
+    run = PublishRun(tables, out, name="monthly")
     run.run()
     return run.published().select(
         "market", F.col("year").cast("int"), F.col("month").cast("int"), "currency", "item_id", "price"

@@ -63,16 +63,23 @@ class FeedVersions:
         append_rows(lines.coalesce(1), self.log_path)
         return lines
 
-    def versions(self, as_of: int | None = None) -> DataFrame:
-        """The current version of every feed, or the one that was current after run ``as_of``."""
+    def _log(self) -> DataFrame:
         types = {f.name: f.dataType for f in self.schema}
         schema = T.StructType([T.StructField(c, types[c]) for c in self.by]).add("run", "long").add("rows", "long").add("location", "string")
         try:
-            log = self.spark.read.schema(schema).parquet(self.log_path)
+            return self.spark.read.schema(schema).parquet(self.log_path)
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
             raise NothingPublished(f"nothing has been published in {self.path}") from None
+
+    def written(self, run: int) -> DataFrame:
+        """The log's lines of one ``write``, as it returned them."""
+        return self._log().where(F.col("run") == run)
+
+    def versions(self, as_of: int | None = None) -> DataFrame:
+        """The current version of every feed, or the one that was current after run ``as_of``."""
+        log = self._log()
         seen = log if as_of is None else log.where(F.col("run") <= as_of)
         latest = seen.groupBy(*self.feed).agg(F.max_by(F.struct(*log.columns), "run").alias("latest"))
         return latest.select("latest.*")

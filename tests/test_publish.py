@@ -132,3 +132,24 @@ def test_only_listed_versions_are_opened_and_earlier_ones_stay_readable(spark, t
     assert rows(None) == rows(runs[2]) == [(4, "EUR", "C", 1.0)]
     assert all("month=4" in path for path in run.published().inputFiles()) and len(run.published().inputFiles()) == 1
     assert spark.read.parquet(f"{out}/master").where("min_qty IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("last", ["archive", "null_profile", "master", "export"])
+def test_a_named_run_goes_on_after_its_last_step(spark, delivery, tmp_path, last):
+    steps = []
+
+    def stop(step):
+        steps.append(step)
+        if step == last:
+            raise StopRequested(step)
+
+    tables, out = Tables(spark, delivery), str(tmp_path / "out")
+    with pytest.raises(StopRequested):
+        PublishRun(tables, out, on_step=stop, name="March").run()
+    again = PublishRun(tables, out, on_step=steps.append, name="March")
+    assert sorted((r["market"], r["product_count"]) for r in again.run().collect()) == [("DE", 5), ("US", 1)]
+    assert steps == ["archive", "null_profile", "master", "export", "run_log"]
+    assert again.published().count() == again.export.read().count() == 6 and again.run_log().count() == 2
+    if last == "export":
+        again.run()
+        assert len(steps) == 10 and again.published().count() == 6 and again.run_log().count() == 4
