@@ -146,3 +146,13 @@ def test_archived_rows_are_written_as_they_come(spark, tmp_path, monkeypatch):
     before = spark.conf.get(key)
     publish.archive_raw_feed(spark, write_delivery(spark, str(tmp_path), some_products(MONTH)))
     assert seen and min(seen) > 0 and spark.conf.get(key) == before
+
+
+def test_many_small_files_arrive_in_one_batch(spark, tmp_path):
+    from productmaster.streaming import jobs
+
+    rows = [catalog_row(n, f"P{n}", 1, 2.0) for n in range(70)]
+    spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "in"))
+    batches = []
+    jobs.run_to_end(jobs.catalog_stream(spark, str(tmp_path / "in")), lambda df, n: batches.append(df.count()), str(tmp_path / "progress"))
+    assert batches == [70]
