@@ -37,9 +37,10 @@ class WordEncoder(dict):
         self.letters = {c: mapped.pre_tokenize_str(chr(c))[0][0] for c in (32, *range(128, 256))}
 
     def __missing__(self, word: str) -> bytes:
-        if self.direct and word[-1] <= "\xff" and (word.isalpha() or word[0] == " " and word[1:].isalpha()) and max(word) <= "\xff":
+        if self.direct and word[-1] <= "\xff" and (word.isalpha() or word[0] == " " and word[1:].isalpha()) and (word.isascii() or max(word) <= "\xff"):
             piece = word.lower() if self.folds else word
-            tokens = self.model.tokenize(piece.translate(self.letters))
+            # Plain letters stand for themselves.
+            tokens = self.model.tokenize(piece if piece.isascii() and piece[0] != " " else piece.translate(self.letters))
             ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         else:
             found = self.tokenizer.encode(word, add_special_tokens=False).ids

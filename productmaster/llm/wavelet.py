@@ -27,7 +27,7 @@ class WaveletMatrix:
         planes = np.zeros((width, blocks * BLOCK // 8), np.uint8)
         zeros = np.zeros(width, np.int64)
         for level in range(width):
-            ones = (ids >> (width - 1 - level) & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << (width - 1 - level))) != 0
             packed = np.packbits(ones, bitorder="little")
             planes[level, : len(packed)] = packed
             low = ids[~ones]
@@ -80,7 +80,7 @@ class WaveletMatrix:
         """All ids in order, rebuilt from the last plane up."""
         ids = np.zeros(self.n, np.uint16 if self.width <= 16 else np.uint32)
         for level in reversed(range(self.width)):
-            ones = np.unpackbits(self.planes[level].reshape(-1), count=self.n, bitorder="little").astype(bool)
+            ones = np.unpackbits(self.planes[level].reshape(-1), count=self.n, bitorder="little").view(bool)
             merged = np.empty_like(ids)
             merged[~ones] = ids[: self.zeros[level]]
             merged[ones] = ids[self.zeros[level] :] | ids.dtype.type(1 << (self.width - 1 - level))
