@@ -109,7 +109,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     starts = segments.select("shard", "segment", "n").select("shard", "segment", F.coalesce(before, F.lit(0)).alias("before"))
     named = segments.withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
     stored = named.mapInPandas(decode, "shard int, segment int, doc_id long, within long, ids binary")
-    return stored.join(starts, ["shard", "segment"]).select("doc_id", (F.col("before") + F.col("within")).alias("start"), "ids")
+    # Broadcast, so that the ids stay where they are read.
+    return stored.join(F.broadcast(starts), ["shard", "segment"]).select("doc_id", (F.col("before") + F.col("within")).alias("start"), "ids")
 
 
 def token_file_digest(spark: SparkSession, root: str) -> DataFrame:

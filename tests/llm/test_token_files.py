@@ -62,3 +62,17 @@ def test_written_table_gives_places_and_checksums(spark, tmp_path):
     end = zlib.crc32((1).to_bytes(4, "little"))
     got = token_file_digest(spark, str(tmp_path)).select("doc_id", "start", "n_tokens", "ids_crc32")
     assert sorted(map(tuple, got.collect())) == [(2, 0, 1, end), (4, 1, 1, end)]
+
+
+def test_ids_are_not_shuffled_on_reading(spark, tmp_path):
+    from productmaster.llm.token_files import SEGMENT, read_documents
+
+    spark.createDataFrame([], SEGMENT).write.parquet(f"{tmp_path}/files")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, -1)
+    try:
+        plan = read_documents(spark, f"{tmp_path}/files")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
