@@ -1,5 +1,8 @@
 """Jobs move and store wide rows no more often than their results need."""
 
+import datetime as dt
+import re
+
 from productmaster.schemas import CATALOG_SCHEMA
 from productmaster.sources.tables import Tables
 from tests.fixtures import MONTH, catalog_row, write_delivery
@@ -156,3 +159,26 @@ def test_many_small_files_arrive_in_one_batch(spark, tmp_path):
     batches = []
     jobs.run_to_end(jobs.catalog_stream(spark, str(tmp_path / "in")), lambda df, n: batches.append(df.count()), str(tmp_path / "progress"))
     assert batches == [70]
+
+
+def test_observations_and_prices_of_their_feeds_move_once(spark, tmp_path, monkeypatch):
+    from productmaster.schemas import SHOP_SCHEMA
+    from productmaster.streaming import jobs
+
+    written = []
+    write = jobs.BatchTable.write
+    monkeypatch.setattr(jobs.BatchTable, "write", lambda table, df, n: written.append(df) or write(table, df, n))
+    months = MONTH, (MONTH + dt.timedelta(days=31)).replace(day=1)
+    master = spark.createDataFrame([("DE", m, i, 5.0) for m in months for i in "AB"], "market string, feed_month date, item_id string, price double")
+    observed = dt.datetime.combine(MONTH, dt.time(12))
+    batch = spark.createDataFrame([("A", "DE", observed, 6.0, None)] * 3 + [("B", "DE", observed, 5.0, "EUR")], SHOP_SCHEMA)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)  # as for masters too large to be broadcast
+    try:
+        jobs.price_alert_handler(master, jobs.BatchTable(spark, str(tmp_path / "alerts"), ("market", "feed_month")))(batch, 0)
+        assert len(shuffles(written[0])) == 2
+    finally:
+        spark.conf.set(limit, before)
+    assert f"feed_month = {MONTH}" in re.sub(r"#\d+L?", "", written[0]._jdf.queryExecution().optimizedPlan().toString())
+    assert [(r["item_id"], r["difference"]) for r in written[0].collect()] == [("A", 1.0)]
